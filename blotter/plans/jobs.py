@@ -10,8 +10,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from blotter.plans import reports
+from blotter.plans import analytics, estimates, feed, quality, reports
 from blotter.plans.inputs import load_clean
+from blotter.sources import tables
 
 
 def _report(name: str):
@@ -41,3 +42,107 @@ shootings_by_reporting_area = _report("shootings_by_reporting_area")
 homicides_by_street = _report("homicides_by_street")
 radius_group_year_pivot = _report("radius_group_year_pivot")
 offense_groups_by_district_aug_2016 = _report("offense_groups_by_district_aug_2016")
+
+
+# Further analyses over the clean tables.
+
+
+
+def _over_clean(fn, *parts: str):
+    def job(spark: SparkSession, data_dir: str) -> DataFrame:
+        t = load_clean(spark, data_dir)
+        return fn(*[getattr(t, p) for p in parts])
+
+    job.__name__ = fn.__name__
+    job.__doc__ = fn.__doc__
+    return job
+
+
+district_daily_rolling_7day = _over_clean(analytics.district_daily_rolling_7day, "c")
+district_daily_spikes = _over_clean(analytics.district_daily_spikes, "c")
+top_offense_names_by_year = _over_clean(analytics.top_offense_names_by_year, "c", "o")
+ucr_part_year_counts = _over_clean(analytics.ucr_part_year_counts, "c")
+daily_incident_counts = _over_clean(analytics.daily_incident_counts, "c")
+district_month_running_count = _over_clean(analytics.district_month_running_count, "c")
+weekday_hour_matrix = _over_clean(analytics.weekday_hour_matrix, "c")
+peak_hour_by_offense_group = _over_clean(analytics.peak_hour_by_offense_group, "c")
+offense_group_share_by_district = _over_clean(analytics.offense_group_share_by_district, "c")
+offense_group_year_change = _over_clean(analytics.offense_group_year_change, "c")
+top_streets_by_district = _over_clean(analytics.top_streets_by_district, "c")
+shooting_rate_by_district = _over_clean(analytics.shooting_rate_by_district, "c")
+distinct_incidents_by_district_year = _over_clean(
+    analytics.distinct_incidents_by_district_year, "c"
+)
+offense_name_counts = _over_clean(analytics.offense_name_counts, "c", "o")
+unknown_district_codes = _over_clean(analytics.unknown_district_codes, "c", "d")
+offense_codes_preview = _over_clean(analytics.offense_codes_preview, "o")
+incident_distance_to_hq = _over_clean(analytics.incident_distance_to_hq, "c")
+great_circle_radius_group_counts = _over_clean(analytics.great_circle_radius_group_counts, "c")
+year_month_group_rollup = _over_clean(analytics.year_month_group_rollup, "c")
+grid_cell_counts = _over_clean(analytics.grid_cell_counts, "c")
+district_centroids = _over_clean(analytics.district_centroids, "c")
+district_year_pivot = _over_clean(analytics.district_year_pivot, "c")
+offense_group_variants = _over_clean(analytics.offense_group_variants, "c")
+street_name_variants = _over_clean(analytics.street_name_variants, "c")
+code_group_conflicts = _over_clean(analytics.code_group_conflicts, "c")
+coordinate_quality_by_district = _over_clean(quality.coordinate_quality_by_district, "c")
+approx_distinct_incidents_by_district = _over_clean(
+    estimates.approx_distinct_incidents_by_district, "c"
+)
+approx_median_distance_by_district = _over_clean(estimates.approx_median_distance_by_district, "c")
+approx_top_streets = _over_clean(estimates.approx_top_streets, "c")
+sampled_group_year_counts = _over_clean(estimates.sampled_group_year_counts, "c")
+
+
+def unknown_offense_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Offense codes used by incidents that no listing of the lookup has."""
+    t = load_clean(spark, data_dir)
+    return analytics.unknown_offense_codes(t.c, tables.read_offense_codes(spark, data_dir))
+
+
+# Analyses of the raw rows.
+
+
+def multi_offense_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Incidents recorded with two or more distinct offense rows."""
+    return analytics.multi_offense_incidents(tables.read_incidents(spark, data_dir))
+
+
+def duplicate_incident_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Incident rows that occur more than once, with their number of copies."""
+    return quality.duplicate_rows(tables.read_incidents(spark, data_dir))
+
+
+def null_profile_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Missing and blank values per column of the incident extract."""
+    return quality.null_profile(tables.read_incidents(spark, data_dir))
+
+
+def calendar_field_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows whose stored calendar fields disagree with the event time."""
+    return quality.calendar_field_mismatches(tables.read_incidents(spark, data_dir))
+
+
+def check_inputs_non_empty(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row count of each input and whether a refresh may go on."""
+    return quality.input_row_counts(
+        {
+            name: tables.read_table(spark, data_dir, name)
+            for name in ("incidents", "offense_codes", "police_districts")
+        }
+    )
+
+
+# Analyses of the incident feed.
+
+
+def update_batch_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per delivered incident file: size, repeats, incidents, time range and late rows."""
+    return feed.update_batch_summary(tables.read_incident_updates(spark, data_dir))
+
+
+def amended_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Incidents that arriving files extend after the base extract."""
+    return feed.amended_incidents(
+        tables.read_incidents(spark, data_dir), tables.read_incident_updates(spark, data_dir)
+    )
