@@ -12,6 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from blotter.plans import analytics, estimates, feed, quality, reports
 from blotter.plans.inputs import load_clean
+from blotter.plans.publish import (
+    load_clean_incidents,
+    load_clean_offense_codes,
+    publish_report_checked,
+    refresh_all_reports,
+)
 from blotter.sources import tables
 
 
@@ -146,3 +152,6 @@ def amended_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed.amended_incidents(
         tables.read_incidents(spark, data_dir), tables.read_incident_updates(spark, data_dir)
     )
+
+
+__all__ = [name for name in dir() if not name.startswith('_')]
