@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from blotter.plans import analytics, estimates, feed, quality, reports
+from blotter.plans import analytics, estimates, feed, hotspots, models, quality, reports
 from blotter.plans.inputs import load_clean
 from blotter.plans.publish import (
     load_clean_incidents,
@@ -154,4 +154,18 @@ def amended_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+
+# Spatial hot spots and learned models.
+
+density_hotspot_regions = _over_clean(hotspots.density_hotspot_regions, "c")
+hotspot_kmeans = _over_clean(hotspots.hotspot_kmeans, "c")
+shooting_risk_model = _over_clean(models.shooting_risk_model, "c")
+district_weekly_forecast = _over_clean(models.district_weekly_forecast, "c")
+
+
+def incident_proximity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clusters of three or more same-day incidents chained within 100 metres."""
+    return hotspots.incident_proximity_clusters(tables.read_incidents(spark, data_dir))
+
+
 __all__ = [name for name in dir() if not name.startswith('_')]
