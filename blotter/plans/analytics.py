@@ -33,7 +33,10 @@ from blotter.operators.aggregates import (
 )
 from blotter.operators.lookups import attach_offense_name, unknown_keys
 
-_SHOT = (F.col("SHOOTING") == "Y").cast("long")
+
+def _shot():
+    """1 for a row with SHOOTING exactly 'Y', else 0."""
+    return (F.col("SHOOTING") == "Y").cast("long")
 
 
 def _with_district(c: DataFrame) -> DataFrame:
@@ -99,7 +102,7 @@ def top_offense_names_by_year(c: DataFrame, o: DataFrame, k: int = 5) -> DataFra
 def ucr_part_year_counts(c: DataFrame) -> DataFrame:
     """Rows and shooting rows per crime-reporting part and year."""
     return c.groupBy("UCR_PART", "YEAR").agg(
-        F.count(F.lit(1)).alias("rows"), F.sum(_SHOT).alias("shootings")
+        F.count(F.lit(1)).alias("rows"), F.sum(_shot()).alias("shootings")
     )
 
 
@@ -111,7 +114,7 @@ def daily_incident_counts(c: DataFrame) -> DataFrame:
         .agg(
             F.count(F.lit(1)).alias("rows"),
             F.count_distinct("INCIDENT_NUMBER").alias("incidents"),
-            F.sum(_SHOT).alias("shootings"),
+            F.sum(_shot()).alias("shootings"),
         )
     )
 
@@ -162,7 +165,7 @@ def shooting_rate_by_district(c: DataFrame) -> DataFrame:
     return (
         _with_district(c)
         .groupBy("DISTRICT", "YEAR")
-        .agg(F.count(F.lit(1)).alias("rows"), F.sum(_SHOT).alias("shootings"))
+        .agg(F.count(F.lit(1)).alias("rows"), F.sum(_shot()).alias("shootings"))
         .withColumn("rate", F.col("shootings") / F.col("rows"))
     )
 
@@ -255,7 +258,7 @@ def grid_cell_counts(c: DataFrame, cells_per_degree: int = 100) -> DataFrame:
         rows.select(
             F.floor(F.col("Lat") * cells_per_degree).cast("int").alias("cell_lat"),
             F.floor(F.col("Long") * cells_per_degree).cast("int").alias("cell_long"),
-            _SHOT.alias("_shot"),
+            _shot().alias("_shot"),
         )
         .groupBy("cell_lat", "cell_long")
         .agg(F.count(F.lit(1)).alias("rows"), F.sum("_shot").alias("shootings"))

@@ -90,6 +90,7 @@ FORECAST_SCHEMA = T.StructType(
         T.StructField("forecast", T.DoubleType()),
         T.StructField("lower", T.DoubleType()),
         T.StructField("upper", T.DoubleType()),
+        T.StructField("method", T.StringType()),
     ]
 )
 
@@ -118,46 +119,80 @@ def weekly_counts(c: DataFrame) -> DataFrame:
     )
 
 
-def _forecast_one(pdf: pd.DataFrame, horizon: int, seasonal: int, window: int) -> pd.DataFrame:
-    """Damped-trend level forecast of one district's weekly counts.
+def _candidate_forecasts(hist, horizon: int) -> dict:
+    """Level forecasts of the simple candidate methods from a history ``hist``."""
+    import numpy as np
 
-    The level is the mean of the last ``window`` weeks; the trend is the
-    least-squares slope over the last ``seasonal`` weeks, halved for every
-    further week ahead (damped); the band is +/- 1.96 residual standard
-    deviations around the level.
+    out = {"mean_all": float(hist.mean())}
+    for w in (52, 26, 8):
+        if len(hist) >= w:
+            out[f"mean_{w}w"] = float(hist[-w:].mean())
+    for a in (0.1, 0.2):
+        level = float(hist[0])
+        for v in hist[1:]:
+            level = a * float(v) + (1 - a) * level
+        out[f"ses_{a}"] = level
+    if len(hist) >= 26:
+        x = np.arange(26, dtype=float)
+        slope, icept = np.polyfit(x, hist[-26:], 1)
+        # Damped trend: the slope halves every week ahead.
+        damp = sum(0.5 ** (h - 1) for h in range(1, horizon + 1)) / horizon
+        out["damped_trend"] = float(icept + slope * 25 + slope * damp)
+    return {k: np.full(horizon, max(v, 0.0)) for k, v in out.items()}
+
+
+def _forecast_one(
+    pdf: pd.DataFrame, horizon: int, backtests: int = 4, min_history: int = 26
+) -> pd.DataFrame:
+    """Forecast one district's weekly counts ``horizon`` weeks ahead.
+
+    Candidate methods (long-run mean, recent means, exponential smoothing,
+    damped trend) are scored by rolling-origin backtests over the last
+    ``backtests`` windows of ``horizon`` weeks; the one with the lowest
+    mean absolute error makes the forecast.  The band is +/- 1.96
+    standard deviations of the winner's backtest errors.
     """
     import numpy as np
 
+    cols = [f.name for f in FORECAST_SCHEMA.fields]
+    if pdf.empty:
+        return pd.DataFrame(columns=cols)
     pdf = pdf.sort_values("week_start")
     y = pdf["rows"].to_numpy(dtype=float)
     district = pdf["DISTRICT"].iloc[0]
     last = pd.Timestamp(pdf["week_start"].iloc[-1])
-    if len(y) == 0:
-        return pd.DataFrame(columns=[f.name for f in FORECAST_SCHEMA.fields])
-    recent = y[-window:]
-    level = float(recent.mean())
-    hist = y[-seasonal:]
-    if len(hist) >= 2:
-        x = np.arange(len(hist), dtype=float)
-        slope = float(np.polyfit(x, hist, 1)[0])
-        resid = hist - np.polyval(np.polyfit(x, hist, 1), x)
-        sd = float(resid.std(ddof=1)) if len(hist) > 2 else 0.0
+    errors: dict[str, list] = {}
+    for b in range(backtests, 0, -1):
+        cut = len(y) - b * horizon
+        if cut < min_history:
+            continue
+        actual = y[cut : cut + horizon]
+        for name, pred in _candidate_forecasts(y[:cut], horizon).items():
+            errors.setdefault(name, []).append(pred[: len(actual)] - actual)
+    final = _candidate_forecasts(y, horizon)
+    if errors:
+        scores = {k: float(np.mean(np.abs(np.concatenate(v)))) for k, v in errors.items() if k in final}
+        method = min(scores, key=lambda k: (scores[k], k))
+        sd = float(np.std(np.concatenate(errors[method])))
     else:
-        slope, sd = 0.0, 0.0
-    out = []
-    drift = 0.0
-    for h in range(1, horizon + 1):
-        drift += slope * (0.5 ** (h - 1))
-        f = max(level + drift, 0.0)
-        out.append(
-            (district, (last + pd.Timedelta(weeks=h)).date(), h, f, max(f - 1.96 * sd, 0.0), f + 1.96 * sd)
+        method, sd = "mean_all", float(y.std()) if len(y) > 1 else 0.0
+    pred = final[method]
+    rows = [
+        (
+            district,
+            (last + pd.Timedelta(weeks=h)).date(),
+            h,
+            float(pred[h - 1]),
+            max(float(pred[h - 1]) - 1.96 * sd, 0.0),
+            float(pred[h - 1]) + 1.96 * sd,
+            method,
         )
-    return pd.DataFrame(out, columns=[f.name for f in FORECAST_SCHEMA.fields])
+        for h in range(1, horizon + 1)
+    ]
+    return pd.DataFrame(rows, columns=cols)
 
 
-def district_weekly_forecast(
-    c: DataFrame, horizon: int = 8, seasonal: int = 26, window: int = 8
-) -> DataFrame:
+def district_weekly_forecast(c: DataFrame, horizon: int = 8) -> DataFrame:
     """Forecast each district's weekly rows for the next ``horizon`` weeks.
 
     Weekly counts are aggregated in Spark; each district's short weekly
@@ -167,6 +202,6 @@ def district_weekly_forecast(
     weekly = weekly_counts(c)
 
     def fit(pdf: pd.DataFrame) -> pd.DataFrame:
-        return _forecast_one(pdf, horizon, seasonal, window)
+        return _forecast_one(pdf, horizon)
 
     return weekly.groupBy("DISTRICT").applyInPandas(fit, schema=FORECAST_SCHEMA)
