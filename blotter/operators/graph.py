@@ -1,12 +1,28 @@
 """Connected components of a graph held as DataFrames.
 
-Min-label propagation with pointer jumping: every vertex starts with its
-own id as label; each round, every edge offers the smaller label of its
-ends to both ends, then every vertex jumps to its label's label.  Rounds
-repeat until no label changes, which takes about log(diameter) rounds
-with jumping.  Labels are checkpointed to the shared checkpoint folder
-every round, so lineage stays short and a lost executor only costs the
-current round.
+Alternating large-star and small-star rounds (Kiveris et al., "Connected
+Components in MapReduce and Beyond", SoCC 2014).  Edges are kept
+oriented from the larger id to the smaller one:
+
+* large-star: every vertex links each larger neighbour to the smallest
+  id among itself and its neighbours;
+* small-star: every vertex links itself and each smaller neighbour to the
+  smallest of them.
+
+Both steps keep the components unchanged and shrink their depth; the
+rounds stop when the edges form stars (no edge target is itself an edge
+source), and each star's centre is its component's smallest id.  This
+takes O(log^2 n) rounds at worst and a handful in practice.  Each round
+is a few shuffles of the edge list, checkpointed to the shared
+checkpoint folder, so lineage stays short and a lost executor costs one
+round.  Vertices without edges never enter the rounds.
+
+Before the rounds, edges are range-partitioned by id and each partition
+is contracted locally with union-find (one task per partition, so a
+task holds only its own range of edges).  When ids are laid out so that
+nearby vertices get nearby ids, as packed grid cells are, most of each
+component is solved inside one partition and only the seams between
+partitions are left for the global rounds.
 """
 
 from __future__ import annotations
@@ -14,7 +30,83 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MAX_ROUNDS = 200
+MAX_ROUNDS = 100
+
+
+def _large_star(e: DataFrame) -> DataFrame:
+    adj = e.select(F.col("src").alias("u"), F.col("dst").alias("v")).unionByName(
+        e.select(F.col("dst").alias("u"), F.col("src").alias("v"))
+    )
+    low = adj.groupBy("u").agg(F.min("v").alias("m")).withColumn("m", F.least("u", "m"))
+    # Repeated edges are harmless here; the small-star step removes them.
+    return (
+        adj.join(low, "u")
+        .where(F.col("v") > F.col("u"))
+        .select(F.col("v").alias("src"), F.col("m").alias("dst"))
+    )
+
+
+def _small_star(e: DataFrame) -> DataFrame:
+    # Edges run larger -> smaller, so a vertex's smaller neighbours are its edge targets.
+    low = e.groupBy("src").agg(F.min("dst").alias("m"))
+    linked = e.join(low, "src")
+    return (
+        linked.select(F.col("dst").alias("src"), F.col("m").alias("dst"))
+        .unionByName(low.select("src", F.col("m").alias("dst")))
+        .where(F.col("src") != F.col("dst"))
+        .distinct()
+    )
+
+
+def _contract_partition(batches):
+    """Union-find over one partition's edges; yields each vertex's edge to its local root."""
+    import numpy as np
+    import pandas as pd
+
+    srcs, dsts = [], []
+    for pdf in batches:
+        srcs.append(pdf["src"].to_numpy(dtype="int64"))
+        dsts.append(pdf["dst"].to_numpy(dtype="int64"))
+    if not srcs:
+        return
+    s = np.concatenate(srcs)
+    d = np.concatenate(dsts)
+    if len(s) == 0:
+        return
+    ids, inv = np.unique(np.concatenate([s, d]), return_inverse=True)
+    parent = list(range(len(ids)))
+
+    def find(x: int) -> int:
+        root = x
+        while parent[root] != root:
+            root = parent[root]
+        while parent[x] != root:
+            parent[x], x = root, parent[x]
+        return root
+
+    for a, b in zip(inv[: len(s)].tolist(), inv[len(s) :].tolist()):
+        ra, rb = find(a), find(b)
+        if ra != rb:
+            # The smaller index (smaller id, as ids are sorted) becomes the root.
+            if ra < rb:
+                parent[rb] = ra
+            else:
+                parent[ra] = rb
+    roots = np.fromiter((find(i) for i in range(len(ids))), dtype="int64", count=len(ids))
+    keep = roots != np.arange(len(ids))
+    yield pd.DataFrame({"src": ids[keep], "dst": ids[roots[keep]]})
+
+
+def contract_locally(edges: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Edges with the same components, each partition's share reduced to stars.
+
+    ``edges`` holds bigint ``src`` and ``dst``.  Range partitioning by
+    ``src`` keeps runs of nearby ids together.
+    """
+    n = partitions or int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return edges.repartitionByRange(n, "src").mapInPandas(
+        _contract_partition, schema="src long, dst long"
+    )
 
 
 def connected_components(
@@ -22,37 +114,27 @@ def connected_components(
 ) -> DataFrame:
     """Component label (the smallest vertex id of the component) of every vertex.
 
-    ``vertices`` has a column ``id``; ``edges`` has ``src`` and ``dst``
-    with values among the ids (any orderable type).  Returns (id, component).
+    ``vertices`` has a bigint column ``id``; ``edges`` has bigint ``src``
+    and ``dst`` with values among the ids.  Returns (id, component).
     """
-    und = (
-        edges.select(F.col("src").alias("a"), F.col("dst").alias("b"))
-        .unionByName(edges.select(F.col("dst").alias("a"), F.col("src").alias("b")))
-        .where(F.col("a") != F.col("b"))
+    e = (
+        edges.where(F.col("src") != F.col("dst"))
+        .select(
+            F.greatest("src", "dst").alias("src"),
+            F.least("src", "dst").alias("dst"),
+        )
         .distinct()
-        .checkpoint(eager=True)
     )
-    labels = vertices.select("id", F.col("id").alias("label")).distinct().checkpoint(eager=True)
+    e = contract_locally(e).distinct().checkpoint(eager=True)
     for _ in range(max_rounds):
-        offers = und.join(labels.withColumnRenamed("id", "b"), "b").select(
-            F.col("a").alias("id"), F.col("label").alias("offer")
-        )
-        best = offers.groupBy("id").agg(F.min("offer").alias("offer"))
-        stepped = labels.join(best, "id", "left").select(
-            "id", F.least("label", F.coalesce("offer", "label")).alias("label")
-        )
-        # Pointer jumping: adopt the label of the current label.
-        parent = stepped.select(F.col("id").alias("label"), F.col("label").alias("grand"))
-        jumped = stepped.join(parent, "label", "left").select(
-            "id", F.least("label", F.coalesce("grand", "label")).alias("label")
-        ).checkpoint(eager=True)
-        changed = (
-            jumped.join(labels.withColumnRenamed("label", "old"), "id")
-            .where(F.col("label") != F.col("old"))
-            .limit(1)
-            .count()
-        )
-        labels = jumped
-        if changed == 0:
-            return labels.withColumnRenamed("label", "component")
+        e = _small_star(_large_star(e)).checkpoint(eager=True)
+        deep = e.join(e.select(F.col("src").alias("dst")).distinct(), "dst").limit(1).count()
+        if deep == 0:
+            labels = e.select(F.col("src").alias("id"), F.col("dst").alias("component"))
+            return (
+                vertices.select("id")
+                .distinct()
+                .join(labels, "id", "left")
+                .select("id", F.coalesce("component", "id").alias("component"))
+            )
     raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")

@@ -22,6 +22,27 @@ from blotter.operators.graph import connected_components
 _SAFETY = 1.0 - 1e-9
 
 
+# Packed cell ids: three 21-bit fields (group, row, column), each offset
+# to be non-negative.  Row and column fit for |Lat|, |Long| below about
+# 660 degrees at the smallest cell size used here.
+_FIELD_BITS = 21
+_OFFSET = 1 << (_FIELD_BITS - 1)
+
+
+def pack_cell(group, ci, cj):
+    """One bigint id for (group, row, column) of a grid cell; nearby cells get nearby ids."""
+    return (
+        F.shiftleft((group + F.lit(_OFFSET)).cast("long"), 2 * _FIELD_BITS)
+        + F.shiftleft((ci + F.lit(_OFFSET)).cast("long"), _FIELD_BITS)
+        + (cj + F.lit(_OFFSET)).cast("long")
+    )
+
+
+def on_globe():
+    """Coordinates within the valid range of latitudes and longitudes."""
+    return (F.abs(F.col("Lat")) <= 90.0) & (F.abs(F.col("Long")) <= 180.0)
+
+
 def cell_side_degrees(radius_km: float) -> float:
     """Side of a square cell (degrees) whose diagonal is just under ``radius_km``."""
     return radius_km / KM_PER_DEGREE / math.sqrt(2.0) * _SAFETY
@@ -42,23 +63,26 @@ def link_components(
 ) -> DataFrame:
     """Component of each distinct point under flat-grid links of at most ``radius_km``.
 
-    ``points`` has columns ``group`` (points link only within a group,
-    e.g. a calendar day), ``Lat`` and ``Long``.  Two points are linked
+    ``points`` has columns ``group`` (an integer; points link only within
+    a group, e.g. a day number), ``Lat`` and ``Long``; points off the
+    globe (|Lat| > 90 or |Long| > 180) cannot be placed on the grid and
+    are left out.  Two points are linked
     when 111 km x their Euclidean distance in degrees is at most
     ``radius_km``; components include chains.  Returns one row per
     distinct (group, Lat, Long) with its cell ``(ci, cj)`` and
-    ``component``, a struct naming the component's smallest cell.
+    ``component``, the packed id of the component's smallest cell.
     """
     side = cell_side_degrees(radius_km)
     # Cells d apart along an axis are at least (d - 1) sides apart.
     reach = int(math.floor(radius_km / KM_PER_DEGREE / side)) + 1
     pts = (
-        points.select(group, "Lat", "Long")
+        points.where(on_globe())
+        .select(group, "Lat", "Long")
         .distinct()
         .withColumn("ci", F.floor(F.col("Lat") / side))
         .withColumn("cj", F.floor(F.col("Long") / side))
     )
-    cell = F.struct(F.col(group).alias("g"), F.col("ci").alias("i"), F.col("cj").alias("j"))
+    cell = pack_cell(F.col(group), F.col("ci"), F.col("cj"))
     vertices = pts.select(cell.alias("id")).distinct()
 
     # Each point visits its neighbour cells (half of them, one of each pair).
@@ -81,7 +105,7 @@ def link_components(
         visitors.join(pts, [group, "ci", "cj"])
         .where(exact)
         .select(
-            F.struct(F.col(group).alias("g"), F.col("ci_a").alias("i"), F.col("cj_a").alias("j")).alias("src"),
+            pack_cell(F.col(group), F.col("ci_a"), F.col("cj_a")).alias("src"),
             cell.alias("dst"),
         )
         .distinct()

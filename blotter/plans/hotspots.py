@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from blotter.functions.columns import calendar_date, is_geocoded, planar_distance_km
 from blotter.operators.graph import connected_components
-from blotter.operators.spatial import cell_side_degrees, link_components
+from blotter.operators.spatial import link_components, on_globe, pack_cell
 
 
 def incident_proximity_clusters(
@@ -21,13 +21,15 @@ def incident_proximity_clusters(
     least ``minimum`` distinct incident numbers.
     """
     rows = raw.where(F.col("INCIDENT_NUMBER").isNotNull() & is_geocoded()).select(
-        calendar_date("OCCURRED_ON_DATE").alias("incident_date"), "Lat", "Long", "INCIDENT_NUMBER"
+        F.unix_date(calendar_date("OCCURRED_ON_DATE")).alias("_day"), "Lat", "Long", "INCIDENT_NUMBER"
     )
-    per_incident = rows.groupBy("incident_date", "Lat", "Long", "INCIDENT_NUMBER").agg(
+    per_incident = rows.groupBy("_day", "Lat", "Long", "INCIDENT_NUMBER").agg(
         F.count(F.lit(1)).alias("_rows")
     )
-    placed = link_components(per_incident, "incident_date", radius_km)
-    labelled = per_incident.join(placed.drop("ci", "cj"), ["incident_date", "Lat", "Long"])
+    placed = link_components(per_incident, "_day", radius_km)
+    labelled = per_incident.join(placed.drop("ci", "cj"), ["_day", "Lat", "Long"]).withColumn(
+        "incident_date", F.date_from_unix_date("_day")
+    )
     per_component_incident = labelled.groupBy("component", "INCIDENT_NUMBER").agg(
         F.min("incident_date").alias("incident_date"), F.sum("_rows").alias("_rows")
     )
@@ -57,7 +59,7 @@ def density_hotspot_regions(
     counts the noise rows (rows in cells that are not dense).
     """
     side = cell_km / 111.0
-    rows = c.where(is_geocoded() & (planar_distance_km("Lat", "Long") <= max_km))
+    rows = c.where(is_geocoded() & on_globe() & (planar_distance_km("Lat", "Long") <= max_km))
     cells = (
         rows.select(
             F.floor(F.col("Lat") / side).alias("ci"),
@@ -77,7 +79,7 @@ def density_hotspot_regions(
         )
     )
     dense = cells.where(F.col("rows") >= min_rows).withColumn(
-        "id", F.struct(F.col("ci").alias("i"), F.col("cj").alias("j"))
+        "id", pack_cell(F.lit(0), F.col("ci"), F.col("cj"))
     )
     offsets = F.array(
         *[
@@ -110,7 +112,7 @@ def density_hotspot_regions(
             F.max("max_long").alias("max_long"),
         )
         .select(
-            F.format_string("R%d_%d", F.col("component.i"), F.col("component.j")).alias("region"),
+            F.format_string("R%d", F.col("component")).alias("region"),
             "cells", "rows", "mean_lat", "mean_long", "min_lat", "max_lat", "min_long", "max_long",
         )
     )

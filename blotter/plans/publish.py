@@ -9,7 +9,10 @@ table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from blotter.operators.cleaning import clean_incidents, first_listed_names
@@ -76,12 +79,14 @@ def _schema_signature(df: DataFrame) -> list[tuple[str, str]]:
 def publish_checked(spark: SparkSession, report: DataFrame, table: str, sink) -> dict:
     """Replace ``table`` in ``sink`` with ``report``, read it back and compare.
 
-    The report is checkpointed first, so the write and the row count read
-    the same materialised rows instead of computing the report twice.
+    The report's row count is observed while the write runs (the count
+    sits in the write's final stage, so each written partition counts
+    once even if tasks are retried), so the report is computed once.
     """
-    report = report.checkpoint(eager=True)
-    expected = report.count()
-    sink.replace(report, table)
+    observation = Observation(f"publish-{table}")
+    observed = report.observe(observation, F.count(F.lit(1)).alias("rows"))
+    sink.replace(observed, table)
+    expected = int(observation.get["rows"])
     back = sink.read(spark, table)
     written = encode_arrays(report) if sink.encodes_arrays else report
     schema_ok = _schema_signature(back) == _schema_signature(written)
@@ -134,7 +139,11 @@ def publish_report_checked(
 
 
 def refresh_all_reports(
-    spark: SparkSession, data_dir: str, sink=None, work_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    sink=None,
+    work_dir: str | None = None,
+    parallelism: int = 4,
 ) -> DataFrame:
     """One full refresh: check, clean once, publish and verify all seventeen reports.
 
@@ -144,9 +153,22 @@ def refresh_all_reports(
     work = work_dir or new_work_dir(spark, "refresh")
     sink = sink or ParquetSink(f"{work}/published")
     t = prepare_clean_tables(spark, data_dir, work)
-    rows = [
-        publish_checked(spark, reports.build_report(name, t.c, t.o, t.d), table, sink)
-        for name, table in reports.PUBLISHED_TABLES
-    ]
+    rows = publish_all(spark, t, sink, parallelism)
     _fail_on(rows)
     return _checks_frame(spark, rows)
+
+
+def publish_all(spark: SparkSession, t: CleanTables, sink, parallelism: int = 4) -> list[dict]:
+    """Publish and check every report, several at a time.
+
+    The reports are independent small jobs over the same clean tables, so
+    they are submitted from a few driver threads and share the cluster;
+    the check rows come back in publishing order.
+    """
+
+    def one(pair):
+        name, table = pair
+        return publish_checked(spark, reports.build_report(name, t.c, t.o, t.d), table, sink)
+
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        return list(pool.map(one, reports.PUBLISHED_TABLES))

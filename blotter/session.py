@@ -34,11 +34,24 @@ def new_work_dir(spark: SparkSession, label: str) -> str:
     return f"{shared_dir(spark)}/blotter-{label}-{uuid.uuid4().hex[:12]}"
 
 
+# Lookups already found within the bound: (plan hash, input files) -> max_rows checked.
+_CHECKED: dict[tuple, int] = {}
+
+
 def checked_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Mark ``df`` for broadcast only when it provably has at most ``max_rows`` rows.
 
     The bound is checked with a limited count, so a lookup that grows past
     it falls back to a shuffle join instead of exhausting executor memory.
+    A passed check is remembered for the same plan over the same input
+    files, so repeated reports in one session count each lookup once;
+    new or replaced files under the same path are counted again.
     """
+    key = (df.sparkSession.sparkContext.applicationId, df.semanticHash(), tuple(sorted(df.inputFiles())))
+    if _CHECKED.get(key, -1) >= max_rows:
+        return F.broadcast(df)
     n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    if n <= max_rows:
+        _CHECKED[key] = max_rows
+        return F.broadcast(df)
+    return df

@@ -15,9 +15,8 @@ from pyspark.sql import functions as F
 from blotter import schemas
 from blotter.functions.columns import calendar_date
 from blotter.operators.cleaning import clean_incidents
-from blotter.plans import reports
 from blotter.plans.inputs import CleanTables
-from blotter.plans.publish import publish_checked
+from blotter.plans.publish import publish_all
 from blotter.sources.sinks import ParquetSink
 from blotter.streaming.feed import (
     feed_incident_columns,
@@ -337,11 +336,7 @@ def all_reports_stream(
         c = spark.read.parquet(base_path).unionByName(
             spark.read.parquet(received_path).drop("epoch")
         )
-        t = CleanTables(c=c, o=offense_names, d=districts)
-        checks = [
-            publish_checked(spark, reports.build_report(name, t.c, t.o, t.d), table, sink)
-            for name, table in reports.PUBLISHED_TABLES
-        ]
+        checks = publish_all(spark, CleanTables(c=c, o=offense_names, d=districts), sink)
         spark.createDataFrame(checks).withColumn("epoch", F.lit(epoch_id)).write.mode(
             "overwrite"
         ).parquet(checks_path)
