@@ -39,23 +39,39 @@ def _overwrite_partitions(df: DataFrame, path: str, *by: str) -> None:
     )
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(jpath)
+def _read_or_none(spark: SparkSession, path: str, schema=None) -> DataFrame | None:
+    """The table at ``path``, or None when nothing has been written there yet."""
+    from pyspark.errors import AnalysisException
 
+    reader = spark.read.schema(schema) if schema is not None else spark.read
+    try:
+        return reader.parquet(path)
+    except AnalysisException as e:
+        if "PATH_NOT_FOUND" in str(e) or "UNABLE_TO_INFER_SCHEMA" in str(e):
+            return None
+        raise
 
-def _new_batches(spark: SparkSession, micro: DataFrame, applied_path: str) -> DataFrame:
-    """Rows of ``micro`` whose batch_id has not been applied before.
 
-    ``applied_path`` is a table partitioned by batch_id; the set of its
-    batch ids is small (one per file), so it is read as a lookup.
+_APPLIED_SCHEMA = "batch_id long, epoch long"
+
+
+def _unapplied(spark: SparkSession, micro: DataFrame, log_path: str, epoch_id: int) -> DataFrame:
+    """Rows of ``micro`` whose file (batch_id) no earlier micro-batch applied.
+
+    The log holds one row per applied file; only entries of earlier
+    micro-batches count, so a replayed micro-batch sees the same history.
     """
-    if not _exists(spark, applied_path):
+    log = _read_or_none(spark, log_path, _APPLIED_SCHEMA)
+    if log is None:
         return micro
-    done = spark.read.parquet(applied_path).select("batch_id").distinct()
-    return micro.join(F.broadcast(done), "batch_id", "left_anti")
+    done = log.where(F.col("epoch") < epoch_id).select("batch_id")
+    return micro.join(done, "batch_id", "left_anti")
+
+
+def _log_applied(rows: DataFrame, log_path: str, epoch_id: int) -> None:
+    """Record the files applied by micro-batch ``epoch_id`` (replacing a replay's record)."""
+    ids = rows.select("batch_id").distinct().withColumn("epoch", F.lit(epoch_id).cast("long"))
+    _overwrite_partitions(ids, log_path, "epoch")
 
 
 # Per-year counts: every delivered file counts, like a full rerun over all received files.
@@ -77,7 +93,7 @@ def year_counts_stream(
     stored beside the output, and replaces the published table.
     """
     base_path = f"{out_path}.base"
-    if not _exists(spark, base_path):
+    if _read_or_none(spark, base_path) is None:
         base.groupBy("YEAR").agg(F.count(F.lit(1)).alias("count")).write.mode("overwrite").parquet(base_path)
     base_counts = spark.read.parquet(base_path)
 
@@ -106,27 +122,30 @@ def year_counts_stream(
 def seed_clean_table(raw_incidents: DataFrame, table_path: str) -> None:
     """Write the base extract into the appendable clean table (batch_id NULL)."""
     rows = clean_incidents(raw_incidents).select(
-        F.lit(None).cast("long").alias("batch_id"), *schemas.CLEAN_INCIDENT_COLUMNS
+        F.lit(None).cast("long").alias("batch_id"),
+        *schemas.CLEAN_INCIDENT_COLUMNS,
+        F.lit(-1).cast("long").alias("epoch"),
     )
-    _overwrite_partitions(rows, table_path, "batch_id")
-
-
-def read_clean_table(spark: SparkSession, table_path: str) -> DataFrame:
-    """The appendable clean table, columns in their published order."""
-    schema = clean_feed_schema()
-    return spark.read.schema(schema).parquet(table_path).select(*_FEED_CLEAN_COLUMNS)
+    _overwrite_partitions(rows, table_path, "epoch")
 
 
 def clean_feed_schema():
+    """Schema of the appendable clean table as stored (with its ``epoch`` partition)."""
     from pyspark.sql import types as T
 
     fields = {f.name: f for f in schemas.INCIDENT_FIELDS}
     return T.StructType(
-        [fields[c] for c in schemas.CLEAN_INCIDENT_COLUMNS]
-        + [T.StructField("batch_id", T.LongType())]
+        [T.StructField("batch_id", T.LongType())]
+        + [fields[c] for c in schemas.CLEAN_INCIDENT_COLUMNS]
+        + [T.StructField("epoch", T.LongType())]
     )
 
 
+def read_clean_table(spark: SparkSession, table_path: str) -> DataFrame:
+    """The appendable clean table, columns in their published order."""
+    return spark.read.schema(clean_feed_schema()).parquet(table_path).select(*_FEED_CLEAN_COLUMNS)
+
+
 def append_updates_stream(
     spark: SparkSession,
     landing_dir: str,
@@ -137,16 +156,21 @@ def append_updates_stream(
 ):
     """Start a stream that appends each arriving file to the clean table once.
 
-    Each micro-batch keeps only batch ids not yet in the table, cleans
-    their distinct rows and writes them as their own ``batch_id``
-    partitions.  A file delivered again finds its batch already present
-    and adds nothing; a replayed micro-batch rewrites the same partitions.
+    Each micro-batch keeps the files no earlier micro-batch applied
+    (checked against a log with one row per file), cleans their distinct
+    rows and writes them as the table partition of that micro-batch.  A
+    file delivered again is already in the log and adds nothing; a
+    replayed micro-batch rewrites the same partition and log entry.
     """
+    log_path = f"{table_path}.applied"
 
     def apply(micro: DataFrame, epoch_id: int) -> None:
-        fresh = _new_batches(spark, micro, table_path).drop("received_at")
-        rows = clean_incidents(fresh.distinct()).select(*_FEED_CLEAN_COLUMNS)
-        _overwrite_partitions(rows, table_path, "batch_id")
+        fresh = _unapplied(spark, micro.drop("received_at"), log_path, epoch_id).distinct()
+        rows = clean_incidents(fresh).select(*_FEED_CLEAN_COLUMNS).withColumn(
+            "epoch", F.lit(epoch_id).cast("long")
+        )
+        _overwrite_partitions(rows, table_path, "epoch")
+        _log_applied(fresh, log_path, epoch_id)
 
     writer = (
         read_feed(spark, landing_dir, max_files_per_trigger)
@@ -170,38 +194,45 @@ def district_daily_counts_stream(
 ):
     """Start a stream that keeps (DISTRICT, date) row counts current.
 
-    Each new file's distinct rows are reduced to per-file partial counts,
-    stored in a table partitioned by batch_id (so a re-delivered file
-    finds its partial present and adds nothing).  Every trigger sums the
-    base counts and all partials, which are already aggregated, and
-    replaces the published table.  Late rows update their old dates.
+    Totals are kept per micro-batch: the totals after micro-batch ``e``
+    are those after ``e - 1`` plus the counts of the distinct rows of
+    files no earlier micro-batch applied (a log holds one row per applied
+    file, so a re-delivered file adds nothing).  Each trigger therefore
+    touches only the totals (one row per district and day) and its own
+    new rows, and a replayed micro-batch recomputes the same totals.
+    Late rows update their old dates; nothing is dropped for lateness.
     """
-    partials_path = f"{out_path}.partials"
+    totals_path = f"{out_path}.totals"
+    log_path = f"{out_path}.applied"
     base_path = f"{out_path}.base"
+    schema = "DISTRICT string, incident_date date, count long"
 
-    def daily(rows: DataFrame, *keys: str) -> DataFrame:
+    def daily(rows: DataFrame) -> DataFrame:
         return (
             rows.where(F.col("DISTRICT").isNotNull())
             .withColumn("incident_date", calendar_date("OCCURRED_ON_DATE"))
-            .groupBy(*keys, "DISTRICT", "incident_date")
+            .groupBy("DISTRICT", "incident_date")
             .agg(F.count(F.lit(1)).alias("count"))
         )
 
-    if not _exists(spark, base_path):
+    if _read_or_none(spark, base_path) is None:
         daily(base).write.mode("overwrite").parquet(base_path)
 
     def apply(micro: DataFrame, epoch_id: int) -> None:
-        fresh = _new_batches(spark, micro, partials_path).drop("received_at").distinct()
-        _overwrite_partitions(daily(fresh, "batch_id"), partials_path, "batch_id")
-        totals = spark.read.parquet(base_path)
-        if _exists(spark, partials_path):
-            totals = totals.unionByName(spark.read.parquet(partials_path).drop("batch_id"))
-        (
-            totals.groupBy("DISTRICT", "incident_date")
+        fresh = _unapplied(spark, micro.drop("received_at"), log_path, epoch_id).distinct()
+        previous = _read_or_none(spark, f"{totals_path}/epoch={epoch_id - 1}", schema)
+        if previous is None:
+            previous = spark.read.schema(schema).parquet(base_path)
+        totals = (
+            previous.unionByName(daily(fresh))
+            .groupBy("DISTRICT", "incident_date")
             .agg(F.sum("count").cast("long").alias("count"))
-            .write.mode("overwrite")
-            .parquet(out_path)
         )
+        totals.write.mode("overwrite").parquet(f"{totals_path}/epoch={epoch_id}")
+        _log_applied(fresh, log_path, epoch_id)
+        spark.read.schema(schema).parquet(f"{totals_path}/epoch={epoch_id}").write.mode(
+            "overwrite"
+        ).parquet(out_path)
 
     writer = (
         read_feed(spark, landing_dir, max_files_per_trigger)
@@ -237,12 +268,9 @@ def shooting_alerts_stream(
             F.min("batch_id").alias("first_batch_id"),
             F.min_by("received_at", "batch_id").alias("first_received_at"),
         )
-        if _exists(spark, alerts_path):
-            earlier = (
-                spark.read.parquet(alerts_path)
-                .where(F.col("epoch") < epoch_id)
-                .select("INCIDENT_NUMBER")
-            )
+        alerts = _read_or_none(spark, alerts_path, _ALERT_SCHEMA)
+        if alerts is not None:
+            earlier = alerts.where(F.col("epoch") < epoch_id).select("INCIDENT_NUMBER")
             shots = shots.join(earlier, "INCIDENT_NUMBER", "left_anti")
         _overwrite_partitions(shots.withColumn("epoch", F.lit(epoch_id)), alerts_path, "epoch")
 
@@ -254,8 +282,11 @@ def shooting_alerts_stream(
     return with_trigger(writer, trigger).start()
 
 
+_ALERT_SCHEMA = "INCIDENT_NUMBER string, first_batch_id long, first_received_at timestamp, epoch long"
+
+
 def read_alerts(spark: SparkSession, alerts_path: str) -> DataFrame:
-    return spark.read.parquet(alerts_path).select(
+    return spark.read.schema(_ALERT_SCHEMA).parquet(alerts_path).select(
         "INCIDENT_NUMBER", "first_batch_id", "first_received_at"
     )
 
@@ -327,7 +358,7 @@ def all_reports_stream(
     received_path = f"{work_dir}/received"
     base_path = f"{work_dir}/clean_base"
     checks_path = f"{work_dir}/checks"
-    if not _exists(spark, base_path):
+    if _read_or_none(spark, base_path) is None:
         clean_incidents(raw_incidents).write.mode("overwrite").parquet(base_path)
 
     def apply(micro: DataFrame, epoch_id: int) -> None:
