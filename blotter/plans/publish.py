@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from blotter import schemas
 from blotter.operators.cleaning import clean_incidents, first_listed_names
 from blotter.plans import reports
 from blotter.plans.inputs import CleanTables
@@ -42,12 +43,42 @@ def _replace_parquet(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
+# The clean incident table is stored in YEAR / MONTH folders.
+CLEAN_PARTITION_COLUMNS = ("YEAR", "MONTH")
+
+
 def write_clean_incidents(spark: SparkSession, raw: DataFrame, path: str) -> DataFrame:
-    """Clean ``raw`` and replace the table at ``path``; fails before writing if ``raw`` is empty."""
+    """Clean ``raw`` and replace the table at ``path``; fails before writing if ``raw`` is empty.
+
+    The table is stored in YEAR / MONTH folders, so reports that filter on
+    a year or month read only those folders.  Rows are range-partitioned
+    by (YEAR, MONTH, event time, row hash) before the write, so each task
+    writes one or two folders and a busy month is spread over many tasks
+    rather than one; within a file rows are sorted by DISTRICT, so Parquet
+    statistics let district filters skip row groups.
+    """
     if raw.isEmpty():
         raise EmptyInputError("incidents has no rows")
-    _replace_parquet(clean_incidents(raw), path)
-    return spark.read.parquet(path)
+    clean = clean_incidents(raw)
+    (
+        clean.repartitionByRange(
+            *CLEAN_PARTITION_COLUMNS, "OCCURRED_ON_DATE", F.xxhash64(*clean.columns)
+        )
+        .sortWithinPartitions(*CLEAN_PARTITION_COLUMNS, "DISTRICT")
+        .write.mode("overwrite")
+        .partitionBy(*CLEAN_PARTITION_COLUMNS)
+        .parquet(path)
+    )
+    return read_clean_incidents(spark, path)
+
+
+def read_clean_incidents(spark: SparkSession, path: str) -> DataFrame:
+    """The clean incident table written by :func:`write_clean_incidents`, in column order."""
+    return (
+        spark.read.schema(schemas.CLEAN_INCIDENTS)
+        .parquet(path)
+        .select(*schemas.CLEAN_INCIDENT_COLUMNS)
+    )
 
 
 def write_offense_names(spark: SparkSession, raw: DataFrame, path: str) -> DataFrame:

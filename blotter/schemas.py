@@ -58,6 +58,10 @@ CLEAN_INCIDENT_COLUMNS = [
     f.name for f in INCIDENT_FIELDS if f.name != "OFFENSE_DESCRIPTION"
 ]
 
+CLEAN_INCIDENTS = T.StructType(
+    [f for f in INCIDENT_FIELDS if f.name != "OFFENSE_DESCRIPTION"]
+)
+
 TABLE_SCHEMAS = {
     "incidents": INCIDENTS,
     "incident_updates": INCIDENT_UPDATES,
