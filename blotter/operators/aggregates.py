@@ -80,3 +80,13 @@ def share_of_partition(df: DataFrame, part: list[str], c: str, name: str) -> Dat
     """``c`` divided by the total of ``c`` in its partition."""
     w = W.partitionBy(*part)
     return df.withColumn(name, F.col(c) / F.sum(c).over(w))
+
+
+def with_partition_max(df: DataFrame, part: list[str], c: str, name: str) -> DataFrame:
+    """Put the partition's maximum of ``c`` on every row."""
+    return df.withColumn(name, F.max(c).over(W.partitionBy(*part)))
+
+
+def top_n(df: DataFrame, n: int, order: list | None = None) -> DataFrame:
+    """The first ``n`` rows by ``order`` (a sorted limit, planned as a top-k per task)."""
+    return (df.orderBy(*order) if order else df).limit(n)
