@@ -55,3 +55,24 @@ def checked_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> Dat
         _CHECKED[key] = max_rows
         return F.broadcast(df)
     return df
+
+
+# Settings the jobs are designed for on a large cluster.  Adaptive execution
+# re-plans joins and shuffle sizes from runtime statistics, splits skewed
+# join partitions, and merges small shuffle partitions.
+RECOMMENDED_CONF = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(256 * 1024 * 1024),
+    "spark.sql.files.maxPartitionBytes": str(256 * 1024 * 1024),
+    "spark.sql.autoBroadcastJoinThreshold": str(64 * 1024 * 1024),
+    "spark.sql.parquet.filterPushdown": "true",
+    "spark.sql.sources.partitionOverwriteMode": "dynamic",
+}
+
+
+def apply_recommended_conf(spark: SparkSession, overrides: dict[str, str] | None = None) -> None:
+    """Set the runtime SQL settings above on ``spark`` (``overrides`` win)."""
+    for key, value in {**RECOMMENDED_CONF, **(overrides or {})}.items():
+        spark.conf.set(key, value)
