@@ -59,56 +59,96 @@ def _neighbour_offsets(reach: int) -> list[tuple[int, int]]:
 
 
 def link_components(
-    points: DataFrame, group: str, radius_km: float
+    points: DataFrame, group: str, radius_km: float, sub: int = 8
 ) -> DataFrame:
     """Component of each distinct point under flat-grid links of at most ``radius_km``.
 
     ``points`` has columns ``group`` (an integer; points link only within
     a group, e.g. a day number), ``Lat`` and ``Long``; points off the
     globe (|Lat| > 90 or |Long| > 180) cannot be placed on the grid and
-    are left out.  Two points are linked
-    when 111 km x their Euclidean distance in degrees is at most
-    ``radius_km``; components include chains.  Returns one row per
-    distinct (group, Lat, Long) with its cell ``(ci, cj)`` and
-    ``component``, the packed id of the component's smallest cell.
+    are left out.  Two points are linked when 111 km x their Euclidean
+    distance in degrees is at most ``radius_km``; components include
+    chains.  Returns one row per distinct (group, Lat, Long) with its
+    cell ``(ci, cj)`` and ``component``, the packed id of the component's
+    smallest cell.
+
+    Every cell is split into ``sub`` x ``sub`` sub-cells.  Two neighbouring
+    cells are linked outright when some pair of their occupied sub-cells
+    lies wholly within the radius; points are compared only for sub-cell
+    pairs that straddle the radius, in cell pairs not already linked.  So
+    the work per pair of cells is bounded by the occupied sub-cells,
+    however many points a busy place holds.
     """
     side = cell_side_degrees(radius_km)
+    fine = side / sub
+    r_deg = radius_km / KM_PER_DEGREE
     # Cells d apart along an axis are at least (d - 1) sides apart.
-    reach = int(math.floor(radius_km / KM_PER_DEGREE / side)) + 1
+    reach = int(math.floor(r_deg / side)) + 1
     pts = (
         points.where(on_globe())
         .select(group, "Lat", "Long")
         .distinct()
-        .withColumn("ci", F.floor(F.col("Lat") / side))
-        .withColumn("cj", F.floor(F.col("Long") / side))
+        .withColumn("fi", F.floor(F.col("Lat") / fine))
+        .withColumn("fj", F.floor(F.col("Long") / fine))
+        .withColumn("ci", F.floor(F.col("fi") / sub))
+        .withColumn("cj", F.floor(F.col("fj") / sub))
     )
     cell = pack_cell(F.col(group), F.col("ci"), F.col("cj"))
     vertices = pts.select(cell.alias("id")).distinct()
 
-    # Each point visits its neighbour cells (half of them, one of each pair).
-    offsets = F.array(*[F.struct(F.lit(a).alias("di"), F.lit(b).alias("dj")) for a, b in _neighbour_offsets(reach)])
-    visitors = pts.select(
-        group, "Lat", "Long", "ci", "cj", F.explode(offsets).alias("o")
+    # Occupied sub-cells, each sent to half of its cell's neighbours.
+    subcells = pts.select(group, "ci", "cj", "fi", "fj").distinct()
+    offsets = F.array(
+        *[F.struct(F.lit(a).alias("di"), F.lit(b).alias("dj")) for a, b in _neighbour_offsets(reach)]
+    )
+    visitors = subcells.select(
+        group,
+        F.col("ci").alias("ci_a"),
+        F.col("cj").alias("cj_a"),
+        F.col("fi").alias("fi_a"),
+        F.col("fj").alias("fj_a"),
+        F.explode(offsets).alias("o"),
     ).select(
+        "*",
+        (F.col("ci_a") + F.col("o.di")).alias("ci"),
+        (F.col("cj_a") + F.col("o.dj")).alias("cj"),
+    ).drop("o")
+    pairs = visitors.join(subcells, [group, "ci", "cj"])
+    gap_i = F.abs(F.col("fi_a") - F.col("fi"))
+    gap_j = F.abs(F.col("fj_a") - F.col("fj"))
+    far2 = (F.pow((gap_i + 1) * fine, 2) + F.pow((gap_j + 1) * fine, 2))
+    near2 = (
+        F.pow(F.greatest(gap_i - 1, F.lit(0)) * fine, 2)
+        + F.pow(F.greatest(gap_j - 1, F.lit(0)) * fine, 2)
+    )
+    src = pack_cell(F.col(group), F.col("ci_a"), F.col("cj_a")).alias("src")
+    dst = cell.alias("dst")
+    # Margins keep rounding from turning a sure link into a false one, or hiding a possible one.
+    sure = pairs.where(far2 <= (r_deg * (1 - 1e-9)) ** 2).select(src, dst).distinct()
+    maybe = (
+        pairs.where((far2 > (r_deg * (1 - 1e-9)) ** 2) & (near2 <= (r_deg * (1 + 1e-9)) ** 2))
+        .select(group, "fi_a", "fj_a", "fi", "fj", src, dst)
+        .join(sure, ["src", "dst"], "left_anti")
+    )
+    a_pts = pts.select(
         group,
+        F.col("fi").alias("fi_a"),
+        F.col("fj").alias("fj_a"),
         F.col("Lat").alias("lat_a"),
         F.col("Long").alias("long_a"),
-        F.col("ci").alias("ci_a"),
-        F.col("cj").alias("cj_a"),
-        (F.col("ci") + F.col("o.di")).alias("ci"),
-        (F.col("cj") + F.col("o.dj")).alias("cj"),
     )
+    b_pts = pts.select(group, "fi", "fj", "Lat", "Long")
     exact = (
-        KM_PER_DEGREE * F.sqrt(F.pow(F.col("lat_a") - F.col("Lat"), 2) + F.pow(F.col("long_a") - F.col("Long"), 2))
+        KM_PER_DEGREE
+        * F.sqrt(F.pow(F.col("lat_a") - F.col("Lat"), 2) + F.pow(F.col("long_a") - F.col("Long"), 2))
     ) <= F.lit(radius_km)
-    edges = (
-        visitors.join(pts, [group, "ci", "cj"])
+    checked = (
+        maybe.join(a_pts, [group, "fi_a", "fj_a"])
+        .join(b_pts, [group, "fi", "fj"])
         .where(exact)
-        .select(
-            pack_cell(F.col(group), F.col("ci_a"), F.col("cj_a")).alias("src"),
-            cell.alias("dst"),
-        )
+        .select("src", "dst")
         .distinct()
     )
+    edges = sure.unionByName(checked)
     comp = connected_components(vertices, edges)
-    return pts.withColumn("id", cell).join(comp, "id").drop("id")
+    return pts.withColumn("id", cell).join(comp, "id").drop("id", "fi", "fj")

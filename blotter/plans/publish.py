@@ -66,6 +66,7 @@ def write_clean_incidents(spark: SparkSession, raw: DataFrame, path: str) -> Dat
         )
         .sortWithinPartitions(*CLEAN_PARTITION_COLUMNS, "DISTRICT")
         .write.mode("overwrite")
+        .option("partitionOverwriteMode", "static")
         .partitionBy(*CLEAN_PARTITION_COLUMNS)
         .parquet(path)
     )

@@ -83,3 +83,38 @@ def test_density_regions_join_touching_cells(spark):
     sizes = sorted((r["cells"], r["rows"]) for r in got if r["region"] is not None)
     assert sizes == [(1, 3), (2, 6)]
     assert [r["rows"] for r in got if r["region"] is None] == [1]
+
+
+def test_linking_dense_places_matches_brute_force(spark):
+    from blotter.operators.spatial import link_components
+
+    rng = random.Random(17)
+    radius = 0.1
+    deg = radius / 111
+    pts = set()
+    # Dense blobs a few radii wide, sparse scatter, and exact repeats, over two days.
+    for day in (0, 1):
+        for cx, cy in [(42.3, -71.05), (42.3 + 3 * deg, -71.05 + 2.5 * deg), (42.31, -71.07)]:
+            for _ in range(120):
+                pts.add((day, round(cx + rng.uniform(-1.5, 1.5) * deg, 7), round(cy + rng.uniform(-1.5, 1.5) * deg, 7)))
+        for _ in range(60):
+            pts.add((day, round(42.28 + rng.uniform(0, 0.05), 7), round(-71.1 + rng.uniform(0, 0.05), 7)))
+    pts = sorted(pts)
+    df = spark.createDataFrame(pts * 2, "g int, Lat double, Long double")
+    got = {(r["g"], r["Lat"], r["Long"]): r["component"] for r in link_components(df, "g", radius).collect()}
+    assert len(got) == len(pts)
+
+    index = {p: i for i, p in enumerate(pts)}
+    edges = [
+        (index[a], index[b])
+        for i, a in enumerate(pts)
+        for b in pts[i + 1 :]
+        if a[0] == b[0] and 111 * ((a[1] - b[1]) ** 2 + (a[2] - b[2]) ** 2) ** 0.5 <= radius
+    ]
+    roots = _union_find(len(pts), edges)
+    by_root: dict[int, set] = {}
+    by_comp: dict[int, set] = {}
+    for p in pts:
+        by_root.setdefault(roots[index[p]], set()).add(p)
+        by_comp.setdefault(got[p], set()).add(p)
+    assert sorted(map(sorted, by_root.values())) == sorted(map(sorted, by_comp.values()))
