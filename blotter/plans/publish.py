@@ -191,16 +191,30 @@ def refresh_all_reports(
 
 
 def publish_all(spark: SparkSession, t: CleanTables, sink, parallelism: int = 4) -> list[dict]:
-    """Publish and check every report, several at a time.
+    """Publish and check every report over the clean tables ``t``."""
+    return publish_frames(
+        spark,
+        [
+            (table, (lambda n=name: reports.build_report(n, t.c, t.o, t.d)))
+            for name, table in reports.PUBLISHED_TABLES
+        ],
+        sink,
+        parallelism,
+    )
+
+
+def publish_frames(spark: SparkSession, items, sink, parallelism: int = 4) -> list[dict]:
+    """Publish and check ``(table, build)`` pairs, several at a time.
 
-    The reports are independent small jobs over the same clean tables, so
-    they are submitted from a few driver threads and share the cluster;
-    the check rows come back in publishing order.
+    ``build()`` returns the report's DataFrame.  The reports are
+    independent small jobs, so they are submitted from a few driver
+    threads and share the cluster; the check rows come back in the order
+    of ``items``.
     """
 
-    def one(pair):
-        name, table = pair
-        return publish_checked(spark, reports.build_report(name, t.c, t.o, t.d), table, sink)
+    def one(item):
+        table, build = item
+        return publish_checked(spark, build(), table, sink)
 
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        return list(pool.map(one, reports.PUBLISHED_TABLES))
+        return list(pool.map(one, items))

@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from blotter import schemas
 from blotter.functions.columns import calendar_date
 from blotter.operators.cleaning import clean_incidents
-from blotter.plans.inputs import CleanTables
-from blotter.plans.publish import publish_all
+from blotter.plans import reports
+from blotter.plans.publish import publish_frames
 from blotter.sources.sinks import ParquetSink
 from blotter.streaming.feed import (
     feed_incident_columns,
@@ -332,7 +332,7 @@ def hourly_counts_stream(
     return with_trigger(writer, trigger).start()
 
 
-# All published reports, recomputed from everything received.
+# All published reports, kept current incrementally.
 
 
 def all_reports_stream(
@@ -349,25 +349,38 @@ def all_reports_stream(
 ):
     """Start a stream that republishes all seventeen reports after each trigger.
 
-    Received rows are kept as they arrive, in a table partitioned by
-    micro-batch id (a replay replaces its own partition).  Each trigger
-    recomputes every report over the clean base plus everything
-    received, publishes it and checks it, like a scheduled full refresh.
+    Every received row counts, like a full rerun over the base extract and
+    all received files.  Each report keeps a small state (counts per key,
+    distinct keys, or matching rows; see :mod:`blotter.streaming.incremental`)
+    that a trigger advances with its own rows only; the reports are then
+    finalised from the states, published and checked.  States are written
+    per micro-batch, so a replay recomputes the same ones.
     """
+    from blotter.streaming import incremental
+
     sink = sink or ParquetSink(f"{work_dir}/published")
-    received_path = f"{work_dir}/received"
-    base_path = f"{work_dir}/clean_base"
+    state_dir = f"{work_dir}/state"
     checks_path = f"{work_dir}/checks"
-    if _read_or_none(spark, base_path) is None:
-        clean_incidents(raw_incidents).write.mode("overwrite").parquet(base_path)
+    base_done = f"{state_dir}/_base_done"
+    if _read_or_none(spark, base_done) is None:
+        incremental.advance_states(
+            spark, clean_incidents(raw_incidents), offense_names, state_dir, -1, None
+        )
+        spark.range(1).write.mode("overwrite").parquet(base_done)
 
     def apply(micro: DataFrame, epoch_id: int) -> None:
-        rows = clean_incidents(feed_incident_columns(micro)).withColumn("epoch", F.lit(epoch_id))
-        _overwrite_partitions(rows, received_path, "epoch")
-        c = spark.read.parquet(base_path).unionByName(
-            spark.read.parquet(received_path).drop("epoch")
+        rows = clean_incidents(feed_incident_columns(micro))
+        states = incremental.advance_states(
+            spark, rows, offense_names, state_dir, epoch_id, epoch_id - 1
+        )
+        checks = publish_frames(
+            spark,
+            [
+                (table, (lambda n=name: incremental.final_report(n, states[n], offense_names, districts)))
+                for name, table in reports.PUBLISHED_TABLES
+            ],
+            sink,
         )
-        checks = publish_all(spark, CleanTables(c=c, o=offense_names, d=districts), sink)
         spark.createDataFrame(checks).withColumn("epoch", F.lit(epoch_id)).write.mode(
             "overwrite"
         ).parquet(checks_path)

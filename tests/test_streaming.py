@@ -128,3 +128,33 @@ def test_hourly_windows_drop_rows_past_the_watermark(spark, odd, feed_setup):
     assert 0 < emitted < feed.count()
     # Each (window, district) is written once.
     assert got.groupBy("window_start", "DISTRICT").count().where("count > 1").count() == 0
+
+
+def test_all_reports_stream_equals_batch_after_restart(spark, odd, feed_setup):
+    from blotter.operators.cleaning import clean_incidents, first_listed_names
+    from blotter.plans import reports
+    from blotter.sources.sinks import ParquetSink
+    from blotter.streaming.feed import feed_incident_columns
+
+    feed, ids = feed_setup
+    work = tempfile.mkdtemp(prefix="blotter-stream-")
+    landing, ckpt = f"{work}/landing", f"{work}/ckpt"
+    sink = ParquetSink(f"{work}/published")
+    base = tables.read_incidents(spark, odd)
+    o = first_listed_names(tables.read_offense_codes(spark, odd))
+    d = tables.read_police_districts(spark, odd)
+
+    def run():
+        q = refresh.all_reports_stream(spark, base, o, d, landing, ckpt, work, sink=sink)
+        refresh.run_to_completion(q, 900)
+
+    _land(spark, feed, landing, ids[:3])
+    run()
+    _land(spark, feed, landing, ids[3:])
+    run()
+    everything = clean_incidents(base.unionByName(feed_incident_columns(feed)))
+    for name, table in reports.PUBLISHED_TABLES:
+        expected = reports.build_report(name, everything, o, d)
+        got = sink.read(spark, table)
+        assert got.columns == expected.columns, name
+        assert sorted(map(repr, got.collect())) == sorted(map(repr, expected.collect())), name
