@@ -90,3 +90,31 @@ def with_partition_max(df: DataFrame, part: list[str], c: str, name: str) -> Dat
 def top_n(df: DataFrame, n: int, order: list | None = None) -> DataFrame:
     """The first ``n`` rows by ``order`` (a sorted limit, planned as a top-k per task)."""
     return (df.orderBy(*order) if order else df).limit(n)
+
+
+def fill_date_gaps(
+    counts: DataFrame, part: list[str], date_col: str, value: str, step_days: int = 1
+) -> DataFrame:
+    """Add rows with ``value`` 0 for the missing dates inside each partition's span.
+
+    One pass over the (already aggregated) rows: each row looks back at
+    the previous date of its partition and emits the dates in between.
+    """
+    w = W.partitionBy(*part).orderBy(date_col)
+    prev = F.lag(date_col).over(w)
+    gaps = (
+        counts.select(*part, F.col(date_col).alias("_d"), prev.alias("_prev"))
+        .where(F.date_diff("_d", "_prev") > step_days)
+        .select(
+            *part,
+            F.explode(
+                F.sequence(
+                    F.date_add("_prev", step_days),
+                    F.date_sub("_d", step_days),
+                    F.make_interval(days=F.lit(step_days)),
+                )
+            ).alias(date_col),
+        )
+        .withColumn(value, F.lit(0).cast("long"))
+    )
+    return counts.select(*part, date_col, F.col(value).cast("long").alias(value)).unionByName(gaps)

@@ -25,6 +25,7 @@ from blotter.functions.columns import (
 )
 from blotter.operators.aggregates import (
     argmax_with_ties,
+    fill_date_gaps,
     group_count,
     pivot_count,
     rank_within,
@@ -65,22 +66,14 @@ def district_daily_spikes(c: DataFrame, days: int = 28, sigmas: float = 3.0) ->
     The calendar of each district is filled from its first to its last
     date with rows, so quiet days count as 0 in the baseline.
     """
-    daily = _daily_district_counts(c)
-    span = daily.groupBy("DISTRICT").agg(
-        F.min("incident_date").alias("_first"), F.max("incident_date").alias("_last")
-    )
-    calendar = span.select(
-        "DISTRICT", "_first", F.explode(F.sequence("_first", "_last")).alias("incident_date")
-    )
-    filled = calendar.join(daily, ["DISTRICT", "incident_date"], "left").withColumn(
-        "count", F.coalesce("count", F.lit(0).cast("long"))
-    )
+    filled = fill_date_gaps(_daily_district_counts(c), ["DISTRICT"], "incident_date", "count")
     w = W.partitionBy("DISTRICT").orderBy("incident_date").rowsBetween(-days, -1)
+    first = W.partitionBy("DISTRICT")
     scored = filled.select(
         "DISTRICT",
         "incident_date",
         "count",
-        "_first",
+        F.min("incident_date").over(first).alias("_first"),
         F.avg(F.col("count").cast("double")).over(w).alias("baseline_mean"),
         F.stddev_pop(F.col("count").cast("double")).over(w).alias("baseline_sd"),
     )

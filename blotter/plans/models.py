@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from blotter.functions.columns import calendar_date
+from blotter.operators.aggregates import fill_date_gaps
 
 RISK_CATEGORICAL = ["OFFENSE_CODE_GROUP", "DISTRICT", "DAY_OF_WEEK", "HOUR", "place"]
 
@@ -108,15 +109,8 @@ def weekly_counts(c: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("rows"), F.max("d").alias("_last_day")
     )
     last_day = counts.agg(F.max("_last_day")).scalar()
-    span = counts.groupBy("DISTRICT").agg(F.min("week_start").alias("_a"), F.max("week_start").alias("_b"))
-    weeks = span.select(
-        "DISTRICT", F.explode(F.sequence("_a", "_b", F.expr("INTERVAL 7 DAYS"))).alias("week_start")
-    )
-    return (
-        weeks.join(counts.drop("_last_day"), ["DISTRICT", "week_start"], "left")
-        .select("DISTRICT", "week_start", F.coalesce("rows", F.lit(0)).cast("long").alias("rows"))
-        .where(F.date_add("week_start", 6) <= last_day)
-    )
+    weeks = fill_date_gaps(counts.drop("_last_day"), ["DISTRICT"], "week_start", "rows", step_days=7)
+    return weeks.where(F.date_add("week_start", 6) <= last_day)
 
 
 def _candidate_forecasts(hist, horizon: int) -> dict:
