@@ -9,6 +9,7 @@ from pyspark.sql import types as T
 
 from blotter.functions.columns import calendar_date
 from blotter.operators.aggregates import fill_date_gaps
+from blotter.session import new_work_dir
 
 RISK_CATEGORICAL = ["OFFENSE_CODE_GROUP", "DISTRICT", "DAY_OF_WEEK", "HOUR", "place"]
 
@@ -34,14 +35,19 @@ def _risk_features(c: DataFrame, cell_degrees: float) -> DataFrame:
     )
 
 
-def fit_shooting_risk(c: DataFrame, cell_degrees: float = 0.02, reg: float = 0.01, seed: int = 11):
+def fit_shooting_risk(
+    c: DataFrame, cell_degrees: float = 0.02, reg: float = 0.01, model_dir: str | None = None
+):
     """Fit a logistic regression of SHOOTING = 'Y' on one-hot category, district,
     weekday, hour and map cell.  Returns the fitted Spark ML pipeline model.
 
     Categories unseen in training fall into an extra bucket, so scoring
-    new rows never fails.
+    new rows never fails.  The fitted pipeline is saved under
+    ``model_dir`` (by default a new folder under the shared folder) and
+    loaded back, so the model used for scoring is the stored artifact and
+    carries no training summary.
     """
-    from pyspark.ml import Pipeline
+    from pyspark.ml import Pipeline, PipelineModel
     from pyspark.ml.classification import LogisticRegression
     from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 
@@ -56,7 +62,10 @@ def fit_shooting_risk(c: DataFrame, cell_degrees: float = 0.02, reg: float = 0.0
             featuresCol="_features", labelCol="_label", regParam=reg, elasticNetParam=0.0, maxIter=50
         ),
     ]
-    return Pipeline(stages=stages).fit(_risk_features(c, cell_degrees))
+    fitted = Pipeline(stages=stages).fit(_risk_features(c, cell_degrees))
+    path = f"{model_dir or new_work_dir(c.sparkSession, 'risk-model')}/pipeline"
+    fitted.write().overwrite().save(path)
+    return PipelineModel.load(path)
 
 
 def score_shooting_risk(model, c: DataFrame, cell_degrees: float = 0.02) -> DataFrame:

@@ -76,3 +76,16 @@ def test_forecast_has_eight_weeks_per_district(spark, odd):
     districts = {r[0] for r in c.where("DISTRICT IS NOT NULL").select("DISTRICT").distinct().collect()}
     assert set(per) == districts and set(per.values()) == {8}
     assert fc.where("forecast < 0 OR lower > forecast OR upper < forecast").count() == 0
+
+
+def test_risk_model_scores_after_an_observed_publish(spark, odd):
+    import tempfile
+
+    from blotter.plans.publish import publish_checked
+    from blotter.sources.sinks import ParquetSink
+
+    sink = ParquetSink(tempfile.mkdtemp(prefix="blotter-sink-"))
+    assert publish_checked(spark, spark.range(5), "five", sink)["ok"]
+    c = clean_incidents(tables.read_incidents(spark, odd))
+    scored = models.shooting_risk_model(c)
+    assert scored.where("shooting_probability IS NULL").count() == 0
