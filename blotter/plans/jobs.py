@@ -21,33 +21,57 @@ from blotter.plans.publish import (
 from blotter.sources import tables
 
 
-def _report(name: str):
+def _report(name: str, doc: str):
     def job(spark: SparkSession, data_dir: str) -> DataFrame:
         t = load_clean(spark, data_dir)
         return reports.build_report(name, t.c, t.o, t.d)
 
     job.__name__ = name
-    job.__doc__ = f"The published report ``{name}`` over the tables of ``data_dir``."
+    job.__doc__ = doc
     return job
 
 
-vandalism_dates_2017 = _report("vandalism_dates_2017")
-unverified_district_rows = _report("unverified_district_rows")
-robbery_by_year = _report("robbery_by_year")
-unused_offense_codes = _report("unused_offense_codes")
-offenses_sunday_2130 = _report("offenses_sunday_2130")
-district_running_count = _report("district_running_count")
-month_year_pivot = _report("month_year_pivot")
-robbery_by_district = _report("robbery_by_district")
-peak_hour_by_weekday = _report("peak_hour_by_weekday")
-top_offense_group_by_district = _report("top_offense_group_by_district")
-incidents_by_year = _report("incidents_by_year")
-verbal_disputes_2018 = _report("verbal_disputes_2018")
-auto_theft_by_year = _report("auto_theft_by_year")
-shootings_by_reporting_area = _report("shootings_by_reporting_area")
-homicides_by_street = _report("homicides_by_street")
-radius_group_year_pivot = _report("radius_group_year_pivot")
-offense_groups_by_district_aug_2016 = _report("offense_groups_by_district_aug_2016")
+vandalism_dates_2017 = _report(
+    "vandalism_dates_2017", "Event times of 2017 rows whose code's first-listed name is VANDALISM."
+)
+unverified_district_rows = _report(
+    "unverified_district_rows", "Rows without a district, labelled 'District Not Verifed'."
+)
+robbery_by_year = _report("robbery_by_year", "Robbery rows per year, as 'Total Robbery in Year'.")
+unused_offense_codes = _report("unused_offense_codes", "Lookup codes that no incident row uses.")
+offenses_sunday_2130 = _report(
+    "offenses_sunday_2130", "Offense names of rows on a Sunday at exactly 21:30:00."
+)
+district_running_count = _report(
+    "district_running_count", "Incident numbers per district and year, with the running total over years."
+)
+month_year_pivot = _report("month_year_pivot", "Rows by month (rows) and year (one column per year).")
+robbery_by_district = _report(
+    "robbery_by_district", "Robbery rows per district, with the district's name."
+)
+peak_hour_by_weekday = _report(
+    "peak_hour_by_weekday", "The busiest hour or hours of each weekday, ties kept."
+)
+top_offense_group_by_district = _report(
+    "top_offense_group_by_district", "The commonest category of each district, exactly one row each."
+)
+incidents_by_year = _report("incidents_by_year", "All rows per year.")
+verbal_disputes_2018 = _report(
+    "verbal_disputes_2018", "Verbal Disputes rows in 2018, as a one-row table."
+)
+auto_theft_by_year = _report("auto_theft_by_year", "Auto Theft rows per year.")
+shootings_by_reporting_area = _report(
+    "shootings_by_reporting_area", "Reporting areas ranked by shooting rows."
+)
+homicides_by_street = _report("homicides_by_street", "Streets ranked by Homicide rows.")
+radius_group_year_pivot = _report(
+    "radius_group_year_pivot",
+    "Rows per category and year within 111 km of headquarters on the flat grid.",
+)
+offense_groups_by_district_aug_2016 = _report(
+    "offense_groups_by_district_aug_2016",
+    "Sorted distinct categories per district name in August 2016.",
+)
 
 
 # Further analyses over the clean tables.
