@@ -15,15 +15,16 @@ from pyspark.sql.types import StructType
 
 
 def read_csv_by_header(
-    spark: SparkSession, path: str, schema: StructType, infer: bool = False
+    spark: SparkSession, path: str, schema: StructType, infer: bool = False, encoding: str = "UTF-8"
 ) -> DataFrame:
     """Read a CSV with a header into ``schema``'s columns, matched by name.
 
     Columns of ``schema`` missing from the file come back as NULL; extra
     file columns are ignored.  With ``infer=True`` Spark infers the types
-    instead (one more pass over the file).
+    instead (one more pass over the file).  ``encoding`` is the file's
+    character set (exports are often ``windows-1252``).
     """
-    reader = spark.read.option("header", True).option("preferDate", False)
+    reader = spark.read.option("header", True).option("preferDate", False).option("encoding", encoding)
     if infer:
         return reader.option("inferSchema", True).option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss").csv(path)
     text = reader.option("inferSchema", False).csv(path)

@@ -99,3 +99,34 @@ def test_check_inputs_reports_empty_table(spark, odd):
 def test_arrays_are_encoded_for_databases(spark):
     df = spark.createDataFrame([("a", ["x", "y"])], "k string, v array<string>")
     assert [tuple(r) for r in encode_arrays(df).collect()] == [("a", '["x","y"]')]
+
+
+def test_csv_exports_become_tables_the_reports_read(spark):
+    import datetime as dt
+
+    from blotter.sources.ingest import ingest_csv_exports
+
+    folder = tempfile.mkdtemp(prefix="blotter-ingest-")
+    # Made-up exports: columns in their own order, a code listed twice with
+    # the first name not the smallest, a padded code and CRLF line ends.
+    with open(f"{folder}/crimes.csv", "w") as f:
+        f.write(
+            "INCIDENT_NUMBER,OFFENSE_CODE,OFFENSE_CODE_GROUP,OFFENSE_DESCRIPTION,DISTRICT,REPORTING_AREA,"
+            "SHOOTING,OCCURRED_ON_DATE,YEAR,MONTH,DAY_OF_WEEK,HOUR,UCR_PART,STREET,Lat,Long,Location\n"
+            "I1,00010,Vandalism,x,A1,5,,2017-01-01 21:30:00,2017,1,Sunday,21,Part Two,ELM ST,42.35,-71.06,\n"
+            "I2,20,Robbery,x,A1, ,Y,2017-01-01 21:30:01,2017,1,Sunday,21,Part One,,,,\n"
+        )
+    with open(f"{folder}/codes.csv", "w") as f:
+        f.write("CODE,NAME\r\n10,VANDALISM\r\n10,GRAFFITI\r\n20,MUGGING\r\n40,ARSON")
+    with open(f"{folder}/districts.csv", "w") as f:
+        f.write("District_Code,District_Name\r\nA1,North\r\nB2,South")
+    out = f"{folder}/tables"
+    t = ingest_csv_exports(spark, f"{folder}/crimes.csv", f"{folder}/codes.csv", f"{folder}/districts.csv", out)
+    assert [tuple(r) for r in t["offense_codes"].orderBy("SEQ").collect()] == [
+        (10, "VANDALISM", 1), (10, "GRAFFITI", 2), (20, "MUGGING", 3), (40, "ARSON", 4)
+    ]
+    assert [tuple(r) for r in jobs.vandalism_dates_2017(spark, out).collect()] == [
+        (dt.datetime(2017, 1, 1, 21, 30), "VANDALISM")
+    ]
+    assert sorted(tuple(r) for r in jobs.unused_offense_codes(spark, out).collect()) == [(40, "ARSON")]
+    assert [r["REPORTING_AREA"] for r in t["incidents"].orderBy("INCIDENT_NUMBER").collect()] == ["5", " "]
