@@ -103,3 +103,21 @@ def collapsed_upper(c: str | Column) -> Column:
 def is_blank(c: str | Column) -> Column:
     """Non-NULL text that is empty or only white space (Unicode included)."""
     return _c(c).isNotNull() & F.regexp_like(_c(c), F.lit(r"(?U)^\s*$"))
+
+
+def ntz_as_utc_instant(ts: str | Column) -> Column:
+    """A wall-clock timestamp read as UTC, as an instant (timestamp with time zone).
+
+    Built from the wall-clock fields with the UTC zone, so the session
+    time zone (and its daylight-saving shifts) plays no part.
+    """
+    c = _c(ts)
+    return F.make_timestamp(
+        F.year(c),
+        F.month(c),
+        F.dayofmonth(c),
+        F.hour(c),
+        F.minute(c),
+        F.date_part(F.lit("SECOND"), c),
+        F.lit("UTC"),
+    )

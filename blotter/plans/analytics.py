@@ -335,3 +335,26 @@ def multi_offense_incidents(raw: DataFrame) -> DataFrame:
         )
         .where(F.col("offense_rows") >= 2)
     )
+
+
+def chronic_locations(c: DataFrame, min_days: int = 5) -> DataFrame:
+    """Exact geocoded places with incidents on at least ``min_days`` distinct days.
+
+    Rows are first reduced to one row per (place, day), so a place holding
+    many rows is combined map-side before the per-place summary.
+    """
+    per_day = (
+        c.where(is_geocoded())
+        .groupBy("Lat", "Long", calendar_date("OCCURRED_ON_DATE").alias("d"))
+        .agg(F.count(F.lit(1)).alias("_rows"))
+    )
+    return (
+        per_day.groupBy("Lat", "Long")
+        .agg(
+            F.count(F.lit(1)).alias("days"),
+            F.sum("_rows").cast("long").alias("rows"),
+            F.min("d").alias("first_date"),
+            F.max("d").alias("last_date"),
+        )
+        .where(F.col("days") >= min_days)
+    )

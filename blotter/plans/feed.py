@@ -2,15 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-LATE_AFTER_HOURS = 30 * 24
-
+from blotter.functions.columns import ntz_as_utc_instant
 
-def utc_wall_clock(ts) -> F.Column:
-    """An instant as its UTC wall-clock time (timestamp without time zone)."""
-    return F.convert_timezone(None, F.lit("UTC"), ts)
+LATE_AFTER_HOURS = 30 * 24
 
 
 def distinct_feed_rows(updates: DataFrame) -> DataFrame:
@@ -29,8 +26,9 @@ def update_batch_summary(updates: DataFrame, late_hours: int = LATE_AFTER_HOURS)
     then summarised per file, so only two aggregations run.
     """
     copies = updates.groupBy(*updates.columns).agg(F.count(F.lit(1)).alias("_copies"))
-    received = utc_wall_clock(F.col("received_at"))
-    late = F.col("OCCURRED_ON_DATE") < received - F.make_interval(hours=F.lit(late_hours))
+    # Compared in epoch seconds: exact, whatever the session time zone.
+    lag_seconds = F.unix_micros(F.col("received_at")) - F.unix_micros(ntz_as_utc_instant("OCCURRED_ON_DATE"))
+    late = lag_seconds > F.lit(late_hours * 3600 * 1_000_000)
     return copies.groupBy("batch_id").agg(
         F.min("received_at").alias("received_at"),
         F.sum("_copies").alias("rows"),
@@ -72,3 +70,29 @@ def amended_incidents(incidents: DataFrame, updates: DataFrame) -> DataFrame:
         "first_batch_id",
         F.sort_array(F.array_except("_upd_groups", "_base_groups")).alias("new_groups"),
     )
+
+
+# Lateness buckets (days between event time and file export), lower bounds inclusive.
+LATENESS_BUCKETS = [(0, "0-3 days"), (3, "3-30 days"), (30, "30-365 days"), (365, "over 365 days")]
+
+
+def feed_lateness_profile(updates: DataFrame) -> DataFrame:
+    """Per delivered file and lateness bucket: distinct rows and their share of the file.
+
+    Lateness is the time from OCCURRED_ON_DATE (read as UTC) to the file's
+    export time, in whole 24-hour days; rows repeated within a file count once.
+    """
+    rows = distinct_feed_rows(updates)
+    hours = (
+        F.unix_micros(F.col("received_at")) - F.unix_micros(ntz_as_utc_instant("OCCURRED_ON_DATE"))
+    ) / 3.6e9
+    days = F.floor(hours / 24)
+    bucket = None
+    for lower, label in reversed(LATENESS_BUCKETS):
+        cond = days >= lower
+        bucket = F.when(cond, F.lit(label)) if bucket is None else bucket.when(cond, F.lit(label))
+    bucket = bucket.otherwise(F.lit("negative"))
+    counts = rows.groupBy("batch_id", bucket.alias("lateness")).agg(F.count(F.lit(1)).alias("rows"))
+    return counts.withColumn(
+        "share", F.col("rows") / F.sum("rows").over(Window.partitionBy("batch_id"))
+    )

@@ -115,6 +115,7 @@ district_year_pivot = _over_clean(analytics.district_year_pivot, "c")
 offense_group_variants = _over_clean(analytics.offense_group_variants, "c")
 street_name_variants = _over_clean(analytics.street_name_variants, "c")
 code_group_conflicts = _over_clean(analytics.code_group_conflicts, "c")
+chronic_locations = _over_clean(analytics.chronic_locations, "c")
 coordinate_quality_by_district = _over_clean(quality.coordinate_quality_by_district, "c")
 approx_distinct_incidents_by_district = _over_clean(
     estimates.approx_distinct_incidents_by_district, "c"
@@ -171,6 +172,11 @@ def update_batch_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed.update_batch_summary(tables.read_incident_updates(spark, data_dir))
 
 
+def feed_lateness_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How late each delivered file's rows arrive, by lateness bucket."""
+    return feed.feed_lateness_profile(tables.read_incident_updates(spark, data_dir))
+
+
 def amended_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Incidents that arriving files extend after the base extract."""
     return feed.amended_incidents(

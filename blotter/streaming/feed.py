@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from blotter import schemas
+from blotter.functions.columns import ntz_as_utc_instant
 
 # How often a long-running refresh looks for new files.
 DEFAULT_TRIGGER = "1 minute"
@@ -46,13 +46,3 @@ def run_to_completion(query: StreamingQuery, timeout_s: float | None = None) ->
     err = query.exception()
     if err is not None:
         raise RuntimeError(f"stream {query.name or query.id} failed: {err}")
-
-
-def ntz_as_utc_instant(ts: str | Column) -> Column:
-    """A wall-clock timestamp read as UTC, as an instant (timestamp with time zone).
-
-    Adds the wall-clock offset from the epoch to the UTC epoch, so the
-    session time zone plays no part.
-    """
-    c = F.col(ts) if isinstance(ts, str) else ts
-    return F.expr("TIMESTAMP'1970-01-01 00:00:00Z'") + (c - F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'"))
