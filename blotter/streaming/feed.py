@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from blotter import schemas
-from blotter.functions.columns import ntz_as_utc_instant
 
 # How often a long-running refresh looks for new files.
 DEFAULT_TRIGGER = "1 minute"

@@ -13,14 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter import schemas
-from blotter.functions.columns import calendar_date
+from blotter.functions.columns import calendar_date, ntz_as_utc_instant
 from blotter.operators.cleaning import clean_incidents
 from blotter.plans import reports
 from blotter.plans.publish import publish_frames
 from blotter.sources.sinks import ParquetSink
 from blotter.streaming.feed import (
     feed_incident_columns,
-    ntz_as_utc_instant,
     read_feed,
     run_to_completion,
     with_trigger,

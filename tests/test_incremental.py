@@ -32,3 +32,9 @@ def test_state_split_in_two_equals_batch(spark, inputs, name):
     else:
         state = incremental.combine(m.kind, m.keys, m.partial(first, o), m.partial(second, o))
     _same(incremental.final_report(name, state, o, d), reports.build_report(name, c, o, d))
+
+
+@pytest.mark.parametrize("name", ["month_year_pivot", "offense_groups_by_district_aug_2016", "verbal_disputes_2018"])
+def test_final_of_partial_is_the_batch_report(spark, inputs, name):
+    c, o, d = inputs
+    _same(incremental.batch_report(name, c, o, d), reports.build_report(name, c, o, d))

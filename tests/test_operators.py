@@ -78,3 +78,20 @@ def test_column_expressions(spark):
     assert row["clock"] is True and row["wd"] == "Sunday"
     assert abs(row["flat"] - 111 * ((42.35 - 42.33397849555639) ** 2 + (-71.06 + 71.09079628933894) ** 2) ** 0.5) < 1e-9
     assert 2.5 < row["globe"] < 3.5
+
+
+def test_recommended_settings_apply_and_override(spark):
+    from blotter.session import RECOMMENDED_CONF, apply_recommended_conf
+
+    keys = list(RECOMMENDED_CONF)
+    before = {k: spark.conf.get(k, None) for k in keys}
+    try:
+        apply_recommended_conf(spark, {"spark.sql.adaptive.skewJoin.enabled": "false"})
+        assert spark.conf.get("spark.sql.adaptive.enabled") == "true"
+        assert spark.conf.get("spark.sql.adaptive.skewJoin.enabled") == "false"
+    finally:
+        for k, v in before.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
