@@ -95,3 +95,13 @@ def test_recommended_settings_apply_and_override(spark):
                 spark.conf.unset(k)
             else:
                 spark.conf.set(k, v)
+
+
+def test_command_line_runs_a_job(spark, odd, tmp_path):
+    from blotter.__main__ import job_names, main
+
+    assert "refresh_all_reports" in job_names() and "incidents_by_year" in job_names()
+    out = str(tmp_path / "by_year")
+    assert main(["incidents_by_year", odd, "--output", out]) == 0
+    got = sorted(tuple(r) for r in spark.read.parquet(out).collect())
+    assert sum(n for _, n in got) == spark.read.parquet(f"{odd}/incidents.parquet").count()
