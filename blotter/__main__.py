@@ -1,6 +1,6 @@
 """Run one job from the command line, e.g. under spark-submit or a scheduler.
 
-    spark-submit -m blotter refresh_all_reports /data/incidents
+    spark-submit --py-files blotter.zip blotter/__main__.py refresh_all_reports /data/incidents
     python -m blotter incidents_by_year /data/incidents --output /reports/by_year
     python -m blotter --list
 
