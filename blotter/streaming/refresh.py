@@ -46,7 +46,7 @@ def _read_or_none(spark: SparkSession, path: str, schema=None) -> DataFrame | No
     try:
         return reader.parquet(path)
     except AnalysisException as e:
-        if "PATH_NOT_FOUND" in str(e) or "UNABLE_TO_INFER_SCHEMA" in str(e):
+        if (e.getCondition() or "") in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
             return None
         raise
 
