@@ -212,25 +212,30 @@ def advance_states(
     state_dir: str,
     epoch: int,
     previous_epoch: int | None,
+    parallelism: int = 4,
 ) -> dict[str, DataFrame]:
     """Write every report's state after ``epoch`` and return the states.
 
     ``rows`` are the clean rows new in this epoch (for the first epoch,
     the whole base extract).  Count and set states are written whole per
     epoch (they are small); row states store only this epoch's rows.  A
-    replayed epoch rewrites the same folders.
+    replayed epoch rewrites the same folders.  The seventeen states are
+    independent, so a few are written at a time.
     """
-    states = {}
-    for name, m in REPORTS.items():
+    from concurrent.futures import ThreadPoolExecutor
+
+    def advance(item):
+        name, m = item
         part = m.partial(rows, o)
         path = f"{state_dir}/{name}"
         if m.kind == ROWS:
             part.write.mode("overwrite").parquet(f"{path}/epoch={epoch}")
-            states[name] = spark.read.parquet(path).where(F.col("epoch") <= epoch).drop("epoch")
-            continue
+            return name, spark.read.parquet(path).where(F.col("epoch") <= epoch).drop("epoch")
         if previous_epoch is not None:
             prev = spark.read.parquet(f"{path}/epoch={previous_epoch}")
             part = combine(m.kind, m.keys, prev, part)
         part.write.mode("overwrite").parquet(f"{path}/epoch={epoch}")
-        states[name] = spark.read.parquet(f"{path}/epoch={epoch}")
-    return states
+        return name, spark.read.parquet(f"{path}/epoch={epoch}")
+
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        return dict(pool.map(advance, REPORTS.items()))
