@@ -118,3 +118,40 @@ def test_linking_dense_places_matches_brute_force(spark):
         by_root.setdefault(roots[index[p]], set()).add(p)
         by_comp.setdefault(got[p], set()).add(p)
     assert sorted(map(sorted, by_root.values())) == sorted(map(sorted, by_comp.values()))
+
+
+def test_density_regions_match_brute_force(spark, odd):
+    import math
+
+    import duckdb
+
+    cell_km, min_rows = 0.5, 10
+    side = cell_km / 111.0
+    pts = duckdb.sql(
+        f"SELECT Lat, Long FROM read_parquet('{odd}/incidents.parquet') "
+        "WHERE Lat IS NOT NULL AND Long IS NOT NULL AND NOT (Lat = -1.0 AND Long = -1.0) "
+        "AND 111 * sqrt(pow(Lat - 42.33397849555639, 2) + pow(Long + 71.09079628933894, 2)) <= 111"
+    ).fetchall()
+    counts: dict[tuple, int] = {}
+    for lat, lon in pts:
+        key = (math.floor(lat / side), math.floor(lon / side))
+        counts[key] = counts.get(key, 0) + 1
+    dense = sorted(k for k, n in counts.items() if n >= min_rows)
+    index = {k: i for i, k in enumerate(dense)}
+    edges = [
+        (index[(i, j)], index[(i + di, j + dj)])
+        for (i, j) in dense
+        for di, dj in [(0, 1), (1, -1), (1, 0), (1, 1)]
+        if (i + di, j + dj) in index
+    ]
+    roots = _union_find(len(dense), edges)
+    regions: dict[int, list] = {}
+    for k in dense:
+        regions.setdefault(roots[index[k]], []).append(counts[k])
+    expected = sorted((len(v), sum(v)) for v in regions.values())
+    noise = sum(n for n in counts.values() if n < min_rows)
+
+    c = clean_incidents(tables.read_incidents(spark, odd))
+    got = hotspots.density_hotspot_regions(c, cell_km=cell_km, min_rows=min_rows).collect()
+    assert sorted((r["cells"], r["rows"]) for r in got if r["region"] is not None) == expected
+    assert [r["rows"] for r in got if r["region"] is None] == [noise]
