@@ -217,10 +217,12 @@ def advance_states(
     """Write every report's state after ``epoch`` and return the states.
 
     ``rows`` are the clean rows new in this epoch (for the first epoch,
-    the whole base extract).  Count and set states are written whole per
-    epoch (they are small); row states store only this epoch's rows.  A
-    replayed epoch rewrites the same folders.  The seventeen states are
-    independent, so a few are written at a time.
+    the whole base extract).  Count and set states are small and written
+    whole, alternating between two slots (epoch mod 2): an epoch reads the
+    other slot and replaces its own, so a replayed epoch reads the same
+    input and storage stays at two copies.  Row states store only this
+    epoch's rows.  The seventeen states are independent, so a few are
+    written at a time.
     """
     from concurrent.futures import ThreadPoolExecutor
 
@@ -232,10 +234,10 @@ def advance_states(
             part.write.mode("overwrite").parquet(f"{path}/epoch={epoch}")
             return name, spark.read.parquet(path).where(F.col("epoch") <= epoch).drop("epoch")
         if previous_epoch is not None:
-            prev = spark.read.parquet(f"{path}/epoch={previous_epoch}")
+            prev = spark.read.parquet(f"{path}/slot={previous_epoch % 2}")
             part = combine(m.kind, m.keys, prev, part)
-        part.write.mode("overwrite").parquet(f"{path}/epoch={epoch}")
-        return name, spark.read.parquet(f"{path}/epoch={epoch}")
+        part.write.mode("overwrite").parquet(f"{path}/slot={epoch % 2}")
+        return name, spark.read.parquet(f"{path}/slot={epoch % 2}")
 
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
         return dict(pool.map(advance, REPORTS.items()))

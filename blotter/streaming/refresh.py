@@ -198,7 +198,9 @@ def district_daily_counts_stream(
     files no earlier micro-batch applied (a log holds one row per applied
     file, so a re-delivered file adds nothing).  Each trigger therefore
     touches only the totals (one row per district and day) and its own
-    new rows, and a replayed micro-batch recomputes the same totals.
+    new rows.  Totals alternate between two slots (epoch mod 2), so a
+    replayed micro-batch reads the same previous totals and storage stays
+    at two copies.
     Late rows update their old dates; nothing is dropped for lateness.
     """
     totals_path = f"{out_path}.totals"
@@ -219,7 +221,9 @@ def district_daily_counts_stream(
 
     def apply(micro: DataFrame, epoch_id: int) -> None:
         fresh = _unapplied(spark, micro.drop("received_at"), log_path, epoch_id).distinct()
-        previous = _read_or_none(spark, f"{totals_path}/epoch={epoch_id - 1}", schema)
+        previous = None
+        if epoch_id > 0:
+            previous = _read_or_none(spark, f"{totals_path}/slot={(epoch_id - 1) % 2}", schema)
         if previous is None:
             previous = spark.read.schema(schema).parquet(base_path)
         totals = (
@@ -227,9 +231,9 @@ def district_daily_counts_stream(
             .groupBy("DISTRICT", "incident_date")
             .agg(F.sum("count").cast("long").alias("count"))
         )
-        totals.write.mode("overwrite").parquet(f"{totals_path}/epoch={epoch_id}")
+        totals.write.mode("overwrite").parquet(f"{totals_path}/slot={epoch_id % 2}")
         _log_applied(fresh, log_path, epoch_id)
-        spark.read.schema(schema).parquet(f"{totals_path}/epoch={epoch_id}").write.mode(
+        spark.read.schema(schema).parquet(f"{totals_path}/slot={epoch_id % 2}").write.mode(
             "overwrite"
         ).parquet(out_path)
 

@@ -102,7 +102,8 @@ def test_daily_counts_count_each_file_once(spark, odd, feed_setup):
     landing, ckpt, out = f"{work}/landing", f"{work}/ckpt", f"{work}/out"
     base = tables.read_incidents(spark, odd)
     _land(spark, feed, landing, ids[:5])
-    refresh.run_to_completion(refresh.district_daily_counts_stream(spark, base, landing, ckpt, out), 600)
+    q = refresh.district_daily_counts_stream(spark, base, landing, ckpt, out, max_files_per_trigger=1)
+    refresh.run_to_completion(q, 600)
     _land(spark, feed, landing, ids[5:])
     _land(spark, feed, landing, ids[:1], tag="-again")
     refresh.run_to_completion(refresh.district_daily_counts_stream(spark, base, landing, ckpt, out), 600)
@@ -145,7 +146,7 @@ def test_all_reports_stream_equals_batch_after_restart(spark, odd, feed_setup):
     d = tables.read_police_districts(spark, odd)
 
     def run():
-        q = refresh.all_reports_stream(spark, base, o, d, landing, ckpt, work, sink=sink)
+        q = refresh.all_reports_stream(spark, base, o, d, landing, ckpt, work, sink=sink, max_files_per_trigger=4)
         refresh.run_to_completion(q, 900)
 
     _land(spark, feed, landing, ids[:3])
