@@ -155,3 +155,14 @@ def test_density_regions_match_brute_force(spark, odd):
     got = hotspots.density_hotspot_regions(c, cell_km=cell_km, min_rows=min_rows).collect()
     assert sorted((r["cells"], r["rows"]) for r in got if r["region"] is not None) == expected
     assert [r["rows"] for r in got if r["region"] is None] == [noise]
+
+
+def test_nan_coordinates_never_form_a_cluster(spark):
+    import datetime as dt
+
+    day = dt.datetime(2018, 5, 1, 12, 0)
+    nan = float("nan")
+    # Made-up rows: three incidents with unusable coordinates on one day.
+    rows = [(f"I{i}", day, nan, -71.0) for i in range(3)] + [("I9", day, nan, nan)]
+    df = spark.createDataFrame(rows, "INCIDENT_NUMBER string, OCCURRED_ON_DATE timestamp_ntz, Lat double, Long double")
+    assert hotspots.incident_proximity_clusters(df).count() == 0
