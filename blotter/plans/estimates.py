@@ -40,13 +40,15 @@ def approx_top_streets(c: DataFrame, share: float = 0.01) -> DataFrame:
     """Streets holding at least ``share`` of all street-tagged rows, with their counts.
 
     Counts are exact (one counter per street, combined map-side), which
-    meets any approximation bound; the total is a scalar subquery over
-    the same per-street counts.
+    meets any approximation bound.  The per-street counts (one row per
+    street) are checkpointed once, so the total and the filter read them
+    instead of scanning the incidents twice.
     """
     counts = (
         c.where(F.col("STREET").isNotNull())
         .groupBy("STREET")
         .agg(F.count(F.lit(1)).alias("approx_rows"))
+        .checkpoint(eager=True)
     )
     total = counts.agg(F.sum("approx_rows")).scalar()
     return counts.where(F.col("approx_rows") >= F.lit(share) * total)

@@ -114,8 +114,12 @@ def weekly_counts(c: DataFrame) -> DataFrame:
     rows = c.where(F.col("DISTRICT").isNotNull()).select(
         "DISTRICT", calendar_date("OCCURRED_ON_DATE").alias("d")
     )
-    counts = rows.groupBy("DISTRICT", F.to_date(F.date_trunc("week", "d")).alias("week_start")).agg(
-        F.count(F.lit(1)).alias("rows"), F.max("d").alias("_last_day")
+    # One row per district and week, checkpointed so the last-day lookup
+    # below does not scan the incidents again.
+    counts = (
+        rows.groupBy("DISTRICT", F.to_date(F.date_trunc("week", "d")).alias("week_start"))
+        .agg(F.count(F.lit(1)).alias("rows"), F.max("d").alias("_last_day"))
+        .checkpoint(eager=True)
     )
     last_day = counts.agg(F.max("_last_day")).scalar()
     weeks = fill_date_gaps(counts.drop("_last_day"), ["DISTRICT"], "week_start", "rows", step_days=7)
