@@ -116,13 +116,14 @@ class ToxicityModel:
         """Score from 0 to 1 of each text; an empty text scores as one without any toxic word."""
         block = TextBlock(texts)
         begin, end, text = block.words(NOT_SPACE)
-        worst = np.zeros(len(texts))
+        worst = np.full(len(texts), -np.inf)
         if len(begin):
             first, same = _distinct_words(block, begin, end)
             scores = self.all_likeness(block.data, begin[first], end[first]) @ self.weights
             sentence, of = _sentences(block.data, end, text)
             active = _once_a_sentence(sentence, same, scores != 0)
             np.maximum.at(worst, of, np.bincount(sentence[active], scores[same[active]], len(of)))
+        worst[np.isinf(worst)] = 0
         return 1 / (1 + np.exp(-np.clip(self.slope * worst + self.shift, -30, 30)))
 
 
@@ -151,7 +152,7 @@ def _choose_landmarks(first: np.ndarray, same: np.ndarray, text: np.ndarray, tox
     clean = np.bincount(pairs // len(toxic), minlength=len(first)) - inside
     ratio = np.log((inside + 0.5) / (toxic.sum() + 1)) - np.log((clean + 0.5) / ((~toxic).sum() + 1))
     ranked = np.argsort(-ratio * np.sqrt(inside), kind="stable")
-    return first[ranked[(inside >= LEAST_TEXTS)[ranked]][: 4 * LANDMARKS]]
+    return first[ranked[((inside >= LEAST_TEXTS) & (ratio > 1))[ranked]][: 4 * LANDMARKS]]
 
 
 def train(texts: list[str], toxic: list[int]) -> ToxicityModel:
@@ -200,8 +201,9 @@ def train(texts: list[str], toxic: list[int]) -> ToxicityModel:
         count = np.r_[np.full(len(toxic_ones), 1 / len(toxic_ones)), np.full(len(clean), 1.0), others]
         count[len(toxic_ones) :] /= len(clean) + others
         direction = _support_vectors(rows, np.r_[np.ones(len(toxic_ones)), -np.ones(len(clean) + 1)], count / 2)
-    worst = np.zeros(len(texts))
+    worst = np.full(len(texts), -np.inf)
     np.maximum.at(worst, of, features @ direction)
+    worst[np.isinf(worst)] = 0
     slope, shift = _scale(worst, marked)
     return ToxicityModel(table, (whiten @ direction).astype(np.float32), slope, shift)
 

@@ -151,7 +151,7 @@ def _reached(runs: DataFrame) -> DataFrame:
     while True:
         # Each round doubles the number of runs that one jump crosses.
         ahead = jumps.join(reached, ["file", "at"]).select("file", F.col("next").alias("at"))
-        wider = stored(reached.union(ahead.join(jumps, ["file", "at"], "left_semi")).distinct())
+        wider = stored(reached.union(ahead.join(runs, ["file", "at"], "left_semi")).distinct())
         if wider.count() == reached.count():
             return reached
         reached = wider
