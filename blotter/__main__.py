@@ -40,6 +40,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("job", nargs="?", help="job name (see --list)")
     parser.add_argument("data_dir", nargs="?", help="folder holding <table>.parquet inputs")
     parser.add_argument("--output", help="replace the Parquet table at this path with the result")
+    parser.add_argument("--destination", help="lasting folder whose tables the writing jobs replace")
     parser.add_argument("--rows", type=int, default=20, help="rows to show without --output")
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
     args = parser.parse_args(argv)
@@ -55,6 +56,8 @@ def main(argv: list[str] | None = None) -> int:
     from blotter.plans import jobs
 
     spark = SparkSession.builder.appName(f"blotter-{args.job}").getOrCreate()
+    if args.destination:
+        spark.conf.set("spark.blotter.output.dir", args.destination)
     result = getattr(jobs, args.job)(spark, args.data_dir)
     if args.output:
         result.write.mode("overwrite").parquet(args.output)

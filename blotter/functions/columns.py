@@ -67,7 +67,8 @@ def clock_time_is(ts: str | Column, hhmmss: str) -> Column:
     Fractions of a second are ignored: 21:30:00.5 matches '21:30:00',
     21:30:01 does not.
     """
-    return F.date_format(_c(ts), "HH:mm:ss") == F.lit(hhmmss)
+    hour, minute, second = (int(part) for part in hhmmss.split(":"))
+    return (F.hour(_c(ts)) == hour) & (F.minute(_c(ts)) == minute) & (F.second(_c(ts)) == second)
 
 
 def calendar_date(ts: str | Column) -> Column:

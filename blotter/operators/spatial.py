@@ -38,9 +38,9 @@ def pack_cell(group, ci, cj):
     )
 
 
-def on_globe():
+def on_globe(lat: str = "Lat", long: str = "Long"):
     """Coordinates within the valid range of latitudes and longitudes."""
-    return (F.abs(F.col("Lat")) <= 90.0) & (F.abs(F.col("Long")) <= 180.0)
+    return (F.abs(F.col(lat)) <= 90.0) & (F.abs(F.col(long)) <= 180.0)
 
 
 def cell_side_degrees(radius_km: float) -> float:

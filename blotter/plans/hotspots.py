@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from blotter.functions.columns import calendar_date, is_geocoded, planar_distance_km
+from blotter.functions.columns import calendar_date, is_geocoded
 from blotter.operators.graph import connected_components
 from blotter.operators.spatial import link_components, on_globe, pack_cell
 
@@ -47,19 +47,19 @@ def incident_proximity_clusters(
 
 
 def density_hotspot_regions(
-    c: DataFrame, cell_km: float = 0.25, min_rows: int = 25, max_km: float = 111.0
+    c: DataFrame, cell_km: float = 0.25, times_mean: float = 3.0
 ) -> DataFrame:
     """Dense regions of any shape, with the rows outside them reported as noise.
 
-    Grid-based density clustering: geocoded rows within ``max_km`` of
-    headquarters are binned into square cells of ``cell_km``; a cell with
-    at least ``min_rows`` rows is dense; dense cells that touch (edge or
-    corner) form one region.  Each region gets its cell count, rows,
+    Grid-based density clustering: all geocoded rows are binned into square
+    cells of ``cell_km``; a cell with at least ``times_mean`` times the mean
+    rows of the occupied cells is dense, so repeating every row changes no
+    region; dense cells that touch (edge or corner) form one region.  Each region gets its cell count, rows,
     mean location and bounding box; one extra row with NULL ``region``
     counts the noise rows (rows in cells that are not dense).
     """
     side = cell_km / 111.0
-    rows = c.where(is_geocoded() & on_globe() & (planar_distance_km("Lat", "Long") <= max_km))
+    rows = c.where(is_geocoded())
     cells = (
         rows.select(
             F.floor(F.col("Lat") / side).alias("ci"),
@@ -77,8 +77,13 @@ def density_hotspot_regions(
             F.min("Long").alias("min_long"),
             F.max("Long").alias("max_long"),
         )
+        .checkpoint()
     )
-    dense = cells.where(F.col("rows") >= min_rows).withColumn(
+    mean_rows = cells.agg(F.avg("rows")).scalar()
+    # Cells off the globe have no neighbours and count as noise.
+    crowded = F.col("rows") >= F.lit(mean_rows).cast("double") * times_mean
+    busy = crowded & on_globe("min_lat", "min_long") & on_globe("max_lat", "max_long")
+    dense = cells.where(busy).withColumn(
         "id", pack_cell(F.lit(0), F.col("ci"), F.col("cj"))
     )
     offsets = F.array(
@@ -117,7 +122,7 @@ def density_hotspot_regions(
         )
     )
     noise = (
-        cells.where(F.col("rows") < min_rows)
+        cells.where(~F.coalesce(busy, F.lit(False)))
         .groupBy()
         .agg(
             F.count(F.lit(1)).alias("cells"),
@@ -135,9 +140,9 @@ def density_hotspot_regions(
 
 
 def hotspot_kmeans(
-    c: DataFrame, k: int = 8, max_km: float = 25.0, seed: int = 7, max_iter: int = 40
+    c: DataFrame, k: int = 8, seed: int = 7, max_iter: int = 40
 ) -> DataFrame:
-    """``k`` hot-spot centres by k-means over geocoded rows within ``max_km`` of headquarters.
+    """``k`` hot-spot centres by k-means over all geocoded rows.
 
     Uses Spark ML's distributed k-means (k-means|| start, Lloyd steps);
     returns each centre with the number of rows nearest to it.
@@ -145,7 +150,7 @@ def hotspot_kmeans(
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.feature import VectorAssembler
 
-    rows = c.where(is_geocoded() & (planar_distance_km("Lat", "Long") <= max_km)).select("Lat", "Long")
+    rows = c.where(is_geocoded()).select("Lat", "Long")
     vec = VectorAssembler(inputCols=["Lat", "Long"], outputCol="features").transform(rows)
     model = KMeans(k=k, seed=seed, maxIter=max_iter, tol=1e-7, featuresCol="features").fit(vec)
     centres = model.clusterCenters()

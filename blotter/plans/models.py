@@ -108,8 +108,8 @@ FORECAST_SCHEMA = T.StructType(
 def weekly_counts(c: DataFrame) -> DataFrame:
     """Rows per district and week (weeks start on Monday), complete weeks only.
 
-    Weeks without rows inside a district's span count 0.  A last week
-    that the data does not cover to its end is left out.
+    Each district's weeks run from its first rows to the last week that the
+    whole table covers to its end; weeks without rows count 0.
     """
     rows = c.where(F.col("DISTRICT").isNotNull()).select(
         "DISTRICT", calendar_date("OCCURRED_ON_DATE").alias("d")
@@ -122,7 +122,10 @@ def weekly_counts(c: DataFrame) -> DataFrame:
         .checkpoint(eager=True)
     )
     last_day = counts.agg(F.max("_last_day")).scalar()
-    weeks = fill_date_gaps(counts.drop("_last_day"), ["DISTRICT"], "week_start", "rows", step_days=7)
+    last_week = F.to_date(F.date_trunc("week", F.date_sub(F.lit(last_day).cast("date"), 6)))
+    ends = counts.select("DISTRICT", last_week.alias("week_start"), F.lit(0).cast("long").alias("rows")).distinct()
+    counts = counts.drop("_last_day").union(ends).groupBy("DISTRICT", "week_start").agg(F.sum("rows").alias("rows"))
+    weeks = fill_date_gaps(counts, ["DISTRICT"], "week_start", "rows", step_days=7)
     return weeks.where(F.date_add("week_start", 6) <= last_day)
 
 

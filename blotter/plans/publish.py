@@ -20,7 +20,7 @@ from blotter.operators.cleaning import clean_incidents, first_listed_names
 from blotter.plans import reports
 from blotter.plans.inputs import CleanTables
 from blotter.plans.quality import EmptyInputError, require_non_empty
-from blotter.session import new_work_dir
+from blotter.session import output_dir
 from blotter.sources import tables
 from blotter.sources.sinks import ParquetSink, encode_arrays
 
@@ -92,7 +92,7 @@ def write_offense_names(spark: SparkSession, raw: DataFrame, path: str) -> DataF
 
 def load_clean_incidents(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
     """Read, check and clean the incident extract and write the clean incident table."""
-    out_path = out_path or f"{new_work_dir(spark, 'clean')}/incidents"
+    out_path = out_path or f"{output_dir(spark)}/clean_incidents"
     return write_clean_incidents(spark, tables.read_incidents(spark, data_dir), out_path)
 
 
@@ -100,7 +100,7 @@ def load_clean_offense_codes(
     spark: SparkSession, data_dir: str, out_path: str | None = None
 ) -> DataFrame:
     """Write the deduplicated offense code lookup (one first-listed name per code)."""
-    out_path = out_path or f"{new_work_dir(spark, 'clean')}/offense_codes"
+    out_path = out_path or f"{output_dir(spark)}/offense_names"
     return write_offense_names(spark, tables.read_offense_codes(spark, data_dir), out_path)
 
 
@@ -162,9 +162,8 @@ def publish_report_checked(
     sink=None,
 ) -> DataFrame:
     """Publish one report to ``table`` and return its one-row check; fails on a mismatch."""
-    work = new_work_dir(spark, "publish")
-    sink = sink or ParquetSink(f"{work}/published")
-    t = prepare_clean_tables(spark, data_dir, work)
+    sink = sink or ParquetSink(f"{output_dir(spark)}/published")
+    t = prepare_clean_tables(spark, data_dir, output_dir(spark))
     row = publish_checked(spark, reports.build_report(report, t.c, t.o, t.d), table, sink)
     _fail_on([row])
     return _checks_frame(spark, [row])
@@ -180,10 +179,11 @@ def refresh_all_reports(
     """One full refresh: check, clean once, publish and verify all seventeen reports.
 
     Returns one check row per published table, in publishing order, and
-    raises :class:`PublishCheckError` when any table fails its check.
+    raises :class:`PublishCheckError` when any table fails its check. Without
+    a sink, each run replaces the same tables in :func:`blotter.session.output_dir`.
     """
-    work = work_dir or new_work_dir(spark, "refresh")
-    sink = sink or ParquetSink(f"{work}/published")
+    work = work_dir or output_dir(spark)
+    sink = sink or ParquetSink(f"{output_dir(spark)}/published")
     t = prepare_clean_tables(spark, data_dir, work)
     rows = publish_all(spark, t, sink, parallelism)
     _fail_on(rows)

@@ -29,6 +29,21 @@ def shared_dir(spark: SparkSession) -> str:
     return path.rstrip("/")
 
 
+def output_dir(spark: SparkSession) -> str:
+    """The lasting folder whose tables each run replaces.
+
+    The setting ``spark.blotter.output.dir`` names it. Otherwise it is
+    ``blotter`` in the cluster's shared folder, outside the subfolder that
+    Spark makes there for each session.
+    """
+    named = spark.conf.get("spark.blotter.output.dir", None)
+    if named:
+        return named.rstrip("/")
+    of_session = spark.sparkContext.getCheckpointDir()
+    shared = of_session.rstrip("/").rpartition("/")[0] if of_session else shared_dir(spark)
+    return f"{shared}/blotter"
+
+
 def new_work_dir(spark: SparkSession, label: str) -> str:
     """A fresh, unique folder under the shared folder for one run of a job."""
     return f"{shared_dir(spark)}/blotter-{label}-{uuid.uuid4().hex[:12]}"

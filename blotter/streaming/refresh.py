@@ -308,14 +308,17 @@ def hourly_counts_stream(
 ):
     """Start a stream counting rows per district in event-time hour windows.
 
-    Event time is OCCURRED_ON_DATE read as UTC.  The watermark trails the
-    latest event time by ``lateness``; rows older than it are dropped, and
-    a window is written once (append mode) when the watermark passes its
-    end, so state holds only the open windows.
+    Event time is OCCURRED_ON_DATE read as UTC.  A row is dropped when it was
+    received more than ``lateness`` after its event time, however the files
+    fall into triggers.  The watermark only closes windows: each is written
+    once (append mode) when the watermark passes its end, so state holds only
+    the open windows, and windows still open when the stream stops are
+    written by a later run from the same checkpoint.
     """
     feed = read_feed(spark, landing_dir, max_files_per_trigger)
     counts = (
         feed.withColumn("event_time", ntz_as_utc_instant("OCCURRED_ON_DATE"))
+        .where(F.expr(f"event_time >= received_at - INTERVAL {lateness}"))
         .withWatermark("event_time", lateness)
         .groupBy(F.window("event_time", "1 hour").alias("w"), "DISTRICT")
         .agg(F.count(F.lit(1)).alias("count"))

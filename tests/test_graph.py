@@ -62,11 +62,10 @@ def test_proximity_clusters_chain_and_repeat(spark):
 
 def test_density_regions_cover_all_rows(spark, odd):
     c = clean_incidents(tables.read_incidents(spark, odd))
-    regions = hotspots.density_hotspot_regions(c, cell_km=0.5, min_rows=10)
+    regions = hotspots.density_hotspot_regions(c, cell_km=0.5, times_mean=2.0)
     total = regions.agg(F.sum("rows")).first()[0]
     kept = c.where(
-        "Lat IS NOT NULL AND Long IS NOT NULL AND NOT (Lat = -1.0 AND Long = -1.0) "
-        "AND 111 * sqrt(pow(Lat - 42.33397849555639, 2) + pow(Long + 71.09079628933894, 2)) <= 111"
+        "Lat IS NOT NULL AND Long IS NOT NULL AND NOT (Lat = -1.0 AND Long = -1.0)"
     ).count()
     assert total == kept
     assert regions.where("region IS NULL").count() == 1
@@ -79,7 +78,10 @@ def test_density_regions_join_touching_cells(spark):
         pts += [(42.0 + (ci + 0.5) * side, -71.0 + (cj + 0.5) * side)] * 3
     pts += [(42.0 + 20.5 * side, -71.0 + 0.5 * side)]
     c = spark.createDataFrame(pts, "Lat double, Long double")
-    got = hotspots.density_hotspot_regions(c, cell_km=0.25, min_rows=3, max_km=1000).collect()
+    got = hotspots.density_hotspot_regions(c, cell_km=0.25, times_mean=1.1).collect()
+    repeated = c.withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(10)))).drop("copy")
+    tenfold = hotspots.density_hotspot_regions(repeated, cell_km=0.25, times_mean=1.1).collect()
+    assert sorted((r["cells"], r["rows"]) for r in tenfold) == sorted((r["cells"], 10 * r["rows"]) for r in got)
     sizes = sorted((r["cells"], r["rows"]) for r in got if r["region"] is not None)
     assert sizes == [(1, 3), (2, 6)]
     assert [r["rows"] for r in got if r["region"] is None] == [1]
@@ -125,17 +127,17 @@ def test_density_regions_match_brute_force(spark, odd):
 
     import duckdb
 
-    cell_km, min_rows = 0.5, 10
+    cell_km, times_mean = 0.5, 2.0
     side = cell_km / 111.0
     pts = duckdb.sql(
         f"SELECT Lat, Long FROM read_parquet('{odd}/incidents.parquet') "
-        "WHERE Lat IS NOT NULL AND Long IS NOT NULL AND NOT (Lat = -1.0 AND Long = -1.0) "
-        "AND 111 * sqrt(pow(Lat - 42.33397849555639, 2) + pow(Long + 71.09079628933894, 2)) <= 111"
+        "WHERE Lat IS NOT NULL AND Long IS NOT NULL AND NOT (Lat = -1.0 AND Long = -1.0)"
     ).fetchall()
     counts: dict[tuple, int] = {}
     for lat, lon in pts:
         key = (math.floor(lat / side), math.floor(lon / side))
         counts[key] = counts.get(key, 0) + 1
+    min_rows = times_mean * len(pts) / len(counts)
     dense = sorted(k for k, n in counts.items() if n >= min_rows)
     index = {k: i for i, k in enumerate(dense)}
     edges = [
@@ -152,7 +154,7 @@ def test_density_regions_match_brute_force(spark, odd):
     noise = sum(n for n in counts.values() if n < min_rows)
 
     c = clean_incidents(tables.read_incidents(spark, odd))
-    got = hotspots.density_hotspot_regions(c, cell_km=cell_km, min_rows=min_rows).collect()
+    got = hotspots.density_hotspot_regions(c, cell_km=cell_km, times_mean=times_mean).collect()
     assert sorted((r["cells"], r["rows"]) for r in got if r["region"] is not None) == expected
     assert [r["rows"] for r in got if r["region"] is None] == [noise]
 

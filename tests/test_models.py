@@ -32,8 +32,7 @@ def test_kmeans_centres_are_means_of_their_rows(spark, odd):
     c = clean_incidents(tables.read_incidents(spark, odd))
     centres = hotspots.hotspot_kmeans(c, k=5).collect()
     pts = c.where(
-        "Lat IS NOT NULL AND Long IS NOT NULL AND NOT (Lat = -1.0 AND Long = -1.0) "
-        "AND 111 * sqrt(pow(Lat - 42.33397849555639, 2) + pow(Long + 71.09079628933894, 2)) <= 25"
+        "Lat IS NOT NULL AND Long IS NOT NULL AND NOT (Lat = -1.0 AND Long = -1.0)"
     ).select("Lat", "Long").collect()
     assert sum(r["rows"] for r in centres) == len(pts)
     sums = {r["cluster"]: [0.0, 0.0, 0] for r in centres}

@@ -105,3 +105,13 @@ def test_command_line_runs_a_job(spark, odd, tmp_path):
     assert main(["incidents_by_year", odd, "--output", out]) == 0
     got = sorted(tuple(r) for r in spark.read.parquet(out).collect())
     assert sum(n for _, n in got) == spark.read.parquet(f"{odd}/incidents.parquet").count()
+
+
+def test_clock_time_ignores_the_session_time_zone(spark):
+    df = spark.sql("SELECT TIMESTAMP_NTZ'2017-03-12 02:30:00' AS t")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        assert df.where(clock_time_is("t", "02:30:00")).count() == 1
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)

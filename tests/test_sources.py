@@ -130,3 +130,14 @@ def test_csv_exports_become_tables_the_reports_read(spark):
     ]
     assert sorted(tuple(r) for r in jobs.unused_offense_codes(spark, out).collect()) == [(40, "ARSON")]
     assert [r["REPORTING_AREA"] for r in t["incidents"].orderBy("INCIDENT_NUMBER").collect()] == ["5", " "]
+
+
+def test_default_refresh_replaces_the_same_tables(spark, odd, tmp_path):
+    spark.conf.set("spark.blotter.output.dir", str(tmp_path))
+    try:
+        for _ in range(2):
+            assert publish.refresh_all_reports(spark, odd).where("ok").count() == 17
+    finally:
+        spark.conf.unset("spark.blotter.output.dir")
+    assert sorted(p.name for p in tmp_path.iterdir()) == ["clean_incidents", "offense_names", "published"]
+    assert len([p for p in (tmp_path / "published").iterdir() if p.is_dir()]) == 17
