@@ -29,7 +29,7 @@ SHARPNESS = 3
 LEAST_LIKENESS = 0.4
 LANDMARKS = 64
 #: Labelled texts of each class that training may use.
-TEXTS_PER_CLASS = 2500
+TEXTS_PER_CLASS = 1000
 #: A word can serve as a landmark if it occurs in as many toxic texts of the sample.
 LEAST_TEXTS = 3
 
