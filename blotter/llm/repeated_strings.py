@@ -4,9 +4,10 @@ Prefix doubling ranks ever longer strings and goes on only with those that are
 not unique yet. Here it starts from anchors, places that the surrounding bytes
 choose, so that equal passages have their anchors in the same places. Every
 window of LENGTH bytes belongs to the anchor nearest to its middle. The bytes
-around the anchors are ranked first, then what groups of neighbouring windows
-have in common, then the windows themselves; in each round Spark groups equal
-strings and drops what occurs once. Strings are ranked by 64-bit hashes.
+around the anchors are ranked first, then what blocks of neighbouring windows
+have in common, then single windows where blocks differ in part; in each round
+Spark groups equal strings and drops what occurs once. Strings are ranked by
+64-bit hashes.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from blotter.llm.storage import stored
+from blotter.llm.storage import discard, stored
 from blotter.llm.textbytes import TextBlock, blocks, mix
 
 #: Bytes of a string that may occur only once.
@@ -29,10 +30,12 @@ CORE = 32
 #: An anchor is the least hash among as many neighbours on each side.
 NEIGHBOURS = 24
 REACH = HALF - CORE
-#: Windows that are ranked together, from round to round.
-ROUNDS = ((128, 8), (8, 1))
+#: Windows in one block, at first and in the next round.
+ALL, SOME = 128, 8
 #: Slots of the table that tells tasks which strings a round needs; it never outgrows them.
 SLOTS = 1 << 25
+#: Slots in one of Spark's bitmaps.
+PAGE = 1 << 15
 
 
 def _anchors(block: TextBlock) -> tuple[np.ndarray, ...]:
@@ -98,55 +101,81 @@ def _slot(whole: np.ndarray, group: np.ndarray) -> np.ndarray:
 
 
 def _rank(texts: DataFrame, wanted: DataFrame, coarse: int, fine: int) -> DataFrame:
-    """Groups of fine windows (whole, part) that may repeat, of the wanted groups of coarse windows."""
-    slots = np.zeros(SLOTS, bool)
+    """Blocks of fine windows in the wanted blocks (whole, part) of coarse windows.
+
+    common names the string that all windows of a block hold, covered everything
+    that they cover; both tell where it lies around the anchor. The table of slots
+    may let further blocks through, which costs time but changes no result.
+    """
     slot = F.expr(f"((whole & {SLOTS - 1}L) + part * {0x2545F491}L) & {SLOTS - 1}L")
-    slots[wanted.select(slot.alias("slot")).distinct().toArrow()["slot"].to_numpy()] = True
-    known = texts.sparkSession.sparkContext.broadcast(np.packbits(slots))
+    pages = wanted.select(slot.alias("slot")).groupBy(F.expr(f"slot div {PAGE}").alias("page"))
+    slots = np.zeros((SLOTS // PAGE, PAGE // 8), np.uint8)
+    for row in pages.agg(F.expr(f"bitmap_construct_agg(slot % {PAGE})").alias("bits")).collect():
+        slots[row.page] = np.frombuffer(row.bits, np.uint8)
+    known = texts.sparkSession.sparkContext.broadcast(slots.ravel())
 
     def rank(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = np.unpackbits(known.value).view(bool)
+        table = np.unpackbits(known.value, bitorder="little").view(bool)
         for batch in batches:
             for part in blocks(batch):
                 block = TextBlock(part.column("text"))
                 _, at, low, high = _anchors(block)
                 whole, first = np.unique(_wholes(block, at, low, high).view(np.int64), return_index=True)
-                useful = table[_slot(whole, (low - at)[first] // coarse)] | table[_slot(whole, (high - at)[first] // coarse)]
-                useful |= (high - low)[first] >= coarse
-                whole, first = whole[useful], first[useful]
-                at, begin, end = at[first], (low - at)[first] // fine, (high - at)[first] // fine
-                count = end - begin + 1
+                at, low, high = at[first], (low - at)[first], (high - at)[first]
+                useful = table[_slot(whole, low // coarse)] | table[_slot(whole, high // coarse)] | (high - low >= coarse)
+                whole, at, low, high = whole[useful], at[useful], low[useful], high[useful]
+                begin = low // fine
+                count = high // fine - begin + 1
                 row = np.repeat(np.arange(len(at)), count)
                 own = begin[row] + np.arange(len(row)) - np.repeat(np.cumsum(count) - count, count)
                 hit = table[_slot(whole[row], own * fine // coarse)]
                 row, own = row[hit], own[hit]
                 common = block.hashes(at[row] + own * fine + fine - 1 - HALF, at[row] + own * fine + HALF)
-                name = mix(common + (own + HALF).astype(np.uint64)).view(np.int64)
+                common = mix(common + (own + HALF).astype(np.uint64))
+                left, right = np.maximum(own * fine, low[row]), np.minimum(own * fine + fine - 1, high[row])
+                shape = ((left + HALF) * 256 + right + HALF).astype(np.uint64)
+                covered = mix(block.hashes(at[row] + left - HALF, at[row] + right + HALF) + shape * np.uint64(0xD6E8FEB86659FD93))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(x) for x in (whole[row], own * fine // coarse, own, name)], names=["whole", "part", "own", "name"]
+                    [pa.array(x) for x in (whole[row], own, common.view(np.int64), covered.view(np.int64))],
+                    names=["whole", "part", "common", "covered"],
                 )
 
-    ranked = texts.mapInArrow(rank, "whole long, part long, own long, name long")
-    ranked = stored(ranked.join(wanted, ["whole", "part"], "left_semi").select("whole", "own", "name").distinct())
-    repeated = stored(ranked.groupBy("name").count().where("count > 1").select("name"))
-    return stored(ranked.join(repeated, "name").select("whole", F.col("own").alias("part")))
+    return texts.mapInArrow(rank, "whole long, part long, common long, covered long")
+
+
+def _repeated_windows(texts: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Runs of windows (whole, low, high) that repeat elsewhere, of the wanted wholes."""
+    wanted = wanted.select("whole", F.explode(F.expr("array(-1L, 0L)")).alias("part"))
+    parts = stored(_rank(texts, wanted, ALL, SOME).distinct())
+    kinds = stored(parts.groupBy("covered").agg(
+        F.count("*").alias("n"), F.min(F.struct("whole", "part")).alias("first"), F.first("common").alias("common")
+    ))
+    # Windows need ranking only where blocks share a string but not all they cover; one block of each kind does.
+    several = stored(kinds.groupBy("common").count().where("count > 1").select("common"))
+    edges = stored(kinds.join(several, "common").select("first.whole", "first.part"))
+    windows = stored(_rank(texts, edges, SOME, 1).select("whole", "part", "common").distinct())
+    repeated = stored(windows.groupBy("common").count().where("count > 1").select("common"))
+    low = F.col("part") * SOME
+    found = parts.join(kinds.where("n > 1").select("covered"), "covered").select("whole", low.alias("low"), (low + SOME - 1).alias("high"))
+    found = stored(found.union(windows.join(repeated, "common").select("whole", "part", "part")))
+    discard(parts, kinds, several, edges, windows, repeated)
+    # At most one row for each window of an anchor meets here.
+    order = Window.partitionBy("whole").orderBy("low", "high")
+    gap = F.col("low") > F.max("high").over(order.rowsBetween(Window.unboundedPreceding, -1)) + 1
+    runs = found.withColumn("gap", F.coalesce(gap, F.lit(False)).cast("int")).withColumn("run", F.sum("gap").over(order.rowsBetween(Window.unboundedPreceding, 0)))
+    return runs.groupBy("whole", "run").agg(F.min("low").alias("low"), F.max("high").alias("high")).drop("run")
 
 
 def _repeated_places(texts: DataFrame) -> DataFrame:
     """For each text (by _text), the bytes to remove: spans as from * 2**32 + to, overlapping ones too."""
-    anchors = stored(texts.mapInArrow(_anchor_rows, "_text long, place long, core long, whole long"))
-    cores = stored(anchors.groupBy("core").count().where("count > 1").select("core"))
-    anchors = stored(anchors.join(cores, "core"))
+    everywhere = stored(texts.mapInArrow(_anchor_rows, "_text long, place long, core long, whole long"))
+    cores = stored(everywhere.groupBy("core").count().where("count > 1").select("core"))
+    anchors = stored(everywhere.join(cores, "core"))
+    discard(everywhere, cores)
     kinds = stored(anchors.groupBy("core", "whole").count())
     whole = kinds.where("count > 1").select("whole", F.lit(-REACH).alias("low"), F.lit(REACH).alias("high"))
     several = stored(kinds.groupBy("core").agg(F.count("*").alias("n")).where("n > 1").select("core"))
-    wanted = kinds.join(several, "core").select("whole", F.explode(F.expr("array(-1L, 0L)")).alias("part"))
-    for coarse, fine in ROUNDS:
-        wanted = _rank(texts, wanted, coarse, fine)
-    # Neighbouring windows make one span.
-    run = F.col("part") - F.row_number().over(Window.partitionBy("whole").orderBy("part"))
-    runs = wanted.withColumn("run", run).groupBy("whole", "run").agg(F.min("part").alias("low"), F.max("part").alias("high"))
-    spans = stored(whole.union(runs.select("whole", "low", "high")))
+    spans = stored(whole.union(_repeated_windows(texts, kinds.join(several, "core").select("whole"))))
     at, low, high = F.expr("place >> 16"), F.expr(f"((place >> 8) & 255) - {REACH}"), F.expr(f"(place & 255) - {REACH}")
     begin = at + F.greatest(low, "low") - HALF
     end = at + F.least(high, "high") + HALF

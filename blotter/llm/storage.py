@@ -2,16 +2,41 @@
 
 from __future__ import annotations
 
+from weakref import WeakKeyDictionary
+
 from pyspark.sql import DataFrame
 
 from blotter.session import new_work_dir
 
+#: Spark setting that removes a query's shuffle files when the query ends.
+_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+#: Where the tables lie that this process has written.
+_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def stored(table: DataFrame) -> DataFrame:
     """Write the table to the shared folder, computing it once, and read it back.
 
-    Later steps start from the files, which outlive any executor.
+    Later steps start from the files, which outlive any executor, so the
+    shuffle files behind them go at once.
     """
-    path = new_work_dir(table.sparkSession, "step")
-    table.write.parquet(path)
-    return table.sparkSession.read.schema(table.schema).parquet(path)
+    spark = table.sparkSession
+    path = new_work_dir(spark, "step")
+    before = spark.conf.get(_CLEANUP, "false")
+    spark.conf.set(_CLEANUP, "true")
+    try:
+        table.write.parquet(path)
+    finally:
+        spark.conf.set(_CLEANUP, before)
+    result = spark.read.schema(table.schema).parquet(path)
+    _folders[result] = path
+    return result
+
+
+def discard(*tables: DataFrame) -> None:
+    """Remove the files of tables that stored() returned and that no later step reads."""
+    for table in tables:
+        context = table.sparkSession.sparkContext
+        path = context._jvm.org.apache.hadoop.fs.Path(_folders.pop(table))
+        path.getFileSystem(context._jsc.hadoopConfiguration()).delete(path, True)
