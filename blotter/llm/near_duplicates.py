@@ -1,6 +1,6 @@
 """Near-duplicate documents: many hash minima, banding, and verified links.
 
-A document is the set of its two-word shingles. Documents whose minima agree
+A document is the set of its word shingles. Documents whose minima agree
 in a whole band share a bucket. In each bucket all sets are compared with two
 leaders, so the work grows with the bucket and not with its pairs; only where
 that leaves a bucket in several components are those compared with each other.
@@ -35,7 +35,7 @@ _FACTORS = _RANDOM.integers(0, 1 << 31, BANDS * MINIMA_PER_BAND, dtype=np.uint32
 _TERMS = _RANDOM.integers(0, 1 << 32, BANDS * MINIMA_PER_BAND, dtype=np.uint32)
 
 
-def shingle_sets(texts: pa.Array, words: int = 2) -> tuple[np.ndarray, np.ndarray]:
+def shingle_sets(texts: pa.Array, words: int) -> tuple[np.ndarray, np.ndarray]:
     """Text number and hash of each distinct shingle, sorted; a shorter text is one shingle."""
     block = TextBlock(texts, lower=True)
     begin, end, text = block.words(NOT_SPACE)
@@ -47,7 +47,8 @@ def shingle_sets(texts: pa.Array, words: int = 2) -> tuple[np.ndarray, np.ndarra
         total = mix(total) + following
     first = np.r_[True, text[1:] != text[:-1]] if len(text) else np.zeros(0, bool)
     whole = np.zeros(len(text), bool)
-    whole[: max(len(text) - words + 1, 0)] = text[words - 1 :] == text[: len(text) - words + 1]
+    full = max(len(text) - words + 1, 0)
+    whole[:full] = text[words - 1 :] == text[:full]
     short = first & ~whole
     keep = whole | short
     text, shingles = text[keep], mix(total[keep])
@@ -70,10 +71,10 @@ def _bands(shingles: np.ndarray, starts: np.ndarray) -> np.ndarray:
     return out
 
 
-def _fingerprints(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _fingerprints(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in blocks(batch):
-            text, shingles = shingle_sets(part.column("text"))
+            text, shingles = shingle_sets(part.column("text"), words)
             rows, starts = np.unique(text, return_index=True)
             sizes = np.zeros(part.num_rows, np.int64)
             sizes[rows] = np.diff(starts, append=len(text))
@@ -159,19 +160,19 @@ def _links_between_components(placed: DataFrame, components: DataFrame, members:
     return blocks_of.applyInArrow(_compare_blocks, "a long, b long").distinct()
 
 
-def near_duplicate_groups(documents: DataFrame) -> DataFrame:
+def near_duplicate_groups(documents: DataFrame, words: int = 5) -> DataFrame:
     """Add n_shingles and group to rows with a text column, which is left out.
 
     Rows whose sets are linked, directly or through others, have the same
     group (long). A text without words has no shingles and no group (NULL).
-    Words are runs without white space, with A-Z lower-cased; a text of one
-    word has that word as its only shingle.
+    Shingles are that many words in a row. Words are runs without white space,
+    with A-Z lower-cased; a text of fewer words is one shingle as a whole.
     """
     others = [c for c in documents.columns if c not in ("text", "n_shingles", "name", "buckets", "members")]
     rows = documents.select(*others, "text")
     kinds = rows.drop("text").withColumns({"n_shingles": F.lit(0).cast("long"), "name": F.lit(0).cast("long")})
     kinds = kinds.withColumns({"buckets": F.array().cast("array<long>"), "members": F.lit(b"")}).schema
-    prints = stored(rows.mapInArrow(_fingerprints, kinds))
+    prints = stored(rows.mapInArrow(lambda batches: _fingerprints(batches, words), kinds))
     sets = prints.where("n_shingles > 0")
 
     placed = sets.select("name", F.explode("buckets").alias("bucket"))
@@ -193,9 +194,9 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
 
 
 def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The near-duplicate group of every document, named by its smallest doc_id, which is kept."""
+    """The near-duplicate group of every document by two-word shingles, named by its smallest doc_id, which is kept."""
     documents = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text")
-    grouped = stored(near_duplicate_groups(documents))
+    grouped = stored(near_duplicate_groups(documents, words=2))
     first = stored(grouped.where("group IS NOT NULL").groupBy("group").agg(F.min("doc_id").alias("component_id")))
     named = grouped.join(first, "group", "left")
     component = F.when(F.col("group").isNull(), F.col("doc_id")).otherwise(F.col("component_id"))

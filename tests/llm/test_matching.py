@@ -3,6 +3,8 @@
 import re
 from collections import Counter
 
+import pytest
+
 from blotter.llm.decontamination import find_benchmark_passages
 from blotter.llm.licenses import PHRASES, scan_licenses
 from blotter.llm.near_duplicates import near_duplicate_groups
@@ -30,21 +32,23 @@ def test_every_occurrence_of_a_long_repeated_string_goes(spark):
     assert {r.name for r in rows} == {"kept"}
 
 
-def test_near_duplicates_are_linked_through_others(spark):
+@pytest.mark.parametrize("words", [2, 5])
+def test_near_duplicates_are_linked_through_others(spark, words):
     base = prose(3, 300).split()
     chain = [" ".join([*base[:k], *prose(k, 12).split(), *base[k + 12 :]]) for k in (20, 60, 100, 140, 180)]
     texts = [*chain, prose(90, 300), chain[0].upper(), *ODD]
     sets = []
     for t in texts:
         w = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), t or ""))
-        sets.append(set(zip(w, w[1:])) or ({tuple(w)} if w else set()))
+        sets.append(set(zip(*[w[k:] for k in range(words)])) or ({tuple(w)} if w else set()))
     group = list(range(len(texts)))
     for _ in texts:
         for a, one in enumerate(sets):
             for b, other in enumerate(sets):
                 if one and 100 * len(one & other) >= 80 * len(one | other):
                     group[a] = group[b] = min(group[a], group[b])
-    rows = near_duplicate_groups(table(spark, texts).withColumnRenamed("doc_id", "id").selectExpr("coalesce(id, 1) id", "text")).collect()
+    documents = table(spark, texts).selectExpr("coalesce(doc_id, 1) id", "text")
+    rows = near_duplicate_groups(documents, words).collect()
     found = {r.id: r for r in rows}
     assert [found[k].n_shingles for k in range(len(texts))] == [len(s) for s in sets]
     for a in range(len(texts)):
