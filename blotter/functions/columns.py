@@ -38,7 +38,7 @@ def case_when(cond: Column, then, otherwise) -> Column:
 
 
 def planar_distance_km(
-    lat: str | Column, long: str | Column, lat0: float = HQ_LAT, long0: float = HQ_LONG
+    lat: str | Column, long: str | Column, lat0: float | Column = HQ_LAT, long0: float | Column = HQ_LONG
 ) -> Column:
     """111 km per degree times the Euclidean distance in degrees (a flat grid).
 

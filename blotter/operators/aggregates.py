@@ -35,13 +35,15 @@ def collect_sorted_set(df: DataFrame, keys: list[str], c: str, name: str) -> Dat
 def pivot_count(df: DataFrame, row: str, column: str, values: list | None = None) -> DataFrame:
     """Counts of ``row`` by ``column``, one output column per value.
 
-    Without ``values`` Spark discovers the present values first (one small
-    distinct job over the column).  Empty cells are NULL.  Output columns
-    are bigint and named by the value's text, in ascending order.
+    The rows are read once: their counts per pair of values are few, so they
+    are stored, and the present values and the table both come from them.
+    Empty cells are NULL.  Output columns are bigint and named by the value's
+    text, in ascending order.
     """
-    grouped = df.groupBy(row).pivot(column, values).agg(F.count(F.lit(1)))
-    # Pivot cells are NULL where no row fell; counts are bigint already.
-    return grouped
+    counts = group_count(df, row, column, name="_n")
+    if values is None:
+        counts = counts.checkpoint()
+    return counts.groupBy(row).pivot(column, values).agg(F.sum("_n"))
 
 
 def rank_within(
@@ -97,24 +99,14 @@ def fill_date_gaps(
 ) -> DataFrame:
     """Add rows with ``value`` 0 for the missing dates inside each partition's span.
 
-    One pass over the (already aggregated) rows: each row looks back at
-    the previous date of its partition and emits the dates in between.
+    One pass over the (already aggregated) rows: each row looks back at the
+    previous date of its partition and emits the dates after it up to its own.
+    Dates of a partition lie whole steps apart.
     """
     w = W.partitionBy(*part).orderBy(date_col)
-    prev = F.lag(date_col).over(w)
-    gaps = (
-        counts.select(*part, F.col(date_col).alias("_d"), prev.alias("_prev"))
-        .where(F.date_diff("_d", "_prev") > step_days)
-        .select(
-            *part,
-            F.explode(
-                F.sequence(
-                    F.date_add("_prev", step_days),
-                    F.date_sub("_d", step_days),
-                    F.make_interval(days=F.lit(step_days)),
-                )
-            ).alias(date_col),
-        )
-        .withColumn(value, F.lit(0).cast("long"))
+    first = F.coalesce(F.date_add(F.lag(date_col).over(w), step_days), F.col(date_col))
+    rows = counts.select(*part, F.col(date_col).alias("_d"), F.col(value).cast("long").alias("_v"), first.alias("_first"))
+    dates = F.explode(F.sequence("_first", "_d", F.make_interval(days=F.lit(step_days))))
+    return rows.select(*part, dates.alias(date_col), "_d", "_v").select(
+        *part, date_col, F.when(F.col(date_col) == F.col("_d"), F.col("_v")).otherwise(F.lit(0).cast("long")).alias(value)
     )
-    return counts.select(*part, date_col, F.col(value).cast("long").alias(value)).unionByName(gaps)

@@ -38,6 +38,12 @@ def pack_cell(group, ci, cj):
     )
 
 
+def cell_id(group, ci, cj):
+    """Like pack_cell for cells on the globe; cells far off it get a negative hash as their id."""
+    fits = (F.abs(ci) < _OFFSET) & (F.abs(cj) < _OFFSET)
+    return F.when(fits, pack_cell(group, ci, cj)).otherwise(-1 - F.shiftrightunsigned(F.xxhash64(group, ci, cj), 1))
+
+
 def on_globe(lat: str = "Lat", long: str = "Long"):
     """Coordinates within the valid range of latitudes and longitudes."""
     return (F.abs(F.col(lat)) <= 90.0) & (F.abs(F.col(long)) <= 180.0)
@@ -65,8 +71,8 @@ def link_components(
 
     ``points`` has columns ``group`` (an integer; points link only within
     a group, e.g. a day number), ``Lat`` and ``Long``; points off the
-    globe (|Lat| > 90 or |Long| > 180) cannot be placed on the grid and
-    are left out.  Two points are linked when 111 km x their Euclidean
+    globe link like any others, but coordinates that are no numbers or
+    beyond a billion degrees are left out.  Two points are linked when 111 km x their Euclidean
     distance in degrees is at most ``radius_km``; components include
     chains.  Returns one row per distinct (group, Lat, Long) with its
     cell ``(ci, cj)`` and ``component``, the packed id of the component's
@@ -85,7 +91,7 @@ def link_components(
     # Cells d apart along an axis are at least (d - 1) sides apart.
     reach = int(math.floor(r_deg / side)) + 1
     pts = (
-        points.where(on_globe())
+        points.where((F.abs("Lat") < 1e9) & (F.abs("Long") < 1e9))
         .select(group, "Lat", "Long")
         .distinct()
         .withColumn("fi", F.floor(F.col("Lat") / fine))
@@ -93,7 +99,7 @@ def link_components(
         .withColumn("ci", F.floor(F.col("fi") / sub))
         .withColumn("cj", F.floor(F.col("fj") / sub))
     )
-    cell = pack_cell(F.col(group), F.col("ci"), F.col("cj"))
+    cell = cell_id(F.col(group), F.col("ci"), F.col("cj"))
     vertices = pts.select(cell.alias("id")).distinct()
 
     # Occupied sub-cells, each sent to half of its cell's neighbours.
@@ -121,7 +127,7 @@ def link_components(
         F.pow(F.greatest(gap_i - 1, F.lit(0)) * fine, 2)
         + F.pow(F.greatest(gap_j - 1, F.lit(0)) * fine, 2)
     )
-    src = pack_cell(F.col(group), F.col("ci_a"), F.col("cj_a")).alias("src")
+    src = cell_id(F.col(group), F.col("ci_a"), F.col("cj_a")).alias("src")
     dst = cell.alias("dst")
     # Margins keep rounding from turning a sure link into a false one, or hiding a possible one.
     sure = pairs.where(far2 <= (r_deg * (1 - 1e-9)) ** 2).select(src, dst).distinct()

@@ -337,6 +337,47 @@ def multi_offense_incidents(raw: DataFrame) -> DataFrame:
     )
 
 
+def offense_group_pairs(c: DataFrame) -> DataFrame:
+    """Categories recorded together on one incident, and how much more often than chance.
+
+    lift is the number of incidents with both, divided by the number expected
+    if the two were independent. Every incident emits its categories' pairs,
+    each category paired with itself, and one NULL pair, so a single pass
+    counts pairs, categories and incidents.
+    """
+    sets = (
+        c.where("INCIDENT_NUMBER IS NOT NULL AND OFFENSE_CODE_GROUP IS NOT NULL")
+        .groupBy("INCIDENT_NUMBER")
+        .agg(F.collect_set("OFFENSE_CODE_GROUP").alias("_groups"))
+    )
+    first = sets.select("_groups", F.explode(F.array_append("_groups", F.lit(None))).alias("group_a"))
+    pairs = first.select(
+        "group_a",
+        F.explode(
+            F.when(F.col("group_a").isNull(), F.array(F.lit(None).cast("string"))).otherwise(
+                F.filter("_groups", lambda g: g >= F.col("group_a"))
+            )
+        ).alias("group_b"),
+    )
+    # One row per pair of categories.
+    counts = pairs.groupBy("group_a", "group_b").agg(F.count(F.lit(1)).alias("incidents")).checkpoint()
+    single = counts.where("group_a = group_b")
+    of_a = single.select("group_a", F.col("incidents").alias("_a"))
+    of_b = single.select("group_b", F.col("incidents").alias("_b"))
+    every = counts.where("group_a IS NULL").agg(F.sum("incidents")).first()[0] or 0
+    return (
+        counts.where("group_a < group_b")
+        .join(of_a, "group_a")
+        .join(of_b, "group_b")
+        .select(
+            "group_a",
+            "group_b",
+            "incidents",
+            (F.col("incidents").cast("double") * every / (F.col("_a").cast("double") * F.col("_b"))).alias("lift"),
+        )
+    )
+
+
 def chronic_locations(c: DataFrame, min_days: int = 5) -> DataFrame:
     """Exact geocoded places with incidents on at least ``min_days`` distinct days.
 

@@ -25,7 +25,7 @@ def incident_proximity_clusters(
     )
     per_incident = rows.groupBy("_day", "Lat", "Long", "INCIDENT_NUMBER").agg(
         F.count(F.lit(1)).alias("_rows")
-    )
+    ).checkpoint()
     placed = link_components(per_incident, "_day", radius_km)
     labelled = per_incident.join(placed.drop("ci", "cj"), ["_day", "Lat", "Long"]).withColumn(
         "incident_date", F.date_from_unix_date("_day")

@@ -10,8 +10,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from blotter.plans import analytics, estimates, feed, hotspots, models, quality, reports
-from blotter.plans.inputs import load_clean
+from blotter.operators.cleaning import clean_incidents
+from blotter.plans import analytics, changes, estimates, feed, hotspots, models, patrol, quality, repair, reports
+from blotter.plans.inputs import CleanTables, load_clean
 from blotter.plans.publish import (
     load_clean_incidents,
     load_clean_offense_codes,
@@ -116,6 +117,7 @@ offense_group_variants = _over_clean(analytics.offense_group_variants, "c")
 street_name_variants = _over_clean(analytics.street_name_variants, "c")
 code_group_conflicts = _over_clean(analytics.code_group_conflicts, "c")
 chronic_locations = _over_clean(analytics.chronic_locations, "c")
+offense_group_pairs = _over_clean(analytics.offense_group_pairs, "c")
 coordinate_quality_by_district = _over_clean(quality.coordinate_quality_by_district, "c")
 approx_distinct_incidents_by_district = _over_clean(
     estimates.approx_distinct_incidents_by_district, "c"
@@ -164,9 +166,42 @@ def check_inputs_non_empty(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def repair_incident_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Incident rows with missing categories and places filled from the table's own evidence."""
+    return repair.repair_incident_gaps(tables.read_incidents(spark, data_dir))
+
+
+# Patrol planning.
+
+
+def district_station_distance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every incident row's distance to the police station of its own district."""
+    return patrol.district_station_distance(
+        tables.read_incidents(spark, data_dir), tables.read_table(spark, data_dir, "district_stations")
+    )
+
+
+def district_period_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recent and year-to-date rows per district and category, against the periods before."""
+    return patrol.district_period_comparison(tables.read_incidents(spark, data_dir))
+
+
+def near_repeat_burglaries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Burglaries that follow another one nearby within four weeks."""
+    return patrol.near_repeat_burglaries(tables.read_incidents(spark, data_dir))
+
+
 # Analyses of the incident feed.
 
 
+def refresh_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the files that have arrived change in each published table."""
+    before = load_clean(spark, data_dir)
+    updates = clean_incidents(tables.read_incident_updates(spark, data_dir))
+    after = CleanTables(c=before.c.unionByName(updates.select(*before.c.columns)), o=before.o, d=before.d)
+    return changes.refresh_change_log(before, after)
+
+
 def update_batch_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per delivered incident file: size, repeats, incidents, time range and late rows."""
     return feed.update_batch_summary(tables.read_incident_updates(spark, data_dir))

@@ -46,9 +46,16 @@ def require_non_empty(inputs: dict[str, DataFrame]) -> DataFrame:
 
 
 def duplicate_rows(raw: DataFrame, name: str = "copies") -> DataFrame:
-    """Rows equal in every column (NULLs equal) that occur at least twice, with their count."""
+    """Rows equal in every column (NULLs equal) that occur at least twice, with their count.
+
+    Only the hashes of all rows are shuffled; whole rows are compared where a
+    hash repeats.
+    """
+    key = F.xxhash64(*raw.columns)
+    repeated = raw.groupBy(key.alias("_hash")).count().where("count >= 2").select("_hash")
     return (
-        raw.groupBy(*raw.columns)
+        raw.join(repeated, key == F.col("_hash"), "left_semi")
+        .groupBy(*raw.columns)
         .agg(F.count(F.lit(1)).alias(name))
         .where(F.col(name) >= 2)
     )

@@ -53,6 +53,14 @@ POLICE_DISTRICTS = T.StructType(
     ]
 )
 
+DISTRICT_STATIONS = T.StructType(
+    [
+        T.StructField("District_Code", T.StringType()),
+        T.StructField("Lat", T.DoubleType()),
+        T.StructField("Long", T.DoubleType()),
+    ]
+)
+
 # Columns of the clean incident table: the extract minus OFFENSE_DESCRIPTION.
 CLEAN_INCIDENT_COLUMNS = [
     f.name for f in INCIDENT_FIELDS if f.name != "OFFENSE_DESCRIPTION"
@@ -67,4 +75,5 @@ TABLE_SCHEMAS = {
     "incident_updates": INCIDENT_UPDATES,
     "offense_codes": OFFENSE_CODES,
     "police_districts": POLICE_DISTRICTS,
+    "district_stations": DISTRICT_STATIONS,
 }

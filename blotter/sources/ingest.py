@@ -17,21 +17,19 @@ from pyspark.sql import types as T
 from blotter import schemas
 from blotter.sources.csv import read_csv_by_header, with_line_order
 
-# Lookup files are numbered with one ordered window; larger ones are refused.
-MAX_LOOKUP_ROWS = 1_000_000
 
+def number_lines(df: DataFrame) -> DataFrame:
+    """Add SEQ = 1, 2, ... in file order to a table read from files.
 
-def number_lines(df: DataFrame, max_rows: int = MAX_LOOKUP_ROWS) -> DataFrame:
-    """Replace the file-order key by SEQ = 1, 2, ... in file order.
-
-    Numbering needs one ordered pass, so it is only done for lookup-sized
-    files (at most ``max_rows`` rows, checked first).
+    Each piece of a file that a task reads is counted, and the pieces before
+    it tell where its numbers begin; so only the pieces are ever ordered.
     """
-    n = df.limit(max_rows + 1).count()
-    if n > max_rows:
-        raise ValueError(f"a lookup of more than {max_rows} rows cannot be numbered in file order")
-    ordered = with_line_order(df)
-    return ordered.withColumn("SEQ", F.row_number().over(W.orderBy("SEQ")).cast("long"))
+    lines = with_line_order(df).select(*df.columns, "SEQ.*")
+    pieces = lines.groupBy("f", "b").agg(F.min("i").alias("_first"), F.count(F.lit(1)).alias("_lines"))
+    before = W.orderBy("f", "b").rowsBetween(W.unboundedPreceding, -1)
+    pieces = pieces.withColumn("_before", F.coalesce(F.sum("_lines").over(before), F.lit(0)))
+    numbered = lines.join(pieces, ["f", "b"])
+    return numbered.select(*df.columns, (F.col("_before") + F.col("i") - F.col("_first") + 1).cast("long").alias("SEQ"))
 
 
 def ingest_csv_exports(

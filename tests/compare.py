@@ -7,7 +7,7 @@ import math
 
 import duckdb
 
-TABLES = ("incidents", "incident_updates", "offense_codes", "police_districts")
+TABLES = ("incidents", "incident_updates", "offense_codes", "police_districts", "district_stations")
 
 
 def duck_connection(data_dir: str):

@@ -159,6 +159,18 @@ def test_density_regions_match_brute_force(spark, odd):
     assert [r["rows"] for r in got if r["region"] is None] == [noise]
 
 
+def test_places_off_the_globe_cluster_like_others(spark):
+    import datetime as dt
+
+    day = dt.datetime(2018, 5, 1, 12, 0)
+    # Made-up rows: three incidents 50 metres apart at impossible places, one far from them.
+    places = [(5000.0, -9000.0), (5000.00045, -9000.0), (5000.0009, -9000.0), (5000.1, -9000.0)]
+    rows = [(f"I{i}", day, *place) for i, place in enumerate(places)]
+    df = spark.createDataFrame(rows, "INCIDENT_NUMBER string, OCCURRED_ON_DATE timestamp_ntz, Lat double, Long double")
+    found = hotspots.incident_proximity_clusters(df).collect()
+    assert [tuple(r) for r in found] == [(day.date(), "I0", 3, 3)]
+
+
 def test_nan_coordinates_never_form_a_cluster(spark):
     import datetime as dt
 

@@ -132,6 +132,21 @@ def test_csv_exports_become_tables_the_reports_read(spark):
     assert [r["REPORTING_AREA"] for r in t["incidents"].orderBy("INCIDENT_NUMBER").collect()] == ["5", " "]
 
 
+def test_lines_of_several_files_are_numbered_in_order(spark, tmp_path):
+    from blotter.sources.ingest import number_lines
+
+    for name, lines in (("a", 3), ("b", 0), ("c", 400)):
+        (tmp_path / f"{name}.csv").write_text("k\n" + "".join(f"{name}{i}\n" for i in range(lines)))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "700")
+    try:
+        df = number_lines(spark.read.option("header", True).csv(str(tmp_path)))
+        rows = [(r.SEQ, r.k) for r in df.orderBy("SEQ").collect()]
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert rows == list(enumerate([f"a{i}" for i in range(3)] + [f"c{i}" for i in range(400)], 1))
+
+
 def test_default_refresh_replaces_the_same_tables(spark, odd, tmp_path):
     spark.conf.set("spark.blotter.output.dir", str(tmp_path))
     try:
