@@ -2,6 +2,7 @@
 
     spark-submit --py-files blotter.zip blotter/__main__.py refresh_all_reports /data/incidents
     python -m blotter incidents_by_year /data/incidents --output /reports/by_year
+    python -m blotter --csv crimes.csv offense_codes.csv districts.csv --destination /reports
     python -m blotter --list
 
 The session comes from the launcher (``SparkSession.builder.getOrCreate``);
@@ -41,6 +42,9 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("data_dir", nargs="?", help="folder holding <table>.parquet inputs")
     parser.add_argument("--output", help="replace the Parquet table at this path with the result")
     parser.add_argument("--destination", help="lasting folder whose tables the writing jobs replace")
+    parser.add_argument(
+        "--csv", nargs=3, metavar=("INCIDENTS", "CODES", "DISTRICTS"), help="refresh all reports from these CSV exports"
+    )
     parser.add_argument("--rows", type=int, default=20, help="rows to show without --output")
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
     args = parser.parse_args(argv)
@@ -48,17 +52,20 @@ def main(argv: list[str] | None = None) -> int:
     if args.list:
         print("\n".join(job_names()))
         return 0
-    if not args.job or not args.data_dir:
+    if not args.csv and not (args.job and args.data_dir):
         parser.error("a job name and a data folder are required")
-    if args.job not in job_names():
+    if not args.csv and args.job not in job_names():
         parser.error(f"unknown job {args.job!r}; see --list")
 
-    from blotter.plans import jobs
+    from blotter.plans import jobs, publish
 
-    spark = SparkSession.builder.appName(f"blotter-{args.job}").getOrCreate()
+    spark = SparkSession.builder.appName(f"blotter-{args.job or 'csv'}").getOrCreate()
     if args.destination:
         spark.conf.set("spark.blotter.output.dir", args.destination)
-    result = getattr(jobs, args.job)(spark, args.data_dir)
+    if args.csv:
+        result = publish.refresh_from_csv_exports(spark, *args.csv)
+    else:
+        result = getattr(jobs, args.job)(spark, args.data_dir)
     if args.output:
         result.write.mode("overwrite").parquet(args.output)
     else:

@@ -22,6 +22,7 @@ from blotter.plans.inputs import CleanTables
 from blotter.plans.quality import EmptyInputError, require_non_empty
 from blotter.session import output_dir
 from blotter.sources import tables
+from blotter.sources.ingest import ingest_csv_exports
 from blotter.sources.sinks import ParquetSink, encode_arrays
 
 CHECK_SCHEMA = T.StructType(
@@ -190,6 +191,21 @@ def refresh_all_reports(
     return _checks_frame(spark, rows)
 
 
+def refresh_from_csv_exports(
+    spark: SparkSession, incidents_csv: str, offense_codes_csv: str, districts_csv: str, sink=None
+) -> DataFrame:
+    """Load the three CSV exports, refresh all reports from them, and return the incidents as loaded.
+
+    The loaded tables replace earlier ones in ``loaded`` under
+    :func:`blotter.session.output_dir`. Nothing is written when an export has
+    no records.
+    """
+    loaded = f"{output_dir(spark)}/loaded"
+    incidents = ingest_csv_exports(spark, incidents_csv, offense_codes_csv, districts_csv, loaded)["incidents"]
+    refresh_all_reports(spark, loaded, sink)
+    return incidents
+
+
 def publish_all(spark: SparkSession, t: CleanTables, sink, parallelism: int = 4) -> list[dict]:
     """Publish and check every report over the clean tables ``t``."""
     return publish_frames(

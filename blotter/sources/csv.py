@@ -14,6 +14,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
+# Stands for a quoted empty field while the file is read; an empty field without quotes is NULL.
+_QUOTED_EMPTY = "\ue000empty\ue001"
+
+
 def read_csv_by_header(
     spark: SparkSession, path: str, schema: StructType, infer: bool = False, encoding: str = "UTF-8"
 ) -> DataFrame:
@@ -22,12 +26,15 @@ def read_csv_by_header(
     Columns of ``schema`` missing from the file come back as NULL; extra
     file columns are ignored.  With ``infer=True`` Spark infers the types
     instead (one more pass over the file).  ``encoding`` is the file's
-    character set (exports are often ``windows-1252``).
+    character set (exports are often ``windows-1252``).  Quotes inside a
+    quoted field are doubled, and such a field may hold line breaks.  Empty
+    quotes are empty text; a field with nothing at all is NULL.
     """
     reader = spark.read.option("header", True).option("preferDate", False).option("encoding", encoding)
+    reader = reader.option("multiLine", True).option("escape", '"')
     if infer:
         return reader.option("inferSchema", True).option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss").csv(path)
-    text = reader.option("inferSchema", False).csv(path)
+    text = reader.option("inferSchema", False).option("emptyValue", _QUOTED_EMPTY).csv(path)
     present = {c.lower(): c for c in text.columns}
     cols = []
     for field in schema.fields:
@@ -35,7 +42,8 @@ def read_csv_by_header(
         if src is None:
             cols.append(F.lit(None).cast(field.dataType).alias(field.name))
         else:
-            cols.append(F.col(f"`{src}`").try_cast(field.dataType).alias(field.name))
+            value = F.when(F.col(f"`{src}`") == _QUOTED_EMPTY, "").otherwise(F.col(f"`{src}`"))
+            cols.append(value.try_cast(field.dataType).alias(field.name))
     return text.select(*cols)
 
 

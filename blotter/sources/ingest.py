@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from blotter import schemas
+from blotter.plans.quality import require_non_empty
 from blotter.sources.csv import read_csv_by_header, with_line_order
 
 
@@ -40,7 +41,10 @@ def ingest_csv_exports(
     out_dir: str,
     encoding: str = "UTF-8",
 ) -> dict[str, DataFrame]:
-    """Write the three CSV exports as Parquet tables under ``out_dir`` and return them read back."""
+    """Write the three CSV exports as Parquet tables under ``out_dir`` and return them read back.
+
+    Raises :class:`blotter.plans.quality.EmptyInputError` before any write when an export has no records.
+    """
     code_schema = T.StructType([f for f in schemas.OFFENSE_CODES.fields if f.name != "SEQ"])
     tables = {
         "incidents": read_csv_by_header(spark, incidents_csv, schemas.INCIDENTS, encoding=encoding),
@@ -51,6 +55,7 @@ def ingest_csv_exports(
             spark, districts_csv, schemas.POLICE_DISTRICTS, encoding=encoding
         ),
     }
+    require_non_empty(tables)
     out = {}
     for name, df in tables.items():
         path = f"{out_dir.rstrip('/')}/{name}.parquet"

@@ -132,6 +132,20 @@ def test_csv_exports_become_tables_the_reports_read(spark):
     assert [r["REPORTING_AREA"] for r in t["incidents"].orderBy("INCIDENT_NUMBER").collect()] == ["5", " "]
 
 
+def test_empty_exports_stop_before_any_write(spark, tmp_path):
+    (tmp_path / "incidents.csv").write_text("INCIDENT_NUMBER,STREET\nI1,\"ELM \"\"A\"\"\nST\"\n")
+    (tmp_path / "codes.csv").write_text("CODE,NAME\n1,ARSON\n")
+    (tmp_path / "districts.csv").write_text("District_Code,District_Name\n")
+    exports = [str(tmp_path / f"{name}.csv") for name in ("incidents", "codes", "districts")]
+    spark.conf.set("spark.blotter.output.dir", str(tmp_path / "out"))
+    try:
+        with pytest.raises(EmptyInputError, match="police_districts"):
+            publish.refresh_from_csv_exports(spark, *exports)
+    finally:
+        spark.conf.unset("spark.blotter.output.dir")
+    assert not (tmp_path / "out").exists()
+
+
 def test_lines_of_several_files_are_numbered_in_order(spark, tmp_path):
     from blotter.sources.ingest import number_lines
 
