@@ -230,12 +230,15 @@ def _scale(score: np.ndarray, marked: np.ndarray, steps: int = 50) -> tuple[floa
     return float(w[0]), float(w[1])
 
 
+def sample_classes(labels: DataFrame) -> DataFrame:
+    """About TEXTS_PER_CLASS rows of each class of toxic (0 or 1), or all if there are fewer."""
+    counts = {row.toxic: row["count"] for row in labels.where("toxic IN (0, 1)").groupBy("toxic").count().collect()}
+    return labels.sampleBy("toxic", {toxic: min(1.0, TEXTS_PER_CLASS / n) for toxic, n in counts.items()} or {0: 0.0}, seed=7)
+
+
 def train_on(labelled: DataFrame) -> ToxicityModel:
     """Train on a bounded sample of (text, toxic) rows: about TEXTS_PER_CLASS of each class."""
-    labelled = labelled.where("text IS NOT NULL AND toxic IN (0, 1)").select("text", "toxic")
-    counts = {row.toxic: row["count"] for row in labelled.groupBy("toxic").count().collect()}
-    shares = {toxic: min(1.0, TEXTS_PER_CLASS / n) for toxic, n in counts.items()}
-    sample = labelled.sampleBy("toxic", shares, seed=7).collect() if shares else []
+    sample = sample_classes(labelled.where("text IS NOT NULL").select("text", "toxic")).collect()
     return train([row.text for row in sample], [row.toxic for row in sample])
 
 
@@ -265,7 +268,9 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     documents = spark.read.parquet(f"{data_dir}/documents.parquet")
     labels = spark.read.parquet(f"{data_dir}/labels.parquet").select("doc_id", "toxic")
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
-    model = train_on(documents.where(~held_out).select("doc_id", "text").join(labels, "doc_id"))
+    # The labels are sampled before they meet the texts, so no text is shuffled.
+    chosen = F.broadcast(sample_classes(labels.where(~held_out)))
+    model = train_on(documents.select("doc_id", "text").join(chosen, "doc_id"))
     scored = score_toxicity(documents.select("doc_id", "text"), model)
     return scored.select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted")
