@@ -64,8 +64,8 @@ def mask_private_spans(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize the documents and give every piece its place in a training sequence."""
-    return pack_pieces(token_pieces(docs, default_tokenizer()))
+    """Tokenize the documents and give every piece, with its token ids, its place in a training sequence."""
+    return pack_pieces(token_pieces(docs, default_tokenizer(), keep_ids=True))
 
 
 STAGES = [

@@ -17,3 +17,4 @@ def test_stages_keep_clean_documents_and_columns(spark, sf001):
     assert docs.where("text LIKE '%@mail%'").count() == 0
     packed = corpus_pipeline.pack_sequences(spark, docs, sf001)
     assert packed.select("doc_id").distinct().count() == docs.select("doc_id").distinct().count()
+    assert packed.where("ids IS NULL OR size(ids) != length").count() == 0
