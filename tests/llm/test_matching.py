@@ -70,6 +70,19 @@ def test_benchmark_items_are_found_with_replaced_words(spark):
     assert next(r for r in rows if r.doc_id == 0).first_word == 60
 
 
+def test_benchmark_items_are_found_with_scattered_replacements(spark):
+    words = [f"w{k}" for k in range(100)]
+    changes = {8: [3], 16: [2, 6, 9, 13], 20: [1, 5, 9, 13, 17]}
+    items = [(n, " ".join(words[:n])) for n in changes]
+    texts = [prose(n, 30) + " " + " ".join("new" if k in gone else words[k] for k in range(n)) for n, gone in changes.items()]
+    texts = spark.createDataFrame(list(zip(changes, texts)), "id long, text string")
+    for n, text in items:
+        item = spark.createDataFrame([(n, text)], "item_id long, text string")
+        found = {r.id: r for r in find_benchmark_passages(texts, item).collect()}
+        assert found[n].share == 1 - len(changes[n]) / n
+        assert (found[n].first_word, found[n].last_word) == (30, 29 + n)
+
+
 def test_license_phrases_and_changed_statements(spark):
     texts = [
         "CC-BY, cc by!", "the General Public License; All rights reserved", "cc 4 by",
