@@ -26,6 +26,8 @@ SHORT_MASKS = ("1111", "11011", "101011")
 SHORT = 33
 #: A text holds an item if it has at least this share of the item's words.
 LEAST_SHARE = 0.5
+#: It also holds one if, in an overlap, so many more words agree than differ, whatever share of the item that is.
+LONG_OVERLAP = 30
 #: An overlap of fewer agreeing words is chance, unless it is the whole item.
 LEAST_WORDS = 6
 #: Slots of the table that tells tasks which hashes the benchmark may have; it never outgrows them.
@@ -111,8 +113,17 @@ def _overlaps(text: np.ndarray, item: np.ndarray, shift: np.ndarray, first: np.n
     return same, same & (edge[:-1] >= begin[:, None]) & (edge[:-1] < end[:, None])
 
 
+def _in_long_overlaps(shift: np.ndarray, near: np.ndarray) -> np.ndarray:
+    """Alignments, ordered by shift, that alone or with their neighbours make a long overlap."""
+    long = np.zeros(len(shift), bool)
+    for rows in np.split(np.arange(len(shift)), np.flatnonzero(np.diff(shift) > LEAST_WORDS) + 1):
+        balance = np.cumsum(np.r_[0, np.where(near[rows].any(0), 1, -1)])
+        long[rows] = (balance - np.minimum.accumulate(balance)).max() >= LONG_OVERLAP
+    return long
+
+
 def _held(text: np.ndarray, item: np.ndarray, shift: np.ndarray, place: np.ndarray) -> tuple[float, int, int] | None:
-    """Share of the item's words that the text holds, and its first and last such word; None if it holds too few.
+    """Share of the item's words that the text holds, and its first and last such word; None if it does not hold the item.
 
     Each hit has a shift (its place in the text less that in the item) and a
     place in the item.
@@ -134,10 +145,12 @@ def _held(text: np.ndarray, item: np.ndarray, shift: np.ndarray, place: np.ndarr
     if not len(shift):
         return None
     # Inserted and missing words split a passage into several alignments.
-    share = near.any(0).mean()
-    if share < LEAST_SHARE:
+    if near.any(0).mean() < LEAST_SHARE:
+        long = _in_long_overlaps(shift, near)
+        shift, near = shift[long], near[long]
+    if not len(shift):
         return None
-    return float(share), int((shift + near.argmax(1)).min()), int((shift + len(item) - 1 - near[:, ::-1].argmax(1)).max())
+    return float(near.any(0).mean()), int((shift + near.argmax(1)).min()), int((shift + len(item) - 1 - near[:, ::-1].argmax(1)).max())
 
 
 def _judge(batches: Iterator[pa.RecordBatch], kept: list[str]) -> Iterator[pa.RecordBatch]:
@@ -164,9 +177,10 @@ def _judge(batches: Iterator[pa.RecordBatch], kept: list[str]) -> Iterator[pa.Re
 def find_benchmark_passages(texts: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Benchmark items that texts hold: the other columns of texts, item_id, share, first_word, last_word.
 
-    texts has a text column, benchmark has item_id and text. A row tells that
-    a text has a share (LEAST_SHARE to 1) of the item's words in agreeing
-    places, and between which of its words. Words are runs of letters and
+    texts has a text column, benchmark has item_id and text. A row tells
+    which share of the item's words a text has in agreeing places, and between
+    which of its words. The share is at least LEAST_SHARE, or less where a long
+    passage of the item stands in the text (LONG_OVERLAP). Words are runs of letters and
     digits, A-Z lower-cased. Items of up to LEAST_WORDS words must be there
     whole. NULL and empty texts and items hold nothing. Equal rows count as one.
     """

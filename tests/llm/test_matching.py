@@ -83,6 +83,15 @@ def test_benchmark_items_are_found_with_scattered_replacements(spark):
         assert (found[n].first_word, found[n].last_word) == (30, 29 + n)
 
 
+def test_long_passages_of_longer_benchmark_items_are_found(spark):
+    words = [f"w{k}" for k in range(300)]
+    texts = [prose(1, 50) + " " + " ".join(words[90:210]), prose(2, 50) + " " + " ".join(words[90:110]), prose(3, 90)]
+    texts = spark.createDataFrame(list(enumerate(texts)), "id long, text string")
+    item = spark.createDataFrame([(4, " ".join(words))], "item_id long, text string")
+    rows = find_benchmark_passages(texts, item).collect()
+    assert [(r.id, r.share, r.first_word, r.last_word) for r in rows] == [(0, 0.4, 50, 169)]
+
+
 def test_license_phrases_and_changed_statements(spark):
     texts = [
         "CC-BY, cc by!", "the General Public License; All rights reserved", "cc 4 by",
