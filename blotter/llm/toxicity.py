@@ -1,11 +1,13 @@
 """Toxicity scores from a string-subsequence kernel and a linear support vector machine.
 
 Two words are alike when they share three-letter subsequences, gaps allowed:
-each gap costs a factor, so 'id-iot' and 'idxiot' stay close to 'idiot'. The
-kernel of two sentences is the sum over their word pairs. Nyström landmarks,
-taken from labelled texts, turn it into a short feature vector per word, and
-the machine learned on those scores every sentence of a text. A text is as
-toxic as its most toxic sentence.
+each gap costs a factor, so 'id-iot' and 'idxiot' stay close to 'idiot'. Runs
+of signs inside a word count as one gap however long they are, and words that
+are spelled out ('i d i o t', 'i--d--i--o--t') are joined first. The kernel of
+two sentences is the sum over their word pairs. Nyström landmarks, taken from
+labelled texts, turn it into a short feature vector per word, and the machine
+learned on those scores every sentence of a text. A text is as toxic as its
+most toxic sentence.
 """
 
 from __future__ import annotations
@@ -114,7 +116,7 @@ class ToxicityModel:
 
     def scores(self, texts: pa.Array) -> np.ndarray:
         """Score from 0 to 1 of each text; an empty text scores as one without any toxic word."""
-        block = TextBlock(texts)
+        block = _close_gaps(texts)
         begin, end, text = block.words(NOT_SPACE)
         worst = np.full(len(texts), -np.inf)
         if len(begin):
@@ -127,6 +129,34 @@ class ToxicityModel:
         return 1 / (1 + np.exp(-np.clip(self.slope * worst + self.shift, -30, 30)))
 
 
+def _close_gaps(texts: pa.Array) -> TextBlock:
+    """The texts with spelled-out words joined and each run of signs inside a word cut to its last one."""
+    block = TextBlock(texts)
+    begin, end, text = block.words(_SYMBOLS > 0)
+    if not len(begin):
+        return block
+    # Of a longer character only the first byte counts.
+    sums = np.r_[0, np.cumsum((block.data < 128) | (block.data >= 192))]
+    single = sums[end] - sums[begin] == 1
+    joins = single[:-1] & single[1:] & (text[:-1] == text[1:])
+    run = np.cumsum(np.r_[True, ~joins]) - 1
+    joins &= np.bincount(run)[run[1:]] >= 3
+    between = np.zeros(len(block.data) + 1, np.int8)
+    between[end[:-1][joins]] += 1
+    between[begin[1:][joins]] -= 1
+    _keep(block, np.cumsum(between[:-1]) == 0)
+    sign = NOT_SPACE[block.data] & (_SYMBOLS[block.data] == 0)
+    followed = np.r_[sign[1:], False]
+    followed[block.starts[block.starts > 0] - 1] = False
+    _keep(block, ~(sign & followed))
+    return block
+
+
+def _keep(block: TextBlock, kept: np.ndarray) -> None:
+    block.starts = np.r_[0, np.cumsum(kept)][block.starts]
+    block.data = block.data[kept]
+
+
 def _sentences(data: np.ndarray, end: np.ndarray, text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Number of each word's sentence, and the text of each sentence."""
     stops = np.isin(data[end - 1], np.frombuffer(b".!?", np.uint8))
@@ -158,7 +188,7 @@ def _choose_landmarks(first: np.ndarray, same: np.ndarray, text: np.ndarray, tox
 def train(texts: list[str], toxic: list[int]) -> ToxicityModel:
     """Fit landmarks, a linear support vector machine over sentences, and the score's scale."""
     marked = np.array(toxic, bool)
-    block = TextBlock(pa.array(texts, pa.string()))
+    block = _close_gaps(pa.array(texts, pa.string()))
     begin, end, text = block.words(NOT_SPACE)
     blank = ToxicityModel(np.zeros((1 << 15, 1), np.float32), np.zeros(1, np.float32), 1.0, -3.0)
     if not len(begin) or marked.all() or not marked.any():

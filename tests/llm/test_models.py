@@ -31,6 +31,7 @@ def test_insults_are_recognised_with_inserted_characters(spark):
     held_out = [prose(k, 40) for k in range(400, 420)]
     assert (model.scores(pa.array(held_out)) < 0.3).all()
     marked = [t + ". You grumblehead" for t in held_out] + ["what a grumb-lehead", "such a blorgfface"]
+    marked += ["you g--r--u--m--b--l--e--h--e--a--d", "you s n a r k w i t", "you b . l . o . r . g . f . a . c . e", "sna~~~~rk****wit"]
     assert (model.scores(pa.array(marked)) >= 0.3).all()
     rows = toxicity.score_toxicity(table(spark, ODD), model).collect()
     assert len(rows) == len(ODD) and all(0 <= r.score < 0.3 for r in rows)
