@@ -8,8 +8,11 @@ from pyspark.sql import DataFrame
 
 from blotter.session import new_work_dir
 
-#: Spark setting that removes a query's shuffle files when the query ends.
-_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+#: Settings for a write: the shuffle files of a query go when it ends, and Arrow batches of long texts stay small.
+_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(4 << 20),
+}
 
 #: Where the tables lie that this process has written.
 _folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
@@ -23,12 +26,14 @@ def stored(table: DataFrame) -> DataFrame:
     """
     spark = table.sparkSession
     path = new_work_dir(spark, "step")
-    before = spark.conf.get(_CLEANUP, "false")
-    spark.conf.set(_CLEANUP, "true")
+    before = {name: spark.conf.get(name) for name in _SETTINGS}
+    for name, value in _SETTINGS.items():
+        spark.conf.set(name, value)
     try:
         table.write.parquet(path)
     finally:
-        spark.conf.set(_CLEANUP, before)
+        for name, value in before.items():
+            spark.conf.set(name, value)
     result = spark.read.schema(table.schema).parquet(path)
     _folders[result] = path
     return result

@@ -71,7 +71,7 @@ class TextBlock:
         return begin, np.flatnonzero(last) + 1, np.searchsorted(self.starts, begin, "right") - 1
 
 
-def blocks(batch: pa.RecordBatch, column: str = "text", most_bytes: int = 4 << 20) -> Iterator[pa.RecordBatch]:
+def blocks(batch: pa.RecordBatch, column: str = "text", most_bytes: int = 1 << 19) -> Iterator[pa.RecordBatch]:
     """The batch in slices of about most_bytes of text; a longer text is a slice of its own."""
     lengths = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy()
     sizes = np.r_[0, np.cumsum(lengths, dtype=np.int64)]
