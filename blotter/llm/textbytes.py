@@ -80,3 +80,19 @@ def blocks(batch: pa.RecordBatch, column: str = "text", most_bytes: int = 1 << 1
         end = max(at + 1, int(np.searchsorted(sizes, sizes[at] + most_bytes, "right")) - 1)
         yield batch.slice(at, end - at)
         at = end
+
+
+def shorter(texts: pa.Array, ends: np.ndarray, most_bytes: int = 1 << 19) -> Iterator[pa.Array]:
+    """The texts as they are or, if it is one long text, its parts, each up to a byte of ends where there is one."""
+    if len(texts) != 1 or (pc.binary_length(texts)[0].as_py() or 0) <= most_bytes:
+        yield texts
+        return
+    data = TextBlock(texts).data
+    at = 0
+    while at < len(data):
+        stop = min(at + most_bytes, len(data))
+        while stop < len(data) and not ends[data[stop - 1]]:
+            last = np.flatnonzero(ends[data[max(at, stop - most_bytes) : stop]])
+            stop = max(at, stop - most_bytes) + last[-1] + 1 if len(last) else min(stop + most_bytes, len(data))
+        yield pa.array([data[at:stop].tobytes()]).cast(pa.string())
+        at = stop

@@ -24,14 +24,14 @@ QUERIES_AT_ONCE = 8_192
 SCORES_AT_ONCE = 2_000_000
 
 
-def whole_vectors(embeddings: DataFrame, scale: int = 256) -> DataFrame:
-    """vec_id and, as vector, the embedding with each component x as floor(scale * x).
+def whole_vectors(embeddings: DataFrame, scale: int = 256, others: tuple[str, ...] = ()) -> DataFrame:
+    """vec_id, others and, as vector, the embedding with each component x as floor(scale * x).
 
     Vectors that are NULL, or hold a NULL or non-finite component, are left out.
     """
     usable = F.expr("embedding IS NOT NULL AND forall(embedding, x -> x IS NOT NULL AND abs(double(x)) < double('Infinity'))")
     vector = F.transform("embedding", lambda x: F.floor(F.lit(scale) * x.cast("double")).cast("double"))
-    return embeddings.where(F.coalesce(usable, F.lit(False))).select("vec_id", vector.alias("vector"))
+    return embeddings.where(F.coalesce(usable, F.lit(False))).select("vec_id", *others, vector.alias("vector"))
 
 
 def _matrix(vectors: pa.Array, width: int | None = None) -> np.ndarray:
