@@ -182,10 +182,11 @@ def find_benchmark_passages(texts: DataFrame, benchmark: DataFrame) -> DataFrame
     which of its words. The share is at least LEAST_SHARE, or less where a long
     passage of the item stands in the text (LONG_OVERLAP). Words are runs of letters and
     digits, A-Z lower-cased. Items of up to LEAST_WORDS words must be there
-    whole. NULL and empty texts and items hold nothing. Equal rows count as one.
+    whole. NULL and empty texts and items hold nothing. Columns of texts that are
+    named like the new ones are left out.
     """
     spark = texts.sparkSession
-    kept = [c for c in texts.columns if c != "text"]
+    kept = [c for c in texts.columns if c not in ("text", "item_id", "share", "first_word", "last_word")]
     pattern = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
     longest = benchmark.select(F.max(F.size(F.regexp_extract_all("text", F.lit(pattern), F.lit(0))))).first()[0] or 0
     masks = [*MASKS, *SHORT_MASKS, *("1" * n for n in range(1, LEAST_WORDS))]
@@ -236,7 +237,7 @@ def find_benchmark_passages(texts: DataFrame, benchmark: DataFrame) -> DataFrame
     ).schema
     held = pairs.select(*kept, "_item", "_words", "_item_words", "_hits").mapInArrow(lambda batches: _judge(batches, kept), schema)
     ids = named.select("_item", "item_id").distinct()
-    return held.join(ids, "_item").select(*kept, "item_id", "share", "first_word", "last_word").distinct()
+    return held.join(ids, "_item").select(*kept, "item_id", "share", "first_word", "last_word")
 
 
 def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -24,9 +24,10 @@ from blotter.llm.textbytes import TextBlock, blocks
 UNDETERMINED = "und"
 WINDOW = 64
 HIDDEN = 8
-#: Labelled texts per language that training may use, and bytes of each.
+#: Labelled texts per language that training may use, and characters of each, in passages from random places.
 TEXTS_PER_LANGUAGE = 400
-BYTES_PER_TEXT = 1024
+CHARACTERS_PER_TEXT = 1024
+PASSAGES_PER_TEXT = 8
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
@@ -134,7 +135,7 @@ def train(texts: list[str], languages: list[str], *, steps: int = 250, rows: int
     known = sorted(set(languages))
     windows: list[np.ndarray] = []
     for language in known:
-        data = b"".join(t.encode()[:BYTES_PER_TEXT].ljust(WINDOW) for t, own in zip(texts, languages) if own == language)
+        data = b"".join(t.encode().ljust(WINDOW) for t, own in zip(texts, languages) if own == language)
         windows.append(np.frombuffer(data, np.uint8))
     weights = _initial(rng, HIDDEN, max(len(known), 1))
     moments = {name: (np.zeros_like(value), np.zeros_like(value)) for name, value in weights.items()}
@@ -153,15 +154,18 @@ def train(texts: list[str], languages: list[str], *, steps: int = 250, rows: int
 
 
 def train_on(labelled: DataFrame) -> LanguageModel:
-    """Train on a bounded sample of (text, lang) rows: TEXTS_PER_LANGUAGE of each language, about."""
+    """Train on a bounded sample of (text, lang) rows: TEXTS_PER_LANGUAGE of each language, about.
+
+    Of a long text, training reads PASSAGES_PER_TEXT passages from random places of
+    the whole text, CHARACTERS_PER_TEXT together.
+    """
     labelled = labelled.where("text IS NOT NULL AND lang IS NOT NULL").select("text", "lang")
     counts = {row.lang: row["count"] for row in labelled.groupBy("lang").count().collect()}
     shares = {lang: min(1.0, TEXTS_PER_LANGUAGE / n) for lang, n in counts.items()}
-    sample = (
-        labelled.sampleBy("lang", shares, seed=3)
-        .select(F.substring("text", 1, BYTES_PER_TEXT).alias("text"), "lang")
-        .collect() if shares else []
-    )
+    size = CHARACTERS_PER_TEXT // PASSAGES_PER_TEXT
+    passages = [F.expr(f"substr(text, 1 + int(rand({k}) * (length(text) - {size - 1})), {size})") for k in range(PASSAGES_PER_TEXT)]
+    read = F.when(F.length("text") <= CHARACTERS_PER_TEXT, F.col("text")).otherwise(F.concat(*passages))
+    sample = labelled.sampleBy("lang", shares, seed=3).select(read.alias("text"), "lang").collect() if shares else []
     return train([row.text for row in sample], [row.lang for row in sample])
 
 

@@ -163,12 +163,15 @@ def _links_between_components(placed: DataFrame, components: DataFrame, members:
 def near_duplicate_groups(documents: DataFrame, words: int = 5) -> DataFrame:
     """Add n_shingles and group to rows with a text column, which is left out.
 
+    Other columns stay as they are, but for those named n_shingles, group, name,
+    buckets or members, which are left out too.
+
     Rows whose sets are linked, directly or through others, have the same
     group (long). A text without words has no shingles and no group (NULL).
     Shingles are that many words in a row. Words are runs without white space,
     with A-Z lower-cased; a text of fewer words is one shingle as a whole.
     """
-    others = [c for c in documents.columns if c not in ("text", "n_shingles", "name", "buckets", "members")]
+    others = [c for c in documents.columns if c not in ("text", "n_shingles", "group", "name", "buckets", "members")]
     rows = documents.select(*others, "text")
     kinds = rows.drop("text").withColumns({"n_shingles": F.lit(0).cast("long"), "name": F.lit(0).cast("long")})
     kinds = kinds.withColumns({"buckets": F.array().cast("array<long>"), "members": F.lit(b"")}).schema
@@ -182,7 +185,8 @@ def near_duplicate_groups(documents: DataFrame, words: int = 5) -> DataFrame:
     pairs = placed.select(F.col("name").alias("a"), leaders).where("a <> b")
     pairs = stored(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
     wanted = placed.select("name").distinct()
-    members = stored(sets.select("name", "members").join(wanted, "name", "left_semi").dropDuplicates(["name"]))
+    # Copies go before their sets are shuffled.
+    members = stored(sets.select("name", "members").dropDuplicates(["name"]).join(wanted, "name", "left_semi"))
     links = stored(_confirmed(pairs, members))
     components = stored(connected_components(links))
     found = stored(_links_between_components(placed, components, members))

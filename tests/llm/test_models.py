@@ -21,6 +21,17 @@ def test_languages_of_held_out_texts(spark):
     assert [rows[len(held_out) + k].lang_pred for k in (0, 1, 2, -1 + len(ODD) + 1)] == ["und"] * 4
 
 
+def test_languages_are_learned_from_whole_texts(spark):
+    words = {"en": "the and thing with other this", "de": "der und schlicht nicht über eine"}
+    rng = random.Random(6)
+    write = lambda name, n: " ".join(rng.choice(words[name].split()) for _ in range(n))
+    # All texts begin with the same line; only what follows tells the languages apart.
+    rows = [("0123456789 " * 100 + write(name, 1500), name) for name in words for _ in range(40)]
+    model = language.train_on(spark.createDataFrame(rows, "text string, lang string"))
+    found = language.identify_languages(table(spark, [write(name, 40) for name in words]), model).collect()
+    assert [r.lang_pred for r in found] == list(words)
+
+
 def test_insults_are_recognised_with_inserted_characters(spark):
     # The insults are made up for this test.
     insults = ["blorgface", "snarkwit", "grumblehead"]

@@ -7,10 +7,16 @@ from pyspark.sql import functions as F
 def test_stages_keep_clean_documents_and_columns(spark, sf001):
     docs = spark.read.parquet(f"{sf001}/documents.parquet").where(F.col("doc_id") < 150)
     docs = docs.union(docs.where("doc_id < 5")).union(docs.where("doc_id = 7").withColumn("text", F.lit(None).cast("string")))
+    # Further columns, named like some that the stages make themselves.
+    more = ("score", "group", "name", "share", "item_id", "_text", "_row", "_first", "lang_pred", "personal_data", "others")
+    docs = docs.withColumns({name: F.concat(F.lit(name), "doc_id") for name in more})
+    docs = docs.withColumn("seen", F.create_map(F.lit("id"), "doc_id"))
     names, counts = docs.columns, [docs.count()]
     for _, stage in corpus_pipeline.STAGES[:-1]:
         docs = stage(spark, docs, sf001).checkpoint()
         assert docs.columns == names
+        changed = [F.col(f"`{name}`") != F.concat(F.lit(name), "doc_id") for name in more]
+        assert docs.where(F.greatest(*changed) | (F.col("seen")["id"] != F.col("doc_id"))).count() == 0
         counts.append(docs.count())
     assert counts[1] == counts[0] - 1  # the NULL text
     assert 100 < counts[2] <= 150 and counts[3] <= counts[2] and counts[4] == counts[3]
