@@ -1,14 +1,14 @@
 """From raw documents to training sequences, in five stages.
 
 Each stage takes the documents that the one before it kept and returns the
-documents that it keeps, with the same columns; the last returns packed
-sequences. run() writes each stage's result to the shared folder, so a failed
+documents that it keeps, with the same columns, further ones included and whatever
+they are called; the last returns packed sequences. run() writes each stage's result to the shared folder, so a failed
 run loses one stage at most.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from blotter.llm.decontamination import find_benchmark_passages
@@ -19,10 +19,25 @@ from blotter.llm.personal_data import mask_personal_data
 from blotter.llm.storage import stored
 
 
+def _texts(docs: DataFrame) -> DataFrame:
+    """The texts, with all other columns in one, so that no operator meets their names."""
+    return docs.select(F.struct(F.lit(0), *(c for c in docs.columns if c != "text")).alias("others"), "text")
+
+
+def _with_others(rows: DataFrame, docs: DataFrame, new: dict[str, Column]) -> DataFrame:
+    """The columns of docs again, some of them with new values."""
+    return rows.select(*[new.get(c, F.col("others")[c]).alias(c) for c in docs.columns])
+
+
 def keep_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Set lang to the language that the text is written in; texts without any letters go."""
-    predicted = identify_languages(docs, train_on(docs)).where(F.col("lang_pred") != UNDETERMINED)
-    return predicted.select(*[F.col("lang_pred").alias("lang") if c == "lang" else F.col(c) for c in docs.columns])
+    predicted = identify_languages(_texts(docs), train_on(docs)).where(F.col("lang_pred") != UNDETERMINED)
+    return _with_others(predicted, docs, {"text": F.col("text"), "lang": F.col("lang_pred")})
+
+
+def _named(docs: DataFrame) -> DataFrame:
+    """doc_id, text and its hash _text, which name a row, and the whole row as _row, whatever its columns are called."""
+    return docs.select("doc_id", "text", F.xxhash64("text").alias("_text"), F.struct(*docs.columns).alias("_row"))
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -30,7 +45,7 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: st
 
     Texts without words are no duplicates of anything and stay.
     """
-    named = docs.withColumn("_text", F.xxhash64("text"))
+    named = _named(docs)
     grouped = stored(near_duplicate_groups(named.select("doc_id", "_text", "text")))
     copies = grouped.where("group IS NOT NULL").groupBy("group").agg(
         F.min(F.struct(F.isnull("doc_id"), "doc_id", "_text")).alias("first")
@@ -39,28 +54,28 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: st
     wordless = grouped.where("group IS NULL").select("doc_id", "_text", F.lit(False).alias("_first"))
     kept = stored(first.union(wordless).distinct())
     same = named["doc_id"].eqNullSafe(kept["doc_id"]) & (named["_text"] == kept["_text"])
-    rows = named.join(kept, same).select(*[named[c] for c in named.columns], "_first")
+    rows = named.join(kept, same).select(named["doc_id"], named["_text"], "_row", "_first")
     # Rows that agree in doc_id and text are copies too.
     copy = Window.partitionBy("doc_id", "_text").orderBy("doc_id", "_text")
     rows = rows.withColumn("_copy", F.row_number().over(copy))
-    return rows.where("_copy = 1 OR NOT _first").select(*docs.columns)
+    return rows.where("_copy = 1 OR NOT _first").select("_row.*")
 
 
 def drop_benchmark_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold a benchmark item."""
-    named = docs.withColumn("_text", F.xxhash64("text"))
+    named = _named(docs)
     found = find_benchmark_passages(
         named.select("doc_id", "_text", "text"), spark.read.parquet(f"{sf_dir}/benchmark.parquet")
     )
     found = stored(found.select("doc_id", "_text").distinct())
     same = named["doc_id"].eqNullSafe(found["doc_id"]) & (named["_text"] == found["_text"])
-    return named.join(found, same, "left_anti").select(*docs.columns)
+    return named.join(found, same, "left_anti").select("_row.*")
 
 
 def mask_private_spans(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data in the texts by its kind; no document goes."""
-    masked = mask_personal_data(docs)
-    return masked.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
+    masked = mask_personal_data(_texts(docs))
+    return _with_others(masked, docs, {"text": F.col("text"), "n_chars": F.length("text").cast("long")})
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
