@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.llm.storage import stored
+from blotter.llm.storage import finished, stored
 from blotter.llm.textbytes import ALPHANUMERIC, TextBlock, blocks, mix
 
 #: 1 for a word that must agree, 0 for one that may differ.
@@ -243,4 +243,4 @@ def find_benchmark_passages(texts: DataFrame, benchmark: DataFrame) -> DataFrame
 def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every benchmark item that a document holds, with the share of its words and where they stand."""
     documents = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text")
-    return find_benchmark_passages(documents, spark.read.parquet(f"{data_dir}/benchmark.parquet"))
+    return finished(lambda: find_benchmark_passages(documents, spark.read.parquet(f"{data_dir}/benchmark.parquet")))

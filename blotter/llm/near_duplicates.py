@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.llm.components import connected_components
-from blotter.llm.storage import stored
+from blotter.llm.storage import finished, stored
 from blotter.llm.textbytes import NOT_SPACE, TextBlock, blocks, mix
 
 #: Least similarity of linked sets, in hundredths of their union.
@@ -200,7 +200,7 @@ def near_duplicate_groups(documents: DataFrame, words: int = 5) -> DataFrame:
 def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The near-duplicate group of every document by two-word shingles, named by its smallest doc_id, which is kept."""
     documents = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text")
-    grouped = stored(near_duplicate_groups(documents, words=2))
+    grouped = finished(lambda: near_duplicate_groups(documents, words=2))
     first = stored(grouped.where("group IS NOT NULL").groupBy("group").agg(F.min("doc_id").alias("component_id")))
     named = grouped.join(first, "group", "left")
     component = F.when(F.col("group").isNull(), F.col("doc_id")).otherwise(F.col("component_id"))

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from blotter.llm.slots import broadcast_slots, may_hold
-from blotter.llm.storage import discard, stored
+from blotter.llm.storage import discard, finished, stored
 from blotter.llm.textbytes import TextBlock, blocks, mix, shorter
 from blotter.session import checked_broadcast
 
@@ -212,4 +212,4 @@ def mine_phrases(texts: DataFrame, least: int = LEAST_COUNT, listed: int = LISTE
 
 def document_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 2000 phrases of each language in the documents whose words belong together most."""
-    return mine_phrases(spark.read.parquet(f"{data_dir}/documents.parquet"))
+    return finished(lambda: mine_phrases(spark.read.parquet(f"{data_dir}/documents.parquet")))

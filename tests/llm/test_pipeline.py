@@ -1,8 +1,13 @@
 """The whole pipeline on a small sample of documents."""
 
+import uuid
+
 import corpus_pipeline
+import pytest
 from pyspark.sql import functions as F
 
+from blotter.llm.storage import stored
+
 
 def test_stages_keep_clean_documents_and_columns(spark, sf001):
     docs = spark.read.parquet(f"{sf001}/documents.parquet").where(F.col("doc_id") < 150)
@@ -24,3 +29,23 @@ def test_stages_keep_clean_documents_and_columns(spark, sf001):
     packed = corpus_pipeline.pack_sequences(spark, docs, sf001)
     assert packed.select("doc_id").distinct().count() == docs.select("doc_id").distinct().count()
     assert packed.where("ids IS NULL OR size(ids) != length").count() == 0
+
+
+def test_a_stopped_run_goes_on_where_it_was(spark, sf001, monkeypatch):
+    calls = []
+
+    def stage(name, fail=False):
+        def work(spark, docs, folder):
+            calls.append(name)
+            if fail:
+                raise RuntimeError("stopped for this test")
+            return stored(docs.where(F.col("doc_id") % 2 == 0)).withColumn("doc_id", F.expr("doc_id div 2"))
+        return name, work
+
+    name = uuid.uuid4().hex
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [stage("a"), stage("b"), stage("c", fail=True)])
+    with pytest.raises(RuntimeError):
+        corpus_pipeline.run(spark, sf001, name)
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [stage("a"), stage("b"), stage("c")])
+    counts = [corpus_pipeline.run(spark, sf001, name).count() for _ in range(2)]
+    assert calls == ["a", "b", "c", "c"] and counts == [125, 125]
