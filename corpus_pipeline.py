@@ -1,9 +1,10 @@
 """From raw documents to training sequences, in five stages.
 
 Each stage takes the documents that the one before it kept and returns the
-documents that it keeps, with the same columns, further ones included and whatever
-they are called; the last returns packed sequences. run() writes each stage's result to the shared folder, so a failed
-run loses one stage at most.
+documents that it keeps, with the same columns, further ones included and
+whatever they are called; the last returns packed sequences. run() writes each
+stage's result to the shared folder; a named run that was stopped goes on from
+there.
 """
 
 from __future__ import annotations
@@ -16,7 +17,8 @@ from blotter.llm.language import UNDETERMINED, identify_languages, train_on
 from blotter.llm.near_duplicates import near_duplicate_groups
 from blotter.llm.packing import default_tokenizer, pack_pieces, token_pieces
 from blotter.llm.personal_data import mask_personal_data
-from blotter.llm.storage import stored
+from blotter.llm.storage import discard, finished, stored, stored_before
+from blotter.session import output_dir
 
 
 def _texts(docs: DataFrame) -> DataFrame:
@@ -46,7 +48,7 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: st
     Texts without words are no duplicates of anything and stay.
     """
     named = _named(docs)
-    grouped = stored(near_duplicate_groups(named.select("doc_id", "_text", "text")))
+    grouped = finished(lambda: near_duplicate_groups(named.select("doc_id", "_text", "text")))
     copies = grouped.where("group IS NOT NULL").groupBy("group").agg(
         F.min(F.struct(F.isnull("doc_id"), "doc_id", "_text")).alias("first")
     )
@@ -64,10 +66,9 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: st
 def drop_benchmark_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold a benchmark item."""
     named = _named(docs)
-    found = find_benchmark_passages(
-        named.select("doc_id", "_text", "text"), spark.read.parquet(f"{sf_dir}/benchmark.parquet")
-    )
-    found = stored(found.select("doc_id", "_text").distinct())
+    benchmark = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
+    passages = lambda: find_benchmark_passages(named.select("doc_id", "_text", "text"), benchmark)
+    found = finished(lambda: passages().select("doc_id", "_text").distinct())
     same = named["doc_id"].eqNullSafe(found["doc_id"]) & (named["_text"] == found["_text"])
     return named.join(found, same, "left_anti").select("_row.*")
 
@@ -92,9 +93,22 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the documents table in sf_dir."""
-    docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
-    for _, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir))
+def run(spark: SparkSession, sf_dir: str, name: str | None = None) -> DataFrame:
+    """Apply all stages to the documents table in sf_dir.
+
+    With a name, a run that was stopped goes on after the last stage that a run
+    of the same name finished, and a finished one is read again. Of the tables that
+    this run writes, only the result stays.
+    """
+    folders = [f"{output_dir(spark)}/corpus/{name}/{k}" if name else None for k in range(len(STAGES))]
+    docs, first = spark.read.parquet(f"{sf_dir}/documents.parquet"), 0
+    for k in reversed(range(len(STAGES) if name else 0)):
+        if (before := stored_before(spark, folders[k])) is not None:
+            docs, first = before, k + 1
+            break
+    for k in range(first, len(STAGES)):
+        result = finished(lambda: STAGES[k][1](spark, docs, sf_dir), folders[k])
+        if k > first:
+            discard(docs)
+        docs = result
     return docs
