@@ -12,14 +12,14 @@ from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 
-def group_count(df: DataFrame, *keys: str, name: str = "count") -> DataFrame:
-    """Rows per group; NULL is a group."""
-    return df.groupBy(*keys).agg(F.count(F.lit(1)).alias(name))
+def group_count(df: DataFrame, *keys: str, name: str = "count", n: Column | None = None) -> DataFrame:
+    """Rows per group, or the aggregate ``n`` of them; NULL is a group."""
+    return df.groupBy(*keys).agg((F.count(F.lit(1)) if n is None else n).alias(name))
 
 
-def global_count(df: DataFrame, name: str = "count") -> DataFrame:
+def global_count(df: DataFrame, name: str = "count", n: Column | None = None) -> DataFrame:
     """All rows as a one-row table; 0 for empty input."""
-    return df.groupBy().agg(F.count(F.lit(1)).alias(name))
+    return group_count(df, name=name, n=n)
 
 
 def collect_sorted_set(df: DataFrame, keys: list[str], c: str, name: str) -> DataFrame:
@@ -32,7 +32,9 @@ def collect_sorted_set(df: DataFrame, keys: list[str], c: str, name: str) -> Dat
     return pairs.groupBy(*keys).agg(F.sort_array(F.collect_list(c)).alias(name))
 
 
-def pivot_count(df: DataFrame, row: str, column: str, values: list | None = None) -> DataFrame:
+def pivot_count(
+    df: DataFrame, row: str, column: str, values: list | None = None, n: Column | None = None
+) -> DataFrame:
     """Counts of ``row`` by ``column``, one output column per value.
 
     The rows are read once: their counts per pair of values are few, so they
@@ -40,7 +42,7 @@ def pivot_count(df: DataFrame, row: str, column: str, values: list | None = None
     Empty cells are NULL.  Output columns are bigint and named by the value's
     text, in ascending order.
     """
-    counts = group_count(df, row, column, name="_n")
+    counts = group_count(df, row, column, name="_n", n=n)
     if values is None:
         counts = counts.checkpoint()
     return counts.groupBy(row).pivot(column, values).agg(F.sum("_n"))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from blotter.plans.inputs import CleanTables
 from blotter.plans.reports import PUBLISHED_TABLES, build_report
+from blotter.plans.summary import summarize
 
 
 def table_changes(before: DataFrame, after: DataFrame) -> DataFrame:
@@ -38,8 +39,12 @@ def table_changes(before: DataFrame, after: DataFrame) -> DataFrame:
 
 def refresh_change_log(before: CleanTables, after: CleanTables) -> DataFrame:
     """For each published table, how its rows differ between two states of the inputs."""
+    counts_before, counts_after = (summarize(t.c).checkpoint() for t in (before, after))
     logs = [
-        table_changes(build_report(name, before.c, before.o, before.d), build_report(name, after.c, after.o, after.d))
+        table_changes(
+            build_report(name, before.c, before.o, before.d, counts_before),
+            build_report(name, after.c, after.o, after.d, counts_after),
+        )
         .select(F.lit(table).alias("report_table"), "*")
         for name, table in PUBLISHED_TABLES
     ]

@@ -3,7 +3,8 @@
 Each report is a function of the clean tables: ``c`` the clean incident
 table, ``o`` the offense code lookup reduced to its first-listed names,
 ``d`` the police district lookup.  Parameters default to the values the
-published reports use.
+published reports use.  For reports that only count, ``c`` may also be a
+table of counts (see :mod:`blotter.plans.summary`).
 """
 
 from __future__ import annotations
@@ -22,6 +23,7 @@ from blotter.operators.aggregates import (
     top_one_per_group,
 )
 from blotter.operators.lookups import attach_district_name, attach_offense_name, unused_codes
+from blotter.plans.summary import NEAR_KM, by_place, by_time, rows_of
 
 UNVERIFIED_LABEL = "District Not Verifed"
 
@@ -48,7 +50,7 @@ def unverified_district_rows(c: DataFrame, label: str = UNVERIFIED_LABEL) -> Dat
 def group_by_year(c: DataFrame, group: str | None = None, name: str = "count") -> DataFrame:
     """Rows per stored YEAR, of one category when ``group`` is given, by year."""
     rows = c if group is None else c.where(F.col("OFFENSE_CODE_GROUP") == group)
-    return group_count(rows, "YEAR", name=name).orderBy("YEAR")
+    return group_count(rows, "YEAR", name=name, n=rows_of(c)).orderBy("YEAR")
 
 
 def robbery_by_year(c: DataFrame, group: str = "Robbery") -> DataFrame:
@@ -70,23 +72,20 @@ def offenses_at_time(
 
 def district_running_count(c: DataFrame) -> DataFrame:
     """Incident numbers per district and year, and the running total over years."""
-    counts = (
-        c.where(F.col("DISTRICT").isNotNull())
-        .groupBy("DISTRICT", "YEAR")
-        .agg(F.count("INCIDENT_NUMBER").alias("count_incidents"))
-    )
+    numbered = F.sum("numbered_rows") if "numbered_rows" in c.columns else F.count("INCIDENT_NUMBER")
+    counts = group_count(c.where(F.col("DISTRICT").isNotNull()), "DISTRICT", "YEAR", name="count_incidents", n=numbered)
     return running_sum(counts, ["DISTRICT"], ["YEAR"], "count_incidents", "rolling_count_incidents")
 
 
 def month_year_pivot(c: DataFrame, years: list[int] | None = None) -> DataFrame:
     """Rows by MONTH (rows) and YEAR (columns); empty cells NULL."""
-    return pivot_count(c, "MONTH", "YEAR", years).orderBy("MONTH")
+    return pivot_count(c, "MONTH", "YEAR", years, rows_of(c)).orderBy("MONTH")
 
 
 def group_by_district(c: DataFrame, d: DataFrame, group: str = "Robbery") -> DataFrame:
     """Rows of one category per non-NULL district, with the district's name."""
     rows = c.where((F.col("OFFENSE_CODE_GROUP") == group) & F.col("DISTRICT").isNotNull())
-    counts = group_count(rows, "DISTRICT")
+    counts = group_count(rows, "DISTRICT", n=rows_of(c))
     return attach_district_name(counts, d).select("DISTRICT", "District_Name", "count").orderBy(
         "DISTRICT"
     )
@@ -94,7 +93,7 @@ def group_by_district(c: DataFrame, d: DataFrame, group: str = "Robbery") -> Dat
 
 def peak_hour_by_weekday(c: DataFrame) -> DataFrame:
     """Busiest hour of each weekday, all ties kept."""
-    return argmax_with_ties(group_count(c, "DAY_OF_WEEK", "HOUR"), ["DAY_OF_WEEK"]).select(
+    return argmax_with_ties(group_count(c, "DAY_OF_WEEK", "HOUR", n=rows_of(c)), ["DAY_OF_WEEK"]).select(
         "DAY_OF_WEEK", "HOUR", "count"
     )
 
@@ -104,7 +103,7 @@ def top_offense_group_by_district(c: DataFrame, d: DataFrame) -> DataFrame:
 
     Ties go to the category first in binary order, NULL last.
     """
-    counts = group_count(c.where(F.col("DISTRICT").isNotNull()), "DISTRICT", "OFFENSE_CODE_GROUP")
+    counts = group_count(c.where(F.col("DISTRICT").isNotNull()), "DISTRICT", "OFFENSE_CODE_GROUP", n=rows_of(c))
     top = top_one_per_group(
         counts, ["DISTRICT"], [F.desc("count"), F.asc_nulls_last("OFFENSE_CODE_GROUP")]
     )
@@ -119,7 +118,8 @@ def incidents_by_year(c: DataFrame) -> DataFrame:
 
 def group_year_count(c: DataFrame, group: str = "Verbal Disputes", year: int = 2018) -> DataFrame:
     """Rows of one category in one year, always one row."""
-    return global_count(c.where((F.col("OFFENSE_CODE_GROUP") == group) & (F.col("YEAR") == year)))
+    rows = c.where((F.col("OFFENSE_CODE_GROUP") == group) & (F.col("YEAR") == year))
+    return global_count(rows, n=rows_of(c))
 
 
 def auto_theft_by_year(c: DataFrame, group: str = "Auto Theft") -> DataFrame:
@@ -129,25 +129,31 @@ def auto_theft_by_year(c: DataFrame, group: str = "Auto Theft") -> DataFrame:
 def shootings_by_reporting_area(c: DataFrame) -> DataFrame:
     """Reporting areas ranked by shooting rows, ties by area."""
     rows = c.where((F.col("SHOOTING") == "Y") & F.col("REPORTING_AREA").isNotNull())
-    return group_count(rows, "REPORTING_AREA").orderBy(F.desc("count"), "REPORTING_AREA")
+    return group_count(rows, "REPORTING_AREA", n=rows_of(c)).orderBy(F.desc("count"), "REPORTING_AREA")
 
 
 def group_by_street(c: DataFrame, group: str = "Homicide") -> DataFrame:
     """Streets ranked by rows of one category, ties by street."""
     rows = c.where((F.col("OFFENSE_CODE_GROUP") == group) & F.col("STREET").isNotNull())
-    return group_count(rows, "STREET").orderBy(F.desc("count"), "STREET")
+    return group_count(rows, "STREET", n=rows_of(c)).orderBy(F.desc("count"), "STREET")
 
 
 def radius_group_year_pivot(
     c: DataFrame,
     lat: float = HQ_LAT,
     long: float = HQ_LONG,
-    km: float = 111.0,
+    km: float = NEAR_KM,
     years: list[int] | None = None,
 ) -> DataFrame:
-    """Category-by-year counts of rows within a flat-grid radius of a point."""
-    rows = c.where(planar_distance_km("Lat", "Long", lat, long) <= km)
-    return pivot_count(rows, "OFFENSE_CODE_GROUP", "YEAR", years).orderBy("OFFENSE_CODE_GROUP")
+    """Category-by-year counts of rows within a flat-grid radius of a point.
+
+    A summary has such counts for the default radius only.
+    """
+    if "near_rows" in c.columns:
+        rows, n = c.where("near_rows > 0"), F.sum("near_rows")
+    else:
+        rows, n = c.where(planar_distance_km("Lat", "Long", lat, long) <= km), None
+    return pivot_count(rows, "OFFENSE_CODE_GROUP", "YEAR", years, n).orderBy("OFFENSE_CODE_GROUP")
 
 
 def offense_groups_by_district_month(
@@ -190,8 +196,32 @@ PUBLISHED_TABLES = [
 ]
 
 
-def build_report(name: str, c: DataFrame, o: DataFrame, d: DataFrame) -> DataFrame:
-    """One published report by name, over the clean tables."""
+# Reports that a summary answers by its counts per place; peak_hour_by_weekday takes those per time.
+COUNTED_BY_PLACE = (
+    "robbery_by_year",
+    "district_running_count",
+    "month_year_pivot",
+    "robbery_by_district",
+    "top_offense_group_by_district",
+    "incidents_by_year",
+    "verbal_disputes_2018",
+    "auto_theft_by_year",
+    "radius_group_year_pivot",
+    "offense_groups_by_district_aug_2016",
+)
+
+
+def build_report(
+    name: str, c: DataFrame, o: DataFrame, d: DataFrame, summary: DataFrame | None = None
+) -> DataFrame:
+    """One published report by name, over the clean tables.
+
+    With a summary of ``c``, the reports that it answers don't read ``c``.
+    """
+    if summary is not None and name in COUNTED_BY_PLACE:
+        c = by_place(summary)
+    elif summary is not None and name == "peak_hour_by_weekday":
+        c = by_time(summary)
     builders = {
         "vandalism_dates_2017": lambda: vandalism_dates(c, o),
         "unverified_district_rows": lambda: unverified_district_rows(c),

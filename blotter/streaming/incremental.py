@@ -1,208 +1,53 @@
-"""The seventeen published reports maintained incrementally from a stream.
+"""The seventeen published reports kept current from a stream.
 
-Each report is split into a *partial* step over a set of clean incident
-rows and a *final* step over the accumulated partials:
-
-* count reports keep a small table of counts per key; a trigger adds the
-  micro-batch's counts to the previous totals;
-* set reports keep the distinct keys seen;
-* row reports keep the matching rows, appended per micro-batch.
-
-The final step turns the accumulated state into the report, so a report
-over everything received costs the size of its state, not of the
-history.  ``final(partial(rows))`` is the batch report over ``rows``.
+Most reports come from one summary of counts, to which a trigger adds those of
+its own rows. Three more need counts by street, reporting area or offense code.
+The others list rows, and each trigger adds the rows that it found. The report
+functions are the same as for a full refresh, so a report over everything
+received costs the size of its state, not of the history.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.functions.columns import HQ_LAT, HQ_LONG, clock_time_is, planar_distance_km
-from blotter.operators.aggregates import (
-    argmax_with_ties,
-    collect_sorted_set,
-    running_sum,
-    top_one_per_group,
-)
-from blotter.operators.lookups import attach_district_name, attach_offense_name, unused_codes
-
-ADDITIVE, DISTINCT, ROWS = "additive", "distinct", "rows"
+from blotter.operators.aggregates import group_count
+from blotter.plans.reports import build_report
+from blotter.plans.summary import add_up, summarize
 
 
-@dataclass(frozen=True)
-class Maintained:
-    """How one report is kept: its state kind, partial step and final step.
+def _counts(c: DataFrame, *keys: str) -> DataFrame:
+    return group_count(c, *keys, name="rows")
 
-    ``partial(c, o)`` maps clean incident rows to state rows (with a
-    bigint ``count`` column for additive states); ``final(state, o, d)``
-    gives the report.
-    """
 
-    kind: str
-    keys: tuple[str, ...]
-    partial: Callable[[DataFrame, DataFrame], DataFrame]
-    final: Callable[[DataFrame, DataFrame, DataFrame], DataFrame]
-
-
-def _counts(rows: DataFrame, *keys: str, value=None) -> DataFrame:
-    agg = F.count(F.lit(1)) if value is None else F.count(value)
-    return rows.groupBy(*keys).agg(agg.cast("long").alias("count"))
-
-
-def _pivot_years(state: DataFrame, row: str) -> DataFrame:
-    return state.groupBy(row).pivot("YEAR").agg(F.sum("count")).orderBy(row)
-
-
-def _group(name: str) -> F.Column:
-    return F.col("OFFENSE_CODE_GROUP") == name
-
-
-REPORTS: dict[str, Maintained] = {
-    "vandalism_dates_2017": Maintained(
-        ROWS,
-        (),
-        lambda c, o: attach_offense_name(
-            c.where(F.col("YEAR") == 2017), o.where(F.col("NAME") == "VANDALISM")
-        ).select("OCCURRED_ON_DATE", F.col("NAME").alias("Name")),
-        lambda s, o, d: s,
-    ),
-    "unverified_district_rows": Maintained(
-        ROWS,
-        (),
-        lambda c, o: c.where(F.col("DISTRICT").isNull()).select(
-            "INCIDENT_NUMBER", "OFFENSE_CODE", "OFFENSE_CODE_GROUP",
-            F.lit("District Not Verifed").alias("DISTRICT"),
-        ),
-        lambda s, o, d: s,
-    ),
-    "robbery_by_year": Maintained(
-        ADDITIVE,
-        ("YEAR",),
-        lambda c, o: _counts(c.where(_group("Robbery")), "YEAR"),
-        lambda s, o, d: s.select("YEAR", F.col("count").alias("Total Robbery in Year")).orderBy("YEAR"),
-    ),
-    "unused_offense_codes": Maintained(
-        DISTINCT,
-        ("OFFENSE_CODE",),
-        lambda c, o: c.where(F.col("OFFENSE_CODE").isNotNull()).select("OFFENSE_CODE").distinct(),
-        lambda s, o, d: unused_codes(o, s, "CODE", "OFFENSE_CODE").select("CODE", "NAME"),
-    ),
-    "offenses_sunday_2130": Maintained(
-        ROWS,
-        (),
-        lambda c, o: attach_offense_name(
-            c.where((F.col("DAY_OF_WEEK") == "Sunday") & clock_time_is("OCCURRED_ON_DATE", "21:30:00")), o
-        ).select("NAME"),
-        lambda s, o, d: s,
-    ),
-    "district_running_count": Maintained(
-        ADDITIVE,
-        ("DISTRICT", "YEAR"),
-        lambda c, o: _counts(c.where(F.col("DISTRICT").isNotNull()), "DISTRICT", "YEAR", value=F.col("INCIDENT_NUMBER")),
-        lambda s, o, d: running_sum(
-            s.withColumnRenamed("count", "count_incidents"), ["DISTRICT"], ["YEAR"],
-            "count_incidents", "rolling_count_incidents",
-        ),
-    ),
-    "month_year_pivot": Maintained(
-        ADDITIVE,
-        ("MONTH", "YEAR"),
-        lambda c, o: _counts(c, "MONTH", "YEAR"),
-        lambda s, o, d: _pivot_years(s, "MONTH"),
-    ),
-    "robbery_by_district": Maintained(
-        ADDITIVE,
-        ("DISTRICT",),
-        lambda c, o: _counts(c.where(_group("Robbery") & F.col("DISTRICT").isNotNull()), "DISTRICT"),
-        lambda s, o, d: attach_district_name(s, d).select("DISTRICT", "District_Name", "count").orderBy("DISTRICT"),
-    ),
-    "peak_hour_by_weekday": Maintained(
-        ADDITIVE,
-        ("DAY_OF_WEEK", "HOUR"),
-        lambda c, o: _counts(c, "DAY_OF_WEEK", "HOUR"),
-        lambda s, o, d: argmax_with_ties(s, ["DAY_OF_WEEK"]).select("DAY_OF_WEEK", "HOUR", "count"),
-    ),
-    "top_offense_group_by_district": Maintained(
-        ADDITIVE,
-        ("DISTRICT", "OFFENSE_CODE_GROUP"),
-        lambda c, o: _counts(c.where(F.col("DISTRICT").isNotNull()), "DISTRICT", "OFFENSE_CODE_GROUP"),
-        lambda s, o, d: attach_district_name(
-            top_one_per_group(s, ["DISTRICT"], [F.desc("count"), F.asc_nulls_last("OFFENSE_CODE_GROUP")]), d
-        ).select("DISTRICT", "District_Name", "OFFENSE_CODE_GROUP", "count"),
-    ),
-    "incidents_by_year": Maintained(
-        ADDITIVE,
-        ("YEAR",),
-        lambda c, o: _counts(c, "YEAR"),
-        lambda s, o, d: s.select("YEAR", "count").orderBy("YEAR"),
-    ),
-    "verbal_disputes_2018": Maintained(
-        ADDITIVE,
-        (),
-        lambda c, o: _counts(c.where(_group("Verbal Disputes") & (F.col("YEAR") == 2018))),
-        lambda s, o, d: s.groupBy().agg(F.coalesce(F.sum("count"), F.lit(0)).cast("long").alias("count")),
-    ),
-    "auto_theft_by_year": Maintained(
-        ADDITIVE,
-        ("YEAR",),
-        lambda c, o: _counts(c.where(_group("Auto Theft")), "YEAR"),
-        lambda s, o, d: s.select("YEAR", "count").orderBy("YEAR"),
-    ),
-    "shootings_by_reporting_area": Maintained(
-        ADDITIVE,
-        ("REPORTING_AREA",),
-        lambda c, o: _counts(
-            c.where((F.col("SHOOTING") == "Y") & F.col("REPORTING_AREA").isNotNull()), "REPORTING_AREA"
-        ),
-        lambda s, o, d: s.select("REPORTING_AREA", "count").orderBy(F.desc("count"), "REPORTING_AREA"),
-    ),
-    "homicides_by_street": Maintained(
-        ADDITIVE,
-        ("STREET",),
-        lambda c, o: _counts(c.where(_group("Homicide") & F.col("STREET").isNotNull()), "STREET"),
-        lambda s, o, d: s.select("STREET", "count").orderBy(F.desc("count"), "STREET"),
-    ),
-    "radius_group_year_pivot": Maintained(
-        ADDITIVE,
-        ("OFFENSE_CODE_GROUP", "YEAR"),
-        lambda c, o: _counts(
-            c.where(planar_distance_km("Lat", "Long", HQ_LAT, HQ_LONG) <= 111.0), "OFFENSE_CODE_GROUP", "YEAR"
-        ),
-        lambda s, o, d: _pivot_years(s, "OFFENSE_CODE_GROUP"),
-    ),
-    "offense_groups_by_district_aug_2016": Maintained(
-        DISTINCT,
-        ("DISTRICT", "OFFENSE_CODE_GROUP"),
-        lambda c, o: c.where(
-            (F.col("YEAR") == 2016) & (F.col("MONTH") == 8) & F.col("DISTRICT").isNotNull()
-        ).select("DISTRICT", "OFFENSE_CODE_GROUP").distinct(),
-        lambda s, o, d: collect_sorted_set(
-            attach_district_name(s, d), ["District_Name"], "OFFENSE_CODE_GROUP", "CRIME_GROUP"
-        ).orderBy("District_Name"),
-    ),
+#: States of counts, by name: how rows are counted.
+COUNTS: dict[str, Callable[[DataFrame], DataFrame]] = {
+    "summary": summarize,
+    "shootings_by_reporting_area": lambda c: _counts(c.where("SHOOTING = 'Y'"), "SHOOTING", "REPORTING_AREA"),
+    "homicides_by_street": lambda c: _counts(c.where("OFFENSE_CODE_GROUP = 'Homicide'"), "OFFENSE_CODE_GROUP", "STREET"),
+    "unused_offense_codes": lambda c: _counts(c.where("OFFENSE_CODE IS NOT NULL"), "OFFENSE_CODE"),
 }
+#: Reports whose state is their rows.
+ROWS = ("vandalism_dates_2017", "unverified_district_rows", "offenses_sunday_2130")
 
 
-def combine(kind: str, keys: tuple[str, ...], previous: DataFrame, new: DataFrame) -> DataFrame:
-    """The state after adding ``new`` partial rows to ``previous`` (not for row states)."""
-    both = previous.unionByName(new)
-    if kind == ADDITIVE:
-        return both.groupBy(*keys).agg(F.sum("count").cast("long").alias("count"))
-    return both.distinct()
-
-
-def final_report(name: str, state: DataFrame, o: DataFrame, d: DataFrame) -> DataFrame:
-    return REPORTS[name].final(state, o, d)
+def add_counts(name: str, one: DataFrame, other: DataFrame) -> DataFrame:
+    """The state of counts after both."""
+    if name == "summary":
+        return add_up(one, other)
+    both = one.unionByName(other)
+    return group_count(both, *(c for c in both.columns if c != "rows"), name="rows", n=F.sum("rows"))
 
 
-def batch_report(name: str, c: DataFrame, o: DataFrame, d: DataFrame) -> DataFrame:
-    """The report computed as final(partial(c)): equal to the plain batch report."""
-    m = REPORTS[name]
-    return m.final(m.partial(c, o), o, d)
+def final_report(name: str, states: dict[str, DataFrame], o: DataFrame, d: DataFrame) -> DataFrame:
+    """A published report from the states of everything received."""
+    if name in ROWS:
+        return states[name]
+    return build_report(name, states.get(name), o, d, states["summary"])
 
 
 def advance_states(
@@ -214,30 +59,26 @@ def advance_states(
     previous_epoch: int | None,
     parallelism: int = 4,
 ) -> dict[str, DataFrame]:
-    """Write every report's state after ``epoch`` and return the states.
+    """Write every state after ``epoch`` and return the states.
 
     ``rows`` are the clean rows new in this epoch (for the first epoch,
-    the whole base extract).  Count and set states are small and written
+    the whole base extract).  States of counts are small and written
     whole, alternating between two slots (epoch mod 2): an epoch reads the
     other slot and replaces its own, so a replayed epoch reads the same
     input and storage stays at two copies.  Row states store only this
-    epoch's rows.  The seventeen states are independent, so a few are
-    written at a time.
+    epoch's rows.  The states are independent, so a few are written at a time.
     """
-    from concurrent.futures import ThreadPoolExecutor
 
-    def advance(item):
-        name, m = item
-        part = m.partial(rows, o)
+    def advance(name: str) -> tuple[str, DataFrame]:
         path = f"{state_dir}/{name}"
-        if m.kind == ROWS:
-            part.write.mode("overwrite").parquet(f"{path}/epoch={epoch}")
+        if name in ROWS:
+            build_report(name, rows, o, None).write.mode("overwrite").parquet(f"{path}/epoch={epoch}")
             return name, spark.read.parquet(path).where(F.col("epoch") <= epoch).drop("epoch")
+        counts = COUNTS[name](rows)
         if previous_epoch is not None:
-            prev = spark.read.parquet(f"{path}/slot={previous_epoch % 2}")
-            part = combine(m.kind, m.keys, prev, part)
-        part.write.mode("overwrite").parquet(f"{path}/slot={epoch % 2}")
+            counts = add_counts(name, spark.read.parquet(f"{path}/slot={previous_epoch % 2}"), counts)
+        counts.write.mode("overwrite").parquet(f"{path}/slot={epoch % 2}")
         return name, spark.read.parquet(f"{path}/slot={epoch % 2}")
 
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        return dict(pool.map(advance, REPORTS.items()))
+        return dict(pool.map(advance, [*COUNTS, *ROWS]))

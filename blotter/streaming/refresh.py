@@ -356,10 +356,9 @@ def all_reports_stream(
     """Start a stream that republishes all seventeen reports after each trigger.
 
     Every received row counts, like a full rerun over the base extract and
-    all received files.  Each report keeps a small state (counts per key,
-    distinct keys, or matching rows; see :mod:`blotter.streaming.incremental`)
-    that a trigger advances with its own rows only; the reports are then
-    finalised from the states, published and checked.  States are written
+    all received files.  A trigger adds its own rows to a few small states
+    (see :mod:`blotter.streaming.incremental`); the reports are then made
+    from the states, published and checked.  States are written
     per micro-batch, so a replay recomputes the same ones.
     """
     from blotter.streaming import incremental
@@ -382,7 +381,7 @@ def all_reports_stream(
         checks = publish_frames(
             spark,
             [
-                (table, (lambda n=name: incremental.final_report(n, states[n], offense_names, districts)))
+                (table, (lambda n=name: incremental.final_report(n, states, offense_names, districts)))
                 for name, table in reports.PUBLISHED_TABLES
             ],
             sink,

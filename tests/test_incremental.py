@@ -1,40 +1,49 @@
-"""Reports kept incrementally equal the batch reports."""
+"""Reports from summaries and other states equal the reports over rows."""
 
 import pytest
 from pyspark.sql import functions as F
 
 from blotter.operators.cleaning import clean_incidents, first_listed_names
 from blotter.plans import reports
+from blotter.plans.summary import summarize
 from blotter.sources import tables
 from blotter.streaming import incremental
 
 
 @pytest.fixture(scope="module")
 def inputs(spark, odd):
-    c = clean_incidents(tables.read_incidents(spark, odd))
+    c = clean_incidents(tables.read_incidents(spark, odd)).cache()
     o = first_listed_names(tables.read_offense_codes(spark, odd))
     d = tables.read_police_districts(spark, odd)
     return c, o, d
 
 
+@pytest.fixture(scope="module")
+def states(inputs):
+    """States after two deliveries."""
+    c, o, d = inputs
+    first, second = c.where(F.col("MONTH") <= 6), c.where(F.col("MONTH") > 6)
+    counts = {name: incremental.add_counts(name, count(first), count(second)).cache() for name, count in incremental.COUNTS.items()}
+    rows = {name: reports.build_report(name, first, o, d).unionByName(reports.build_report(name, second, o, d)) for name in incremental.ROWS}
+    return counts | rows
+
+
 def _same(a, b):
     assert a.columns == b.columns
+    assert [f.dataType for f in a.schema] == [f.dataType for f in b.schema]
     assert sorted(map(repr, a.collect())) == sorted(map(repr, b.collect()))
 
 
 @pytest.mark.parametrize("name", [n for n, _ in reports.PUBLISHED_TABLES])
-def test_state_split_in_two_equals_batch(spark, inputs, name):
+def test_states_answer_the_report(inputs, states, name):
     c, o, d = inputs
-    m = incremental.REPORTS[name]
-    first, second = c.where(F.col("MONTH") <= 6), c.where(F.col("MONTH") > 6)
-    if m.kind == incremental.ROWS:
-        state = m.partial(first, o).unionByName(m.partial(second, o))
-    else:
-        state = incremental.combine(m.kind, m.keys, m.partial(first, o), m.partial(second, o))
-    _same(incremental.final_report(name, state, o, d), reports.build_report(name, c, o, d))
+    _same(incremental.final_report(name, states, o, d), reports.build_report(name, c, o, d))
 
 
-@pytest.mark.parametrize("name", ["month_year_pivot", "offense_groups_by_district_aug_2016", "verbal_disputes_2018"])
-def test_final_of_partial_is_the_batch_report(spark, inputs, name):
+def test_eleven_reports_need_only_the_summary(inputs):
     c, o, d = inputs
-    _same(incremental.batch_report(name, c, o, d), reports.build_report(name, c, o, d))
+    summary = summarize(c).cache()
+    answered = [*reports.COUNTED_BY_PLACE, "peak_hour_by_weekday"]
+    assert len(answered) == 11
+    for name in answered:
+        reports.build_report(name, None, None, d, summary).collect()
