@@ -16,6 +16,7 @@ from blotter.plans.inputs import CleanTables, load_clean
 from blotter.plans.publish import (
     load_clean_incidents,
     load_clean_offense_codes,
+    maintain_report_summary,
     publish_report_checked,
     refresh_all_reports,
 )

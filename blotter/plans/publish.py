@@ -2,9 +2,9 @@
 
 A refresh checks its inputs, cleans them once into tables under a work
 folder, computes every report from those tables, replaces each published
-table and reads it back to check its schema and row count.  Everything
-it writes is replaced whole, so rerunning after a failure repairs every
-table.
+table and reads it back to check its schema and row count.  Readers of a
+release get all tables of one refresh, even while the next one runs or
+after it failed.
 """
 
 from __future__ import annotations
@@ -18,11 +18,13 @@ from pyspark.sql import types as T
 from blotter import schemas
 from blotter.operators.cleaning import clean_incidents, first_listed_names
 from blotter.plans import reports
-from blotter.plans.inputs import CleanTables
+from blotter.plans.inputs import CleanTables, load_clean
 from blotter.plans.quality import EmptyInputError, require_non_empty
+from blotter.plans.summary import add_up, by_place, summarize
 from blotter.session import output_dir
 from blotter.sources import tables
 from blotter.sources.ingest import ingest_csv_exports
+from blotter.sources.releases import Releases
 from blotter.sources.sinks import ParquetSink, encode_arrays
 
 CHECK_SCHEMA = T.StructType(
@@ -36,6 +38,9 @@ CHECK_SCHEMA = T.StructType(
 )
 
 
+INPUTS = ("incidents", "offense_codes", "police_districts")
+
+
 class PublishCheckError(RuntimeError):
     """A published table does not match the report it was written from."""
 
@@ -145,10 +150,7 @@ def _fail_on(rows: list[dict]) -> None:
 
 def prepare_clean_tables(spark: SparkSession, data_dir: str, work_dir: str) -> CleanTables:
     """Check the three inputs, then clean them once into tables under ``work_dir``."""
-    raw = {
-        name: tables.read_table(spark, data_dir, name)
-        for name in ("incidents", "offense_codes", "police_districts")
-    }
+    raw = {name: tables.read_table(spark, data_dir, name) for name in INPUTS}
     require_non_empty(raw)
     c = write_clean_incidents(spark, raw["incidents"], f"{work_dir}/clean_incidents")
     o = write_offense_names(spark, raw["offense_codes"], f"{work_dir}/offense_names")
@@ -163,8 +165,9 @@ def publish_report_checked(
     sink=None,
 ) -> DataFrame:
     """Publish one report to ``table`` and return its one-row check; fails on a mismatch."""
-    sink = sink or ParquetSink(f"{output_dir(spark)}/published")
-    t = prepare_clean_tables(spark, data_dir, output_dir(spark))
+    sink = sink or ParquetSink(f"{output_dir(spark)}/single_reports")
+    require_non_empty({name: tables.read_table(spark, data_dir, name) for name in INPUTS})
+    t = load_clean(spark, data_dir)
     row = publish_checked(spark, reports.build_report(report, t.c, t.o, t.d), table, sink)
     _fail_on([row])
     return _checks_frame(spark, [row])
@@ -181,16 +184,67 @@ def refresh_all_reports(
 
     Returns one check row per published table, in publishing order, and
     raises :class:`PublishCheckError` when any table fails its check. Without
-    a sink, each run replaces the same tables in :func:`blotter.session.output_dir`.
+    a sink, the tables become the next release in :func:`published`, so readers
+    get all of them at once.
     """
-    work = work_dir or output_dir(spark)
-    sink = sink or ParquetSink(f"{output_dir(spark)}/published")
-    t = prepare_clean_tables(spark, data_dir, work)
+    t = prepare_clean_tables(spark, data_dir, work_dir or output_dir(spark))
+    if sink is None:
+        return release_reports(spark, t, published(spark), parallelism)
     rows = publish_all(spark, t, sink, parallelism)
     _fail_on(rows)
     return _checks_frame(spark, rows)
 
 
+def published(spark: SparkSession) -> Releases:
+    """The releases of all reports in :func:`blotter.session.output_dir`."""
+    return Releases(spark, f"{output_dir(spark)}/published")
+
+
+def release_reports(spark: SparkSession, t: CleanTables, releases: Releases, parallelism: int = 4) -> DataFrame:
+    """Publish all seventeen reports as the next release, which is visible once every table is verified.
+
+    Returns one check row per table.
+    """
+    rows: list[dict] = []
+
+    def write(sink: ParquetSink) -> None:
+        rows.extend(publish_all(spark, t, sink, parallelism))
+        _fail_on(rows)
+
+    releases.publish(write)
+    return _checks_frame(spark, rows)
+
+
+def maintain_report_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts by year, month, district and category over the base extract and all received files.
+
+    The summary of the base extract is written first; the received files are
+    counted alone and added to it. The ten reports that the counts per place answer
+    are then published from the summary.
+    """
+    releases = Releases(spark, f"{output_dir(spark)}/report_summary")
+    d = tables.read_police_districts(spark, data_dir)
+    releases.publish(lambda sink: sink.replace(summarize(clean_incidents(tables.read_incidents(spark, data_dir))), "summary"))
+    return add_to_summary(spark, releases, clean_incidents(tables.read_incident_updates(spark, data_dir)), d)
+
+
+def add_to_summary(spark: SparkSession, releases: Releases, rows: DataFrame, d: DataFrame) -> DataFrame:
+    """Release the summary with further clean incident rows in it, and the reports that it answers."""
+
+    def write(sink: ParquetSink) -> None:
+        sink.replace(add_up(releases.read("summary"), summarize(rows)), "summary")
+        summary = sink.read(spark, "summary")
+        items = [
+            (table, (lambda n=name: reports.build_report(n, None, None, d, summary)))
+            for name, table in reports.PUBLISHED_TABLES
+            if name in reports.COUNTED_BY_PLACE
+        ]
+        _fail_on(publish_frames(spark, items, sink))
+
+    releases.publish(write)
+    return by_place(releases.read("summary"))
+
+
 def refresh_from_csv_exports(
     spark: SparkSession, incidents_csv: str, offense_codes_csv: str, districts_csv: str, sink=None
 ) -> DataFrame:
@@ -207,11 +261,12 @@ def refresh_from_csv_exports(
 
 
 def publish_all(spark: SparkSession, t: CleanTables, sink, parallelism: int = 4) -> list[dict]:
-    """Publish and check every report over the clean tables ``t``."""
+    """Publish and check every report over the clean tables ``t``, most of them from one summary."""
+    summary = summarize(t.c).checkpoint()
     return publish_frames(
         spark,
         [
-            (table, (lambda n=name: reports.build_report(n, t.c, t.o, t.d)))
+            (table, (lambda n=name: reports.build_report(n, t.c, t.o, t.d, summary)))
             for name, table in reports.PUBLISHED_TABLES
         ],
         sink,

@@ -13,28 +13,40 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from blotter.sources.csv_records import csv_records
 
 # Stands for a quoted empty field while the file is read; an empty field without quotes is NULL.
 _QUOTED_EMPTY = "\ue000empty\ue001"
 
 
 def read_csv_by_header(
-    spark: SparkSession, path: str, schema: StructType, infer: bool = False, encoding: str = "UTF-8"
+    spark: SparkSession,
+    path: str,
+    schema: StructType,
+    infer: bool = False,
+    encoding: str = "UTF-8",
+    split_files: bool = False,
 ) -> DataFrame:
     """Read a CSV with a header into ``schema``'s columns, matched by name.
 
     Columns of ``schema`` missing from the file come back as NULL; extra
     file columns are ignored.  With ``infer=True`` Spark infers the types
     instead (one more pass over the file).  ``encoding`` is the file's
-    character set (exports are often ``windows-1252``).  Quotes inside a
+    character set (such as ``iso-8859-1``).  Quotes inside a
     quoted field are doubled, and such a field may hold line breaks.  Empty
-    quotes are empty text; a field with nothing at all is NULL.
+    quotes are empty text; a field with nothing at all is NULL.  One task reads
+    a file from beginning to end, unless ``split_files`` deals large files to
+    many tasks; the rows then come in no particular order.
     """
     reader = spark.read.option("header", True).option("preferDate", False).option("encoding", encoding)
     reader = reader.option("multiLine", True).option("escape", '"')
     if infer:
         return reader.option("inferSchema", True).option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss").csv(path)
     text = reader.option("inferSchema", False).option("emptyValue", _QUOTED_EMPTY).csv(path)
+    if split_files:
+        columns = ", ".join(f"`{c}` STRING" for c in text.columns)
+        options = {"multiLine": "true", "escape": '"', "emptyValue": _QUOTED_EMPTY}
+        text = csv_records(spark, path, encoding).select(F.from_csv("record", columns, options).alias("r")).select("r.*")
     present = {c.lower(): c for c in text.columns}
     cols = []
     for field in schema.fields:

@@ -47,7 +47,7 @@ def ingest_csv_exports(
     """
     code_schema = T.StructType([f for f in schemas.OFFENSE_CODES.fields if f.name != "SEQ"])
     tables = {
-        "incidents": read_csv_by_header(spark, incidents_csv, schemas.INCIDENTS, encoding=encoding),
+        "incidents": read_csv_by_header(spark, incidents_csv, schemas.INCIDENTS, encoding=encoding, split_files=True),
         "offense_codes": number_lines(
             read_csv_by_header(spark, offense_codes_csv, code_schema, encoding=encoding)
         ).select(*schemas.OFFENSE_CODES.names),

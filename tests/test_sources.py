@@ -1,15 +1,21 @@
 """CSV reading by header and the sink round trips."""
 
 import os
+import random
 import tempfile
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from blotter import schemas
 from blotter.plans import jobs, publish, reports
+from blotter.plans.inputs import load_clean
 from blotter.plans.quality import EmptyInputError
+from blotter.plans.reports import COUNTED_BY_PLACE, PUBLISHED_TABLES, build_report
+from blotter.plans.summary import by_place, summarize
 from blotter.sources.csv import read_csv_by_header
+from blotter.sources.releases import Releases
 from blotter.sources.sinks import ParquetSink, encode_arrays
 
 
@@ -161,12 +167,69 @@ def test_lines_of_several_files_are_numbered_in_order(spark, tmp_path):
     assert rows == list(enumerate([f"a{i}" for i in range(3)] + [f"c{i}" for i in range(400)], 1))
 
 
-def test_default_refresh_replaces_the_same_tables(spark, odd, tmp_path):
+def test_default_refresh_releases_all_tables_at_once(spark, odd, tmp_path):
     spark.conf.set("spark.blotter.output.dir", str(tmp_path))
     try:
-        for _ in range(2):
+        releases = publish.published(spark)
+        assert releases.current == 0
+        for number in (1, 2):
             assert publish.refresh_all_reports(spark, odd).where("ok").count() == 17
+            assert releases.current == number
+        assert all(releases.read(table).columns for _, table in PUBLISHED_TABLES)
     finally:
         spark.conf.unset("spark.blotter.output.dir")
     assert sorted(p.name for p in tmp_path.iterdir()) == ["clean_incidents", "offense_names", "published"]
-    assert len([p for p in (tmp_path / "published").iterdir() if p.is_dir()]) == 17
+
+
+def test_a_stopped_release_leaves_the_earlier_one(spark, tmp_path):
+    releases = Releases(spark, str(tmp_path))
+    with pytest.raises(FileNotFoundError):
+        releases.read("t")
+    assert releases.publish(lambda sink: sink.replace(spark.range(3), "t")) == 1
+
+    def stops(sink):
+        sink.replace(spark.range(5), "t")
+        raise RuntimeError("stopped for this test")
+
+    with pytest.raises(RuntimeError):
+        releases.publish(stops)
+    assert (releases.current, releases.read("t").count()) == (1, 3)
+    assert releases.publish(lambda sink: sink.replace(spark.range(5), "t")) == 2
+    assert releases.read("t").count() == 5
+
+
+def test_summary_grows_by_new_rows_alone(spark, odd, tmp_path):
+    releases = Releases(spark, str(tmp_path))
+    t = load_clean(spark, odd)
+    parts = [t.c.where(F.pmod(F.xxhash64("INCIDENT_NUMBER", "OFFENSE_CODE"), F.lit(3)) == k) for k in range(3)]
+    rest = t.c.where("INCIDENT_NUMBER IS NULL AND OFFENSE_CODE IS NULL").limit(0)
+    releases.publish(lambda sink: sink.replace(summarize(rest), "summary"))
+    for part in parts:
+        found = publish.add_to_summary(spark, releases, part, t.d)
+    assert sorted(map(repr, found.collect())) == sorted(map(repr, by_place(summarize(t.c)).collect()))
+    for name, table in PUBLISHED_TABLES:
+        if name in COUNTED_BY_PLACE:
+            wanted = build_report(name, t.c, t.o, t.d)
+            assert sorted(map(repr, releases.read(table).collect())) == sorted(map(repr, wanted.collect()))
+
+
+@pytest.mark.parametrize("split_bytes", ["64", "1000", "1m"])
+@pytest.mark.parametrize("encoding, end", [("UTF-8", "\n"), ("iso-8859-1", "\r\n")])
+def test_split_files_give_the_same_records(spark, tmp_path, split_bytes, encoding, end):
+    rng = random.Random(8)
+    # Made-up fields full of quotes, commas and line breaks.
+    fields = ["", '""', "a", '"x, y"', '"one\ntwo"', '"""q""\r\n\n"", é"', '"' + "long\n" * 60 + '"', " ", "é"]
+    for name in ("a", "b"):
+        lines = ["K,NAME,TEXT"] + [f"{name}{k},{rng.choice(fields)},{rng.choice(fields)}" for k in range(120)]
+        (tmp_path / f"{name}.csv").write_bytes(end.join(lines).encode(encoding) + end.encode() * (name == "a"))
+    schema = T.StructType([T.StructField(c, T.StringType()) for c in ("TEXT", "K", "NAME")])
+    before = {key: spark.conf.get(key) for key in ("spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes")}
+    whole = read_csv_by_header(spark, str(tmp_path), schema, encoding=encoding).collect()
+    try:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", split_bytes)
+        spark.conf.set("spark.sql.files.openCostInBytes", "0")
+        split = read_csv_by_header(spark, str(tmp_path), schema, encoding=encoding, split_files=True).collect()
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+    assert len(whole) == 240 and sorted(map(repr, split)) == sorted(map(repr, whole))
