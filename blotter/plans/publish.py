@@ -239,7 +239,7 @@ def add_to_summary(spark: SparkSession, releases: Releases, rows: DataFrame, d:
             for name, table in reports.PUBLISHED_TABLES
             if name in reports.COUNTED_BY_PLACE
         ]
-        _fail_on(publish_frames(spark, items, sink))
+        publish_verified(spark, items, sink)
 
     releases.publish(write)
     return by_place(releases.read("summary"))
@@ -274,6 +274,13 @@ def publish_all(spark: SparkSession, t: CleanTables, sink, parallelism: int = 4)
     )
 
 
+def publish_verified(spark: SparkSession, items, sink, parallelism: int = 4) -> list[dict]:
+    """As :func:`publish_frames`, but raises :class:`PublishCheckError` when a table fails its check."""
+    rows = publish_frames(spark, items, sink, parallelism)
+    _fail_on(rows)
+    return rows
+
+
 def publish_frames(spark: SparkSession, items, sink, parallelism: int = 4) -> list[dict]:
     """Publish and check ``(table, build)`` pairs, several at a time.
 

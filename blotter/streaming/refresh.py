@@ -221,11 +221,10 @@ def district_daily_counts_stream(
 
     def apply(micro: DataFrame, epoch_id: int) -> None:
         fresh = _unapplied(spark, micro.drop("received_at"), log_path, epoch_id).distinct()
-        previous = None
-        if epoch_id > 0:
-            previous = _read_or_none(spark, f"{totals_path}/slot={(epoch_id - 1) % 2}", schema)
+        saved = base_path if epoch_id == 0 else f"{totals_path}/slot={(epoch_id - 1) % 2}"
+        previous = _read_or_none(spark, saved, schema)
         if previous is None:
-            previous = spark.read.schema(schema).parquet(base_path)
+            raise RuntimeError(f"the counts saved in {saved} are missing")
         totals = (
             previous.unionByName(daily(fresh))
             .groupBy("DISTRICT", "incident_date")

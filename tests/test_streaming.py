@@ -8,7 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from blotter.sources import tables
-from blotter.streaming import refresh
+from blotter.sources.releases import Releases
+from blotter.streaming import refresh, service
 from tests.compare import normalise, run_duck
 
 
@@ -159,3 +160,25 @@ def test_all_reports_stream_equals_batch_after_restart(spark, odd, feed_setup):
         got = sink.read(spark, table)
         assert got.columns == expected.columns, name
         assert sorted(map(repr, got.collect())) == sorted(map(repr, expected.collect())), name
+
+
+def test_service_goes_on_after_a_stop_and_misses_lost_progress(spark, odd, feed_setup):
+    feed, ids = feed_setup
+    work = tempfile.mkdtemp(prefix="blotter-stream-")
+    landing, destination = f"{work}/landing", f"{work}/service"
+
+    def run():
+        refresh.run_to_completion(service.run_refresh_service(spark, odd, landing, destination, None, max_files_per_trigger=3), 900)
+
+    _land(spark, feed, landing, ids[:3])
+    run()
+    _land(spark, feed, landing, ids[3:])
+    run()
+    log = service.read_log(spark, destination).orderBy("batch_id").collect()
+    assert [r.batch_id for r in log] == sorted(ids)
+    assert log[-1].total_rows == tables.read_incidents(spark, odd).count() + feed.count()
+    years = Releases(spark, f"{destination}/published").read("year_crime_count")
+    assert years.agg(F.sum("count")).first()[0] == log[-1].total_rows
+    os.rename(f"{destination}/started", f"{destination}/lost")
+    with pytest.raises(service.IncompleteProgressError):
+        run()
