@@ -21,6 +21,8 @@ from blotter.llm.storage import stored
 from blotter.session import new_work_dir
 
 MAGIC = "WARC/1.1\r\n"
+#: What records of versions 1.0 and 1.1 begin with; the rest of the version follows.
+_START = MAGIC[:7]
 LINE, BLANK = "\r\n", "\r\n\r\n"
 
 
@@ -77,12 +79,12 @@ def _fields(header: bytes) -> dict[str, str]:
     return {name.strip().lower().decode("latin-1"): value.strip().decode("utf-8", "replace") for name, _, value in pairs}
 
 
-def _parse(record: bytes) -> tuple[int | None, dict]:
-    """Length of the record that follows the magic, and what it says as far as it is there."""
+def _parse(record: bytes, payloads: bool) -> tuple[int | None, dict]:
+    """Length of the record that follows its first bytes, and what it says as far as it is there."""
     header, blank, rest = record.partition(b"\r\n\r\n")
     fields = _fields(header)
     size = fields.get("content-length", "")
-    if not blank or not (size.isascii() and size.isdigit()) or "warc-type" not in fields:
+    if header[:3] not in (b"0\r\n", b"1\r\n") or not blank or not (size.isascii() and size.isdigit()) or "warc-type" not in fields:
         return None, {}
     size = int(size)
     about = {
@@ -99,16 +101,18 @@ def _parse(record: bytes) -> tuple[int | None, dict]:
     else:
         about["payload_digest"] = base64.b32encode(hashlib.sha1(payload).digest()).decode()
         about["payload_bytes"] = len(payload)
+        about["payload"] = payload if payloads else None
     return len(header) + len(blank) + size + len(BLANK), about
 
 
-_ABOUT = "record_type string, record_id string, refers_to string, target_uri string, payload_digest string, payload_bytes long"
+_ABOUT = "record_type string, record_id string, refers_to string, target_uri string, payload_digest string, payload_bytes long, payload binary"
+_KINDS = [pa.string()] * 5 + [pa.int64(), pa.binary()]
 _NAMES = [field.split()[0] for field in _ABOUT.split(", ")]
 
 
 def _fragments(spark: SparkSession, path: str) -> DataFrame:
     """What stands between two magics, with the file and the part of it that a task reads."""
-    return spark.read.option("lineSep", MAGIC).text(path).select(
+    return spark.read.option("lineSep", _START).text(path).select(
         F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"),
         F.col("value").cast("binary").alias("value"),
     )
@@ -123,19 +127,18 @@ def _locate(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch,
             if (file, block) != now:
                 now, at = (file, block), 0
             places.append(at)
-            at += len(value.as_buffer() or b"") + len(MAGIC)
+            at += len(value.as_buffer() or b"") + len(_START)
         yield batch, places
 
 
-def _candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _candidates(batches: Iterator[pa.RecordBatch], payloads: bool) -> Iterator[pa.RecordBatch]:
     for batch, places in _locate(batches):
         values = [v.as_py() or b"" for v in batch.column("value")]
-        parsed = [_parse(v) for v in values]
-        size = [len(v) + len(MAGIC) for v in values]
-        length = [None if n is None else n + len(MAGIC) for n, _ in parsed]
+        parsed = [_parse(v, payloads) for v in values]
+        size = [len(v) + len(_START) for v in values]
+        length = [None if n is None else n + len(_START) for n, _ in parsed]
         arrays = [batch.column("file"), batch.column("block"), *(pa.array(x, pa.int64()) for x in (places, size, length))]
-        kinds = [pa.string()] * 5 + [pa.int64()]
-        arrays += [pa.array([about.get(n) for _, about in parsed], k) for n, k in zip(_NAMES, kinds)]
+        arrays += [pa.array([about.get(n) for _, about in parsed], k) for n, k in zip(_NAMES, _KINDS)]
         yield pa.RecordBatch.from_arrays(arrays, names=["file", "block", "place", "size", "length", *_NAMES])
 
 
@@ -159,22 +162,23 @@ def _reached(runs: DataFrame) -> DataFrame:
         jumps = stored(jumps.join(further, ["file", "next"]).select("file", "at", F.col("end").alias("next")))
 
 
-def read_archives(spark: SparkSession, path: str) -> DataFrame:
-    """The records of uncompressed WARC 1.1 files, wherever the files are split.
+def read_archives(spark: SparkSession, path: str, *, payloads: bool = False) -> DataFrame:
+    """The records of uncompressed WARC 1.0 and 1.1 files, wherever the files are split.
 
     Returns file, offset, record_type, record_id, refers_to, target_uri,
-    payload_digest (base32 SHA-1) and payload_bytes; revisits report the
-    payload that they refer to. What a damaged record hides is left out: the
-    chain of records ends there.
+    payload_digest (base32 SHA-1), payload_bytes and, if asked for, payload.
+    Revisits report the payload that they refer to, without its bytes. What a
+    damaged record hides is left out: the chain of records ends there. A file that
+    does not begin with a record raises a ValueError.
     """
     found = stored(_fragments(spark, path).mapInArrow(
-        _candidates, f"file string, block long, place long, size long, length long, {_ABOUT}"
+        lambda batches: _candidates(batches, payloads), f"file string, block long, place long, size long, length long, {_ABOUT}"
     ))
     parts = found.groupBy("file", "block").agg(F.max(F.col("place") + F.col("size")).alias("whole"))
     in_file = Window.partitionBy("file").orderBy("block")
     # What precedes a file's first magic counts as if a magic stood before it.
     parts = stored(parts.select(
-        "file", "block", (F.sum("whole").over(in_file) - F.col("whole") - len(MAGIC)).alias("begin")
+        "file", "block", (F.sum("whole").over(in_file) - F.col("whole") - len(_START)).alias("begin")
     ))
     found = (
         found.join(parts, ["file", "block"])
@@ -189,17 +193,23 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     found = found.join(landings, ["file", "at"], "left")
     head = F.when(~F.col("expected").eqNullSafe(F.col("at")) | F.col("landing") | (F.col("at") == 0), F.col("at"))
     found = stored(found.withColumn("head", F.last(head, ignorenulls=True).over(in_part)).where("next IS NOT NULL"))
-    runs = found.groupBy("file", F.col("head").alias("at")).agg(F.max("next").alias("next"))
-    records = found.join(_reached(stored(runs)).withColumnRenamed("at", "head"), ["file", "head"])
-    columns = ["file", F.col("at").alias("offset"), *_NAMES]
+    runs = stored(found.groupBy("file", F.col("head").alias("at")).agg(F.max("next").alias("next")))
+    strange = parts.select("file").join(runs.where("at = 0"), "file", "left_anti").first()
+    if strange:
+        raise ValueError(f"{strange.file} does not begin with a WARC record")
+    records = found.join(_reached(runs).withColumnRenamed("at", "head"), ["file", "head"])
+    names = _NAMES if payloads else _NAMES[:-1]
+    columns = ["file", F.col("at").alias("offset"), *names]
     divided = F.col("next") > F.col("at") + F.col("size")
     broken = stored(records.where(divided).select("file", "at", "next"))
     if broken.isEmpty():
         return records.select(*columns)
-    return records.where(~divided).select(*columns).unionByName(_rejoined(spark, path, parts, broken))
+    return records.where(~divided).select(*columns).unionByName(
+        _rejoined(spark, path, parts, broken, payloads).select("file", "offset", *names)
+    )
 
 
-def _rejoined(spark: SparkSession, path: str, parts: DataFrame, broken: DataFrame) -> DataFrame:
+def _rejoined(spark: SparkSession, path: str, parts: DataFrame, broken: DataFrame, payloads: bool) -> DataFrame:
     """Records (file, at, next) whose payload holds magics, parsed from all their fragments."""
     end = F.lead("begin").over(Window.partitionBy("file").orderBy("block"))
     spans = parts.withColumn("end", end).join(broken, "file").where("at < coalesce(end, next) AND next > begin")
@@ -209,9 +219,8 @@ def _rejoined(spark: SparkSession, path: str, parts: DataFrame, broken: DataFram
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            about = [_parse(MAGIC.encode().join(values))[1] for values in batch.column("values").to_pylist()]
-            kinds = [pa.string()] * 5 + [pa.int64()]
-            arrays = [pa.array([x.get(n) for x in about], k) for n, k in zip(_NAMES, kinds)]
+            about = [_parse(_START.encode().join(values), payloads)[1] for values in batch.column("values").to_pylist()]
+            arrays = [pa.array([x.get(n) for x in about], k) for n, k in zip(_NAMES, _KINDS)]
             yield pa.RecordBatch.from_arrays([*batch.columns[:2], *arrays], names=["file", "offset", *_NAMES])
 
     whole = pieces.groupBy("file", "at").agg(F.sort_array(F.collect_list(F.struct("from", "value"))).alias("values"))

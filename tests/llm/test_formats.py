@@ -58,7 +58,7 @@ def test_archives_round_trip_with_records_inside_payloads(spark):
     write_archives(spark.createDataFrame(pages, "page_id long, url string, html string").coalesce(1), path)
     spark.conf.set("spark.sql.files.maxPartitionBytes", "700b")
     try:
-        rows = read_archives(spark, path).collect()
+        rows = read_archives(spark, path, payloads=True).collect()
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
     wanted = set()
@@ -69,6 +69,21 @@ def test_archives_round_trip_with_records_inside_payloads(spark):
         wanted.add((f"<urn:page:{name}>", kind, len(data), base64.b32encode(hashlib.sha1(data).digest()).decode()))
     assert {(r.record_id, r.record_type, r.payload_bytes, r.payload_digest) for r in rows} == wanted
     assert len(rows) == len(pages)
+    whole = [(html or "").encode() for number, _, html in pages if number != 1]
+    assert sorted(bytes(r.payload) for r in rows if r.record_type == "response") == sorted(whole)
+
+
+def test_older_archives_and_other_files(spark, tmp_path):
+    # A small archive of version 1.0, made up for this test.
+    record = "WARC/1.0\r\nWARC-Type: {}\r\nContent-Length: {}\r\n\r\n{}\r\n\r\n"
+    bodies = [("warcinfo", "software: x"), ("response", "HTTP/1.1 200 OK\r\n\r\nWARC/1.1 or WARC/1.0?"), ("metadata", "")]
+    (tmp_path / "old.warc").write_text("".join(record.format(kind, len(body), body) for kind, body in bodies), newline="")
+    rows = read_archives(spark, str(tmp_path), payloads=True).orderBy("offset").collect()
+    assert [r.record_type for r in rows] == ["warcinfo", "response", "metadata"]
+    assert bytes(rows[1].payload) == b"WARC/1.1 or WARC/1.0?"
+    (tmp_path / "page.html").write_text("<html></html>")
+    with pytest.raises(ValueError, match="page.html"):
+        read_archives(spark, str(tmp_path))
 
 
 def test_top_k_equals_brute_force(spark):
