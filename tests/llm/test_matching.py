@@ -6,7 +6,7 @@ from collections import Counter
 import pytest
 
 from blotter.llm.decontamination import find_benchmark_passages
-from blotter.llm.licenses import PHRASES, scan_licenses
+from blotter.llm.licenses import PHRASES, license_texts, scan_licenses
 from blotter.llm.near_duplicates import near_duplicate_groups
 from blotter.llm.personal_data import find_personal_data, mask_personal_data
 from blotter.llm.repeated_strings import LENGTH, remove_repeated_strings
@@ -95,16 +95,50 @@ def test_long_passages_of_longer_benchmark_items_are_found(spark):
 def test_license_phrases_and_changed_statements(spark):
     texts = [
         "CC-BY, cc by!", "the General Public License; All rights reserved", "cc 4 by",
-        "Licensed under the new Apache License, Version 2.0.", "released under no license", *ODD,
+        "Licensed under the new Apache License, Version 2.0.", "released under no license", *ODD, "mit license " * 50,
+        "the mit license under the",
     ]
     rows = {r.doc_id: r for r in scan_licenses(table(spark, texts)).collect()}
     assert len(rows) == len(texts)
     labels = lambda k: {p.label for p in rows[k].places}
     assert [p.first_word for p in rows[0].places] == [0, 2] and labels(0) == {"cc-by"}
     assert labels(None) == {"gpl", "reserved"} and labels(2) == set() and labels(3) == {"apache"} and labels(4) == set()
+    assert labels(len(texts) - 2) == labels(len(texts) - 1) == set()
     assert rows[5].n_words == 0 and rows[5].places == [] and set(PHRASES) == {"cc-by", "gpl", "reserved"}
 
 
+def test_whole_licenses_are_found_in_order_only(spark):
+    licenses = [(label, text) for label, text in license_texts() if len(text.split()) > 30]
+    whole = {label: text.split() for label, text in licenses}
+    changed = {label: words[:20] + ["by", "Example", "Works", "Ltd"] + words[22:] for label, words in whole.items()}
+    texts = [f"{prose(k, 50)} {' '.join(words)} {prose(k + 40, 50)}" for k, words in enumerate(changed.values())]
+    # The same words in another order, and half a license.
+    shuffled = [" ".join(words[k] for k in sorted(range(len(words)), key=lambda k: (k * 7919) % 101)) for words in whole.values()]
+    halves = [" ".join(words[len(words) // 2 :]) for words in whole.values()]
+    documents = spark.createDataFrame(list(enumerate([*texts, *shuffled, *halves])), "id long, text string")
+    rows = scan_licenses(documents, licenses)
+    found = {r.id: {p.label: p for p in r.places if not p.exact} for r in rows.collect()}
+    for k, label in enumerate(changed):
+        assert set(found[k]) == {label} and 0.8 < found[k][label].share < 1
+    assert all(not found[k] for k in range(len(texts), len(texts) + len(shuffled)))
+    assert all(not found[k] for k in range(len(texts) + len(shuffled), len(found)))
+
+
+def test_license_phrases_equal_a_plain_search(spark):
+    parts = ["cc", "by", "general", "public", "license", "all", "rights", "reserved", "CC-BY", "é", "x1"]
+    texts = [" ".join(parts[(k * k + 3 * j * j + j * k) % len(parts)] for j in range(60)) for k in range(40)]
+    texts += [" all rights reserved" * 3000, "cc by cc by"]
+    wanted = {}
+    for k, text in enumerate(texts):
+        words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", text.lower())
+        wanted[k] = sorted(
+            (at, label) for label, phrase in PHRASES.items() for at in range(len(words))
+            if words[at : at + len(phrase.split())] == phrase.split()
+        )
+    rows = scan_licenses(spark.createDataFrame(list(enumerate(texts)), "id long, text string"), [("own", "some other words")])
+    assert {r.id: [(p.first_word, p.label) for p in r.places] for r in rows.collect()} == wanted
+
+
 def test_personal_data_is_confirmed_and_masked(spark):
     # Addresses and numbers made up for this test.
     texts = {
