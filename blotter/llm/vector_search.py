@@ -1,10 +1,11 @@
 """Exact top-k search by inner product, in three phases with a uniform threshold.
 
-A vector's score is the sum of the scores of its parts. First every task lists
-the rows that lead in one part, with their whole scores: the k-th best of them
-is a score that the answer cannot fall below. That cutoff goes out to all
-tasks. A row can only reach it if one of its parts reaches an equal share of
-it, so only such rows are resolved, and those that reach the cutoff are sent.
+A score is the sum of a head, from the components where the queries are largest,
+and a tail from the others. First every task lists the rows that lead by their
+head, with their whole scores: the k-th best of them is a score that the answer
+cannot fall below. That cutoff goes out to all tasks. The tail is at most the
+product of both tails' lengths, so the head tells which rows can reach the
+cutoff. Only their tails are resolved, and those that reach it are sent.
 """
 
 from __future__ import annotations
@@ -17,7 +18,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-PARTS = 2
+#: Share of the queries' squared lengths that the head holds at least.
+HEAD = 0.75
 #: Queries that are sent to all tasks together; more are answered in turns.
 QUERIES_AT_ONCE = 8_192
 #: Scores that a task holds at once.
@@ -56,41 +58,61 @@ def _best(found: list[np.ndarray], k: int) -> np.ndarray:
     return rows[:, np.arange(rows.shape[1]) - first < k]
 
 
-def _leaders(scores: list[np.ndarray], total: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """Places (row, query) that lead in one of the parts, each once."""
-    chosen = np.zeros(total.shape, bool)
-    for part in scores:
-        best = np.argpartition(-part, min(k, len(part)) - 1, axis=0)[:k]
-        np.put_along_axis(chosen, best, True, axis=0)
-    return np.nonzero(chosen & (total > -np.inf))
+class Scorer:
+    """Scores rows of vectors against all queries, tails only where they can matter."""
+
+    def __init__(self, ids: np.ndarray, wanted: np.ndarray, cutoffs: np.ndarray | None, k: int):
+        weight = np.square(wanted).sum(0)
+        order = np.argsort(-weight, kind="stable")
+        head = int(np.searchsorted(np.cumsum(weight[order]), HEAD * weight.sum())) + 1
+        self.ids, self.cutoffs, self.k = ids, cutoffs, k
+        self.head, self.tail = order[:head], order[head:]
+        self.wanted_head, self.wanted_tail = wanted[:, self.head].T, wanted[:, self.tail]
+        self.reach = np.sqrt(np.square(self.wanted_tail).sum(1))
+        #: Scores whose tail was computed.
+        self.resolved = 0
+
+    def __call__(self, own: np.ndarray, rows: np.ndarray) -> np.ndarray:
+        """Found (query, score, vec_id): the leaders by head, or all rows that reach the cutoffs."""
+        scores = rows[:, self.head] @ self.wanted_head
+        scores[own[:, None] == self.ids] = -np.inf
+        tails = rows[:, self.tail]
+        if self.cutoffs is None:
+            row = np.argpartition(-scores, min(self.k, len(scores)) - 1, axis=0)[: self.k]
+            row, query = row.ravel(), np.tile(np.arange(len(self.ids)), len(row))
+            able = scores[row, query] > -np.inf
+            row, query = row[able], query[able]
+        else:
+            # Lengths are rounded, so the bound is widened by more than rounding can take away.
+            most = np.outer(np.sqrt(np.square(tails).sum(1)) * (1 + 1e-9), self.reach)
+            most += scores
+            row, query = np.nonzero((most >= self.cutoffs) & (scores > -np.inf))
+        self.resolved += len(row)
+        total = scores[row, query]
+        step = max(1, SCORES_AT_ONCE // max(1, len(self.tail)))
+        for at in range(0, len(row), step):
+            part = slice(at, at + step)
+            total[part] += np.einsum("ij,ij->i", tails[row[part]], self.wanted_tail[query[part]])
+        if self.cutoffs is not None:
+            enough = total >= self.cutoffs[query]
+            row, query, total = row[enough], query[enough], total[enough]
+        return np.stack([query, total.astype(np.int64), own[row]])
 
 
 def _scan(vectors: DataFrame, queries: tuple[np.ndarray, np.ndarray], cutoffs: np.ndarray | None, k: int) -> DataFrame:
-    """Rows (query, score, vec_id) of each task: its part leaders, or all that can reach the cutoffs."""
+    """The k best rows (query, score, vec_id) of each task among its leaders, or among all that reach the cutoffs."""
     shared = vectors.sparkSession.sparkContext.broadcast((*queries, cutoffs))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids, wanted, least = shared.value
-        edges = np.linspace(0, wanted.shape[1], PARTS + 1).astype(int)
+        scorer = Scorer(ids, wanted, least, k)
         kept: list[np.ndarray] = []
         for batch in batches:
             step = max(1, SCORES_AT_ONCE // len(ids))
             for at in range(0, batch.num_rows, step):
                 part = batch.slice(at, step)
                 own = part.column("vec_id").to_numpy(zero_copy_only=False)
-                rows = _matrix(part.column("vector"), wanted.shape[1])
-                scores = [rows[:, a:b] @ wanted[:, a:b].T for a, b in zip(edges, edges[1:])]
-                total = sum(scores)
-                total[own[:, None] == ids] = -np.inf
-                if least is None:
-                    row, query = _leaders(scores, total, k)
-                else:
-                    reach = np.logical_or.reduce([part >= least / PARTS for part in scores])
-                    row, query = np.nonzero(reach)
-                    enough = total[row, query] >= np.maximum(least[query], np.finfo(float).min)
-                    row, query = row[enough], query[enough]
-                found = np.stack([query, total[row, query].astype(np.int64), own[row]])
-                kept = [_best([*kept, found], k)]
+                kept = [_best([*kept, scorer(own, _matrix(part.column("vector"), wanted.shape[1]))], k)]
         for found in kept:
             yield pa.RecordBatch.from_arrays([pa.array(x) for x in found], names=["query", "score", "vec_id"])
 

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from blotter.llm.packing import default_tokenizer, pack_pieces, plan_sequences, token_pieces
-from blotter.llm.vector_search import search_top_k, whole_vectors
+from blotter.llm.vector_search import Scorer, search_top_k, whole_vectors
 from blotter.llm.warc import MAGIC, read_archives, write_archives
 from blotter.session import new_work_dir
 from tests.llm.texts import ODD, prose, table
@@ -99,3 +99,20 @@ def test_top_k_equals_brute_force(spark):
         wanted |= {(q, rank + 1, k, -s) for rank, (s, k) in enumerate(best)}
     assert {(r.query_id, r["rank"], r.vec_id, r.score) for r in rows} == wanted
     assert search_top_k(table_.limit(0), table_.limit(0)).count() == 0
+
+
+def test_the_cutoff_saves_scores():
+    rng = np.random.default_rng(8)
+    # Ten clusters, and components that grow smaller as embeddings' often do.
+    centers = rng.normal(0, 300, (10, 32)) * 0.9 ** np.arange(32)
+    rows = np.floor(centers[rng.integers(0, 10, 2000)] + rng.normal(0, 20, (2000, 32)))
+    ids = np.arange(0, 2000, 50)
+    scores = rows @ rows[ids].T
+    scores[ids, np.arange(len(ids))] = -np.inf
+    first = Scorer(ids, rows[ids], None, 5)
+    query, score, _ = first(np.arange(2000), rows)
+    cutoffs = np.array([np.sort(score[query == q])[-5] for q in range(len(ids))], float)
+    second = Scorer(ids, rows[ids], cutoffs, 5)
+    found = second(np.arange(2000), rows)
+    assert {(q, v) for q, _, v in found.T.tolist()} == {(q, v) for v, q in np.argwhere(scores >= cutoffs).tolist()}
+    assert first.resolved + second.resolved < scores.size / 5
