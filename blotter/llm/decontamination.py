@@ -4,7 +4,8 @@ A mask looks at some of the next words and ignores the others, so a passage is
 still met where words of it were replaced. The hashes of all masks at all
 places of the benchmark are joined to those of the training texts. Each hit
 suggests an alignment of item and text; all words are then compared along it,
-and that count decides.
+and that count decides. Items made from one template share most of their words.
+They are sought by the places that tell them apart.
 """
 
 from __future__ import annotations
@@ -30,6 +31,8 @@ LEAST_SHARE = 0.5
 LONG_OVERLAP = 30
 #: An overlap of fewer agreeing words is chance, unless it is the whole item.
 LEAST_WORDS = 6
+#: A hash that more items have comes from their template and finds none of them, unless an item has no rarer one.
+TEMPLATE_ITEMS = 20
 #: Slots of the table that tells tasks which hashes the benchmark may have; it never outgrows them.
 SLOTS = 1 << 24
 #: Words compared at once.
@@ -96,6 +99,15 @@ def _item_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
+def _telling(seeds: DataFrame) -> DataFrame:
+    """The seeds that tell items apart: those of at most TEMPLATE_ITEMS items, or an item's rarest."""
+    spread = seeds.groupBy("seed").agg(F.count_distinct("_item").alias("_items"))
+    common = spread.where(F.col("_items") > TEMPLATE_ITEMS)
+    marked = stored(seeds.join(common, "seed", "left").withColumn("_items", F.coalesce("_items", F.lit(TEMPLATE_ITEMS))))
+    rarest = marked.groupBy("_item").agg(F.min("_items").alias("_least"))
+    return marked.join(rarest, "_item").where("_items = _least").select("_item", "_item_place", "seed")
+
+
 def _overlaps(text: np.ndarray, item: np.ndarray, shift: np.ndarray, first: np.ndarray, last: np.ndarray):
     """Agreeing words (alignment, word of the item): all of them, and those in the overlap around the hits.
 
@@ -182,7 +194,8 @@ def find_benchmark_passages(texts: DataFrame, benchmark: DataFrame) -> DataFrame
     which of its words. The share is at least LEAST_SHARE, or less where a long
     passage of the item stands in the text (LONG_OVERLAP). Words are runs of letters and
     digits, A-Z lower-cased. Items of up to LEAST_WORDS words must be there
-    whole. NULL and empty texts and items hold nothing. Columns of texts that are
+    whole. Where more than TEMPLATE_ITEMS items share words, a text must also have
+    some that tell an item from the others. NULL and empty texts and items hold nothing. Columns of texts that are
     named like the new ones are left out.
     """
     spark = texts.sparkSession
@@ -193,6 +206,7 @@ def find_benchmark_passages(texts: DataFrame, benchmark: DataFrame) -> DataFrame
     named = benchmark.where("text IS NOT NULL").select("item_id", F.xxhash64("text").alias("_item"), "text")
     items = named.select("_item", "text").distinct()
     seeds = stored(items.mapInArrow(lambda batches: _item_seeds(batches, masks), "_item long, _item_place long, seed long"))
+    seeds = stored(_telling(seeds))
     item_words = stored(items.mapInArrow(_item_words, "_item long, _item_words binary"))
     slots = np.zeros(SLOTS, bool)
     slots[seeds.select(F.pmod("seed", F.lit(SLOTS)).alias("slot")).distinct().toArrow()["slot"].to_numpy()] = True

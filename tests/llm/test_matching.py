@@ -92,6 +92,19 @@ def test_long_passages_of_longer_benchmark_items_are_found(spark):
     assert [(r.id, r.share, r.first_word, r.last_word) for r in rows] == [(0, 0.4, 50, 169)]
 
 
+def test_items_of_one_template_are_told_apart(spark):
+    # Questions and texts made up for this test.
+    question = "In the year {} a trader in the old town buys {} crates of fruit and sells half of them. How many crates are left at {} today?"
+    items = [question.format(1000 + k, f"n{k}", f"place{k}") for k in range(300)]
+    fresh = [prose(k, 20) + " " + question.format(5000 + k, f"m{k}", f"corner{k}") for k in range(30)]
+    copies = [prose(k, 20) + " " + items[k] + " " + prose(k + 9, 20) for k in range(30)]
+    changed = [c.replace("fruit", "apples").replace("trader", "merchant") for c in copies]
+    texts = spark.createDataFrame(list(enumerate([*copies, *changed, *fresh])), "id long, text string")
+    benchmark = spark.createDataFrame(list(enumerate([*items, "same words here", "Same words, here"])), "item_id long, text string")
+    rows = find_benchmark_passages(texts, benchmark).collect()
+    assert {(r.id, r.item_id) for r in rows} == {(k + more, k) for k in range(30) for more in (0, 30)}
+
+
 def test_license_phrases_and_changed_statements(spark):
     texts = [
         "CC-BY, cc by!", "the General Public License; All rights reserved", "cc 4 by",
