@@ -1,8 +1,8 @@
-"""Analyses of the incident feed: per-file summaries and amended incidents."""
+"""Analyses of the incident feed: per-file summaries, amended incidents and rows still to come."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from blotter.functions.columns import ntz_as_utc_instant
@@ -96,3 +96,54 @@ def feed_lateness_profile(updates: DataFrame) -> DataFrame:
     return counts.withColumn(
         "share", F.col("rows") / F.sum("rows").over(Window.partitionBy("batch_id"))
     )
+
+
+def _week(day: Column) -> Column:
+    """Number of the week, from Monday on, that a day (counted from 1970-01-01, a Thursday) is in."""
+    return F.floor((day + 3) / 7)
+
+
+def estimate_unreported_rows(updates: DataFrame) -> DataFrame:
+    """Per week of the feed: rows received so far, rows expected in the end, and those still missing.
+
+    Late rows of earlier weeks show by how much a week's count grows when it gets
+    one week older; a recent week is expected to grow alike (the chain-ladder
+    method). Repeated rows count once, and so do rows that arrive before they
+    occur. The rows are reduced to counts per week of event and arrival, of which
+    the driver learns the first and last week only.
+    """
+    spark = updates.sparkSession
+    occurred = _week(F.unix_date(F.to_date("OCCURRED_ON_DATE")))
+    arrived = _week(F.floor(F.unix_seconds("received_at") / 86400))
+    counts = (
+        distinct_feed_rows(updates)
+        .groupBy(occurred.alias("occurred"), arrived.alias("arrived"))
+        .agg(F.count(F.lit(1)).alias("rows"))
+        .checkpoint()
+    )
+    first, last = counts.agg(F.min("arrived"), F.max("arrived")).first()
+    inside = counts.where(F.col("occurred").between(first, last))
+    delay = F.greatest(F.col("arrived") - F.col("occurred"), F.lit(0))
+    per_delay = inside.groupBy(delay.alias("age")).agg(F.sum("rows").alias("delayed"))
+    per_age = inside.groupBy((F.lit(last) - F.col("occurred")).alias("age")).agg(F.sum("rows").alias("received"))
+    # One row per age in weeks; the latest week has age 0.
+    ages = spark.range(0 if first is None else last - first + 1).withColumnRenamed("id", "age")
+    ages = ages.join(per_delay, "age", "left").join(per_age, "age", "left").na.fill(0)
+    by_age = Window.orderBy("age")
+    # Rows that weeks of at least this age had at this age, and a week before.
+    now = F.sum("delayed").over(by_age) - F.coalesce(
+        F.sum("received").over(by_age.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
+    )
+    before = F.col("now") - F.col("delayed")
+    growth = F.when(before > 0, F.col("now") / before).otherwise(1.0)
+    to_come = F.coalesce(F.product("growth").over(by_age.rowsBetween(1, Window.unboundedFollowing)), F.lit(1.0))
+    expected = ages.withColumn("now", now).withColumn("growth", growth).withColumn(
+        "expected_rows", F.col("received") * to_come
+    )
+    monday = (F.lit(last) - F.col("age")) * 7 - 3
+    return expected.select(
+        F.date_from_unix_date(monday.cast("int")).alias("week_start"),
+        F.col("received").alias("received_rows"),
+        "expected_rows",
+        (F.col("expected_rows") - F.col("received")).alias("missing_rows"),
+    )

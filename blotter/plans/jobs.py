@@ -8,10 +8,14 @@ folder and return the table they produced.
 
 from __future__ import annotations
 
+from hashlib import sha256
+
 from pyspark.sql import DataFrame, SparkSession
 
 from blotter.operators.cleaning import clean_incidents
-from blotter.plans import analytics, changes, estimates, feed, hotspots, models, patrol, quality, repair, reports
+from blotter.plans import (
+    analytics, changes, estimates, feed, hotspots, models, patrol, quality, register, repair, reports, screening,
+)
 from blotter.plans.inputs import CleanTables, load_clean
 from blotter.plans.publish import (
     load_clean_incidents,
@@ -20,7 +24,9 @@ from blotter.plans.publish import (
     publish_report_checked,
     refresh_all_reports,
 )
+from blotter.session import output_dir
 from blotter.sources import tables
+from blotter.sources.releases import Releases
 
 
 def _report(name: str, doc: str):
@@ -172,6 +178,13 @@ def repair_incident_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return repair.repair_incident_gaps(tables.read_incidents(spark, data_dir))
 
 
+def assign_missing_districts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A district for every incident row without a known one, from the rows around the same place."""
+    return repair.assign_missing_districts(
+        tables.read_incidents(spark, data_dir), tables.read_police_districts(spark, data_dir)
+    )
+
+
 # Patrol planning.
 
 
@@ -220,6 +233,34 @@ def amended_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def estimate_unreported_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many rows of each week of the feed have yet to arrive."""
+    return feed.estimate_unreported_rows(tables.read_incident_updates(spark, data_dir))
+
+
+def screen_arriving_files(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Pass sound rows of the received files on, and return the faulty ones with the reasons.
+
+    Both are kept in ``folder``, where a file that was screened before adds nothing. By
+    default each ``data_dir`` has its own one in :func:`blotter.session.output_dir`.
+    """
+    folder = folder or f"{output_dir(spark)}/screened/{sha256(data_dir.encode()).hexdigest()[:16]}"
+    return screening.screen_rows(
+        spark,
+        tables.read_incident_updates(spark, data_dir),
+        tables.read_offense_codes(spark, data_dir),
+        tables.read_police_districts(spark, data_dir),
+        folder,
+    )
+
+
+def build_incident_register(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Release the register of all incidents in the base extract and the received files, and return it."""
+    releases = Releases(spark, f"{output_dir(spark)}/incident_register")
+    sources = tables.read_incidents(spark, data_dir), tables.read_incident_updates(spark, data_dir)
+    releases.publish(lambda sink: sink.replace(register.incident_register(*sources), "register"))
+    return releases.read("register")
+
 
 # Spatial hot spots and learned models.
 
