@@ -32,8 +32,10 @@ NEIGHBOURS = 24
 REACH = HALF - CORE
 #: Windows in one block, at first and in the next round.
 ALL, SOME = 128, 8
-#: Slots of the table that tells tasks which strings a round needs; it never outgrows them.
-SLOTS = 1 << 25
+#: Bits of the Bloom filter that tells tasks which strings a round needs; it never outgrows them.
+SLOTS = 1 << 27
+#: Where in a string's hash its slots are read; the parts do not overlap.
+PROBES = (0, 32)
 #: Slots in one of Spark's bitmaps.
 PAGE = 1 << 15
 
@@ -96,39 +98,44 @@ def _anchor_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
-def _slot(whole: np.ndarray, group: np.ndarray) -> np.ndarray:
-    return ((whole & (SLOTS - 1)) + group * 0x2545F491) & (SLOTS - 1)
+def _known(bits: np.ndarray, whole: np.ndarray, part: np.ndarray) -> np.ndarray:
+    """Whether the filter holds the parts."""
+    found = np.ones(len(whole), bool)
+    for probe in PROBES:
+        slot = ((whole >> probe) + part * 0x2545F491) & (SLOTS - 1)
+        found &= (bits[slot >> 3] >> (slot & 7).astype(np.uint8)) & 1 > 0
+    return found
 
 
 def _rank(texts: DataFrame, wanted: DataFrame, coarse: int, fine: int) -> DataFrame:
     """Blocks of fine windows in the wanted blocks (whole, part) of coarse windows.
 
     common names the string that all windows of a block hold, covered everything
-    that they cover; both tell where it lies around the anchor. The table of slots
-    may let further blocks through, which costs time but changes no result.
+    that they cover; both tell where it lies around the anchor. The filter may let
+    further blocks through, which costs time but changes no result.
     """
-    slot = F.expr(f"((whole & {SLOTS - 1}L) + part * {0x2545F491}L) & {SLOTS - 1}L")
-    pages = wanted.select(slot.alias("slot")).groupBy(F.expr(f"slot div {PAGE}").alias("page"))
-    slots = np.zeros((SLOTS // PAGE, PAGE // 8), np.uint8)
+    slots = F.array(*[F.expr(f"(shiftright(whole, {probe}) + part * {0x2545F491}L) & {SLOTS - 1}L") for probe in PROBES])
+    pages = wanted.select(F.explode(slots).alias("slot")).groupBy(F.expr(f"slot div {PAGE}").alias("page"))
+    bits = np.zeros((SLOTS // PAGE, PAGE // 8), np.uint8)
     for row in pages.agg(F.expr(f"bitmap_construct_agg(slot % {PAGE})").alias("bits")).collect():
-        slots[row.page] = np.frombuffer(row.bits, np.uint8)
-    known = texts.sparkSession.sparkContext.broadcast(slots.ravel())
+        bits[row.page] = np.frombuffer(row.bits, np.uint8)
+    known = texts.sparkSession.sparkContext.broadcast(bits.ravel())
 
     def rank(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = np.unpackbits(known.value, bitorder="little").view(bool)
+        wanted = known.value
         for batch in batches:
             for part in blocks(batch):
                 block = TextBlock(part.column("text"))
                 _, at, low, high = _anchors(block)
                 whole, first = np.unique(_wholes(block, at, low, high).view(np.int64), return_index=True)
                 at, low, high = at[first], (low - at)[first], (high - at)[first]
-                useful = table[_slot(whole, low // coarse)] | table[_slot(whole, high // coarse)] | (high - low >= coarse)
+                useful = _known(wanted, whole, low // coarse) | _known(wanted, whole, high // coarse) | (high - low >= coarse)
                 whole, at, low, high = whole[useful], at[useful], low[useful], high[useful]
                 begin = low // fine
                 count = high // fine - begin + 1
                 row = np.repeat(np.arange(len(at)), count)
                 own = begin[row] + np.arange(len(row)) - np.repeat(np.cumsum(count) - count, count)
-                hit = table[_slot(whole[row], own * fine // coarse)]
+                hit = _known(wanted, whole[row], own * fine // coarse)
                 row, own = row[hit], own[hit]
                 common = block.hashes(at[row] + own * fine + fine - 1 - HALF, at[row] + own * fine + HALF)
                 common = mix(common + (own + HALF).astype(np.uint64))
