@@ -18,8 +18,8 @@ checkpoint folder, so lineage stays short and a lost executor costs one
 round.  Vertices without edges never enter the rounds.
 
 Before the rounds, edges are range-partitioned by id and each partition
-is contracted locally with union-find (one task per partition, so a
-task holds only its own range of edges).  When ids are laid out so that
+is contracted locally (one task per partition, so a task holds only its
+own range of edges).  When ids are laid out so that
 nearby vertices get nearby ids, as packed grid cells are, most of each
 component is solved inside one partition and only the seams between
 partitions are left for the global rounds.
@@ -58,8 +58,28 @@ def _small_star(e: DataFrame) -> DataFrame:
     )
 
 
+def smallest_linked(n: int, a, b):
+    """For each of the vertices 0 to n - 1, the smallest one that the edges between a and b link it to."""
+    import numpy as np
+
+    root = np.arange(n)
+    while len(a):
+        one, other = root[a], root[b]
+        low = np.minimum(one, other)
+        np.minimum.at(root, one, low)
+        np.minimum.at(root, other, low)
+        while True:
+            above = root[root]
+            if np.array_equal(above, root):
+                break
+            root = above
+        apart = root[a] != root[b]
+        a, b = a[apart], b[apart]
+    return root
+
+
 def _contract_partition(batches):
-    """Union-find over one partition's edges; yields each vertex's edge to its local root."""
+    """One partition's edges contracted; yields each vertex's edge to its local root."""
     import numpy as np
     import pandas as pd
 
@@ -74,25 +94,8 @@ def _contract_partition(batches):
     if len(s) == 0:
         return
     ids, inv = np.unique(np.concatenate([s, d]), return_inverse=True)
-    parent = list(range(len(ids)))
-
-    def find(x: int) -> int:
-        root = x
-        while parent[root] != root:
-            root = parent[root]
-        while parent[x] != root:
-            parent[x], x = root, parent[x]
-        return root
-
-    for a, b in zip(inv[: len(s)].tolist(), inv[len(s) :].tolist()):
-        ra, rb = find(a), find(b)
-        if ra != rb:
-            # The smaller index (smaller id, as ids are sorted) becomes the root.
-            if ra < rb:
-                parent[rb] = ra
-            else:
-                parent[ra] = rb
-    roots = np.fromiter((find(i) for i in range(len(ids))), dtype="int64", count=len(ids))
+    # Ids are sorted, so the smallest index is the smallest id.
+    roots = smallest_linked(len(ids), inv[: len(s)], inv[len(s) :])
     keep = roots != np.arange(len(ids))
     yield pd.DataFrame({"src": ids[keep], "dst": ids[roots[keep]]})
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from blotter.functions.columns import calendar_date, is_geocoded
 from blotter.operators.graph import connected_components
-from blotter.operators.spatial import link_components, on_globe, pack_cell
+from blotter.operators.spatial import cell_of, link_cells, on_globe, pack_cell
 
 
 def incident_proximity_clusters(
@@ -15,23 +15,19 @@ def incident_proximity_clusters(
 ) -> DataFrame:
     """Clusters of same-day incidents chained within ``radius_km`` of each other.
 
-    Rows are first reduced to (day, place, incident) with their row
-    counts, so a place holding many rows costs one point; the link graph
-    is built on the grid cells of those points.  Returns clusters with at
-    least ``minimum`` distinct incident numbers.
+    Places are linked through the grid cells that hold them, and every row
+    takes the component of its cell.  Returns clusters with at least
+    ``minimum`` distinct incident numbers.
     """
     rows = raw.where(F.col("INCIDENT_NUMBER").isNotNull() & is_geocoded()).select(
         F.unix_date(calendar_date("OCCURRED_ON_DATE")).alias("_day"), "Lat", "Long", "INCIDENT_NUMBER"
     )
-    per_incident = rows.groupBy("_day", "Lat", "Long", "INCIDENT_NUMBER").agg(
-        F.count(F.lit(1)).alias("_rows")
-    ).checkpoint()
-    placed = link_components(per_incident, "_day", radius_km)
-    labelled = per_incident.join(placed.drop("ci", "cj"), ["_day", "Lat", "Long"]).withColumn(
-        "incident_date", F.date_from_unix_date("_day")
+    cells = link_cells(rows, "_day", radius_km)
+    in_cells = rows.where((F.abs("Lat") < 1e9) & (F.abs("Long") < 1e9)).select(
+        cell_of("_day", radius_km).alias("id"), "_day", "INCIDENT_NUMBER"
     )
-    per_component_incident = labelled.groupBy("component", "INCIDENT_NUMBER").agg(
-        F.min("incident_date").alias("incident_date"), F.sum("_rows").alias("_rows")
+    per_component_incident = in_cells.join(cells, "id").groupBy("component", "INCIDENT_NUMBER").agg(
+        F.date_from_unix_date(F.min("_day")).alias("incident_date"), F.count(F.lit(1)).alias("_rows")
     )
     return (
         per_component_incident.groupBy("component")

@@ -180,3 +180,28 @@ def test_nan_coordinates_never_form_a_cluster(spark):
     rows = [(f"I{i}", day, nan, -71.0) for i in range(3)] + [("I9", day, nan, nan)]
     df = spark.createDataFrame(rows, "INCIDENT_NUMBER string, OCCURRED_ON_DATE timestamp_ntz, Lat double, Long double")
     assert hotspots.incident_proximity_clusters(df).count() == 0
+
+
+def test_points_are_sent_once_and_link_across_tiles(spark):
+    from blotter.operators.spatial import link_components, tiles_of
+
+    rng = random.Random(5)
+    radius = 0.1
+    # A grid of 60 m steps over 6 km, so that tiles meet in it, with gaps.
+    step = 0.06 / 111
+    spots = sorted({(rng.randrange(100), rng.randrange(100)) for _ in range(6000)})
+    df = spark.createDataFrame([(1, 42.3 + i * step, -71.1 + j * step) for i, j in spots], "g int, Lat double, Long double")
+    assert df.count() <= tiles_of(df, "g", radius).count() <= 1.15 * df.count()
+
+    # Steps to the side and across a corner (85 m) link, two steps do not.
+    index = {spot: k for k, spot in enumerate(spots)}
+    edges = [
+        (k, index[i + di, j + dj])
+        for (i, j), k in index.items()
+        for di, dj in [(0, 1), (1, -1), (1, 0), (1, 1)]
+        if (i + di, j + dj) in index
+    ]
+    roots = _union_find(len(spots), edges)
+    found = {(round((r.Lat - 42.3) / step), round((r.Long + 71.1) / step)): r.component for r in link_components(df, "g", radius).collect()}
+    assert len(found) == len(spots)
+    assert len(set(found.values())) == len(set(roots.values())) == len({(found[s], roots[k]) for s, k in index.items()})
