@@ -45,16 +45,29 @@ def require_non_empty(inputs: dict[str, DataFrame]) -> DataFrame:
     return input_row_counts(inputs)
 
 
+# Bits in which the hashes of repeated rows are marked: 4096 bitmaps of 4 KB.
+_MARKS = 1 << 27
+
+
 def duplicate_rows(raw: DataFrame, name: str = "copies") -> DataFrame:
     """Rows equal in every column (NULLs equal) that occur at least twice, with their count.
 
-    Only the hashes of all rows are shuffled; whole rows are compared where a
-    hash repeats.
+    Only the hashes of all rows are shuffled.  Those that repeat are marked in
+    a set of bits that every task gets; whole rows are shuffled and compared
+    where their bit is marked, which few other rows share.
     """
     key = F.xxhash64(*raw.columns)
-    repeated = raw.groupBy(key.alias("_hash")).count().where("count >= 2").select("_hash")
+    # Positions count from 1, as the functions for bitmaps do.
+    mark = F.pmod(key, F.lit(_MARKS)) + 1
+    repeated = raw.groupBy(key.alias("_hash")).count().where("count >= 2")
+    position = F.pmod("_hash", F.lit(_MARKS)) + 1
+    marks = repeated.groupBy(F.bitmap_bucket_number(position).alias("_bucket")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position(position)).alias("_bits")
+    )
+    bit = F.bitmap_bit_position(mark)
+    byte = F.conv(F.hex(F.substring("_bits", (bit / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
     return (
-        raw.join(repeated, key == F.col("_hash"), "left_semi")
+        raw.join(F.broadcast(marks), (F.bitmap_bucket_number(mark) == F.col("_bucket")) & (F.getbit(byte, (bit % 8).cast("int")) == 1), "left_semi")
         .groupBy(*raw.columns)
         .agg(F.count(F.lit(1)).alias(name))
         .where(F.col(name) >= 2)
