@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -10,6 +13,8 @@ from blotter import schemas
 # How often a long-running refresh looks for new files.
 DEFAULT_TRIGGER = "1 minute"
 
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 
 def read_feed(
     spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None
@@ -17,7 +22,12 @@ def read_feed(
     """Incident files landing in ``landing_dir`` as a stream, with the declared feed schema.
 
     Files are taken oldest first, so micro-batches follow arrival order.
+    The session then lists files in at most four tasks a core: by default, Spark
+    starts up to 10,000, which take longer than listing that many files.
     """
+    tasks = 4 * spark.sparkContext.defaultParallelism
+    if int(spark.conf.get(_LISTING_TASKS)) > tasks:
+        spark.conf.set(_LISTING_TASKS, tasks)
     reader = spark.readStream.schema(schemas.INCIDENT_UPDATES).option("latestFirst", False)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
@@ -29,6 +39,16 @@ def feed_incident_columns(feed: DataFrame) -> DataFrame:
     return feed.select(*[f.name for f in schemas.INCIDENT_FIELDS])
 
 
+@contextmanager
+def kept(rows: DataFrame) -> Iterator[DataFrame]:
+    """``rows``, read and computed once for all that is done with them here."""
+    rows.persist()
+    try:
+        yield rows
+    finally:
+        rows.unpersist()
+
+
 def with_trigger(writer: DataStreamWriter, trigger: str | None) -> DataStreamWriter:
     """``None`` processes every available file and stops; otherwise a processing-time interval."""
     if trigger is None:

@@ -182,3 +182,14 @@ def test_service_goes_on_after_a_stop_and_misses_lost_progress(spark, odd, feed_
     os.rename(f"{destination}/started", f"{destination}/lost")
     with pytest.raises(service.IncompleteProgressError):
         run()
+
+
+def test_backlogs_are_listed_in_few_tasks(spark, odd, feed_setup):
+    from blotter.streaming.feed import read_feed
+
+    feed, ids = feed_setup
+    landing = f"{tempfile.mkdtemp(prefix='blotter-stream-')}/landing"
+    _land(spark, feed, landing, ids[:1])
+    read_feed(spark, landing)
+    tasks = int(spark.conf.get("spark.sql.sources.parallelPartitionDiscovery.parallelism"))
+    assert tasks <= 4 * spark.sparkContext.defaultParallelism
