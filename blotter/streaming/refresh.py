@@ -20,6 +20,7 @@ from blotter.plans.publish import publish_frames
 from blotter.sources.sinks import ParquetSink
 from blotter.streaming.feed import (
     feed_incident_columns,
+    kept,
     read_feed,
     run_to_completion,
     with_trigger,
@@ -164,12 +165,12 @@ def append_updates_stream(
     log_path = f"{table_path}.applied"
 
     def apply(micro: DataFrame, epoch_id: int) -> None:
-        fresh = _unapplied(spark, micro.drop("received_at"), log_path, epoch_id).distinct()
-        rows = clean_incidents(fresh).select(*_FEED_CLEAN_COLUMNS).withColumn(
-            "epoch", F.lit(epoch_id).cast("long")
-        )
-        _overwrite_partitions(rows, table_path, "epoch")
-        _log_applied(fresh, log_path, epoch_id)
+        with kept(_unapplied(spark, micro.drop("received_at"), log_path, epoch_id).distinct()) as fresh:
+            rows = clean_incidents(fresh).select(*_FEED_CLEAN_COLUMNS).withColumn(
+                "epoch", F.lit(epoch_id).cast("long")
+            )
+            _overwrite_partitions(rows, table_path, "epoch")
+            _log_applied(fresh, log_path, epoch_id)
 
     writer = (
         read_feed(spark, landing_dir, max_files_per_trigger)
@@ -220,18 +221,18 @@ def district_daily_counts_stream(
         daily(base).write.mode("overwrite").parquet(base_path)
 
     def apply(micro: DataFrame, epoch_id: int) -> None:
-        fresh = _unapplied(spark, micro.drop("received_at"), log_path, epoch_id).distinct()
         saved = base_path if epoch_id == 0 else f"{totals_path}/slot={(epoch_id - 1) % 2}"
         previous = _read_or_none(spark, saved, schema)
         if previous is None:
             raise RuntimeError(f"the counts saved in {saved} are missing")
-        totals = (
-            previous.unionByName(daily(fresh))
-            .groupBy("DISTRICT", "incident_date")
-            .agg(F.sum("count").cast("long").alias("count"))
-        )
-        totals.write.mode("overwrite").parquet(f"{totals_path}/slot={epoch_id % 2}")
-        _log_applied(fresh, log_path, epoch_id)
+        with kept(_unapplied(spark, micro.drop("received_at"), log_path, epoch_id).distinct()) as fresh:
+            totals = (
+                previous.unionByName(daily(fresh))
+                .groupBy("DISTRICT", "incident_date")
+                .agg(F.sum("count").cast("long").alias("count"))
+            )
+            totals.write.mode("overwrite").parquet(f"{totals_path}/slot={epoch_id % 2}")
+            _log_applied(fresh, log_path, epoch_id)
         spark.read.schema(schema).parquet(f"{totals_path}/slot={epoch_id % 2}").write.mode(
             "overwrite"
         ).parquet(out_path)

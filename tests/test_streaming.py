@@ -193,3 +193,16 @@ def test_backlogs_are_listed_in_few_tasks(spark, odd, feed_setup):
     read_feed(spark, landing)
     tasks = int(spark.conf.get("spark.sql.sources.parallelPartitionDiscovery.parallelism"))
     assert tasks <= 4 * spark.sparkContext.defaultParallelism
+
+
+def _rows_read(query):
+    refresh.run_to_completion(query, 900)
+    return sum(p.numInputRows for p in query.recentProgress)
+
+
+def test_appending_reads_each_file_once(spark, odd, feed_setup):
+    feed, ids = feed_setup
+    work = tempfile.mkdtemp(prefix="blotter-stream-")
+    _land(spark, feed, f"{work}/landing", ids)
+    query = refresh.append_updates_stream(spark, f"{work}/landing", f"{work}/checkpoint", f"{work}/clean")
+    assert _rows_read(query) == feed.count()
