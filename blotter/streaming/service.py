@@ -12,7 +12,7 @@ from blotter.plans.reports import PUBLISHED_TABLES
 from blotter.sources import tables
 from blotter.sources.releases import Releases
 from blotter.streaming import incremental
-from blotter.streaming.feed import DEFAULT_TRIGGER, feed_incident_columns, read_feed, with_trigger
+from blotter.streaming.feed import DEFAULT_TRIGGER, feed_incident_columns, kept, read_feed, with_trigger
 from blotter.streaming.refresh import _overwrite_partitions, _read_or_none
 
 _LOG = "batch_id long, received_at timestamp, rows long, new_incidents long, known_incidents long, total_rows long"
@@ -75,6 +75,10 @@ def run_refresh_service(
     base_rows = spark.read.parquet(started).first().rows
 
     def apply(micro: DataFrame, epoch: int) -> None:
+        with kept(micro):
+            take_in(micro, epoch)
+
+    def take_in(micro: DataFrame, epoch: int) -> None:
         before = _read_or_none(spark, log, f"{_LOG}, epoch int")
         if epoch > 0 and (before is None or before.where(F.col("epoch") == epoch - 1).isEmpty()):
             raise IncompleteProgressError(f"{log} has no files of micro-batch {epoch - 1}")

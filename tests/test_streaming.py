@@ -206,3 +206,10 @@ def test_appending_reads_each_file_once(spark, odd, feed_setup):
     _land(spark, feed, f"{work}/landing", ids)
     query = refresh.append_updates_stream(spark, f"{work}/landing", f"{work}/checkpoint", f"{work}/clean")
     assert _rows_read(query) == feed.count()
+
+
+def test_service_reads_each_file_once(spark, odd, feed_setup):
+    feed, ids = feed_setup
+    work = tempfile.mkdtemp(prefix="blotter-stream-")
+    _land(spark, feed, f"{work}/landing", ids)
+    assert _rows_read(service.run_refresh_service(spark, odd, f"{work}/landing", f"{work}/service", None)) == feed.count()
