@@ -374,10 +374,10 @@ def all_reports_stream(
         spark.range(1).write.mode("overwrite").parquet(base_done)
 
     def apply(micro: DataFrame, epoch_id: int) -> None:
-        rows = clean_incidents(feed_incident_columns(micro))
-        states = incremental.advance_states(
-            spark, rows, offense_names, state_dir, epoch_id, epoch_id - 1
-        )
+        with kept(clean_incidents(feed_incident_columns(micro))) as rows:
+            states = incremental.advance_states(
+                spark, rows, offense_names, state_dir, epoch_id, epoch_id - 1
+            )
         checks = publish_frames(
             spark,
             [

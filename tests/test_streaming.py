@@ -213,3 +213,16 @@ def test_service_reads_each_file_once(spark, odd, feed_setup):
     work = tempfile.mkdtemp(prefix="blotter-stream-")
     _land(spark, feed, f"{work}/landing", ids)
     assert _rows_read(service.run_refresh_service(spark, odd, f"{work}/landing", f"{work}/service", None)) == feed.count()
+
+
+def test_all_reports_read_each_file_once(spark, odd, feed_setup):
+    from blotter.operators.cleaning import first_listed_names
+
+    feed, ids = feed_setup
+    work = tempfile.mkdtemp(prefix="blotter-stream-")
+    _land(spark, feed, f"{work}/landing", ids)
+    names = first_listed_names(tables.read_offense_codes(spark, odd))
+    districts = tables.read_police_districts(spark, odd)
+    base = tables.read_incidents(spark, odd)
+    query = refresh.all_reports_stream(spark, base, names, districts, f"{work}/landing", f"{work}/checkpoint", work)
+    assert _rows_read(query) == feed.count()
