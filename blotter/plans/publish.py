@@ -57,19 +57,17 @@ def write_clean_incidents(spark: SparkSession, raw: DataFrame, path: str) -> Dat
     """Clean ``raw`` and replace the table at ``path``; fails before writing if ``raw`` is empty.
 
     The table is stored in YEAR / MONTH folders, so reports that filter on
-    a year or month read only those folders.  Rows are range-partitioned
-    by (YEAR, MONTH, event time, row hash) before the write, so each task
-    writes one or two folders and a busy month is spread over many tasks
-    rather than one; within a file rows are sorted by DISTRICT, so Parquet
+    a year or month read only those folders.  Rows are rebalanced by YEAR
+    and MONTH before the write, so each task writes few folders and a busy
+    month is spread over many tasks rather than one, without a pass over the
+    rows to find ranges; within a file rows are sorted by DISTRICT, so Parquet
     statistics let district filters skip row groups.
     """
     if raw.isEmpty():
         raise EmptyInputError("incidents has no rows")
     clean = clean_incidents(raw)
     (
-        clean.repartitionByRange(
-            *CLEAN_PARTITION_COLUMNS, "OCCURRED_ON_DATE", F.xxhash64(*clean.columns)
-        )
+        clean.hint("rebalance", *[F.col(c) for c in CLEAN_PARTITION_COLUMNS])
         .sortWithinPartitions(*CLEAN_PARTITION_COLUMNS, "DISTRICT")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "static")

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from blotter.sources.csv_records import csv_records
+from blotter.sources.csv_records import csv_fields
 
 # Stands for a quoted empty field while the file is read; an empty field without quotes is NULL.
 _QUOTED_EMPTY = "\ue000empty\ue001"
@@ -44,9 +44,8 @@ def read_csv_by_header(
         return reader.option("inferSchema", True).option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss").csv(path)
     text = reader.option("inferSchema", False).option("emptyValue", _QUOTED_EMPTY).csv(path)
     if split_files:
-        columns = ", ".join(f"`{c}` STRING" for c in text.columns)
         options = {"multiLine": "true", "escape": '"', "emptyValue": _QUOTED_EMPTY}
-        text = csv_records(spark, path, encoding).select(F.from_csv("record", columns, options).alias("r")).select("r.*")
+        text = csv_fields(spark, path, text.columns, options, encoding)
     present = {c.lower(): c for c in text.columns}
     cols = []
     for field in schema.fields:

@@ -236,3 +236,32 @@ def test_split_files_give_the_same_records(spark, tmp_path, split_bytes, encodin
     plain = lambda rows: sorted(repr(r).replace("\\r\\n", "\\n") for r in rows)
     assert len(whole) == 240 and plain(split) == plain(whole)
     assert sum("\\r\\n" in repr(r) for r in split) > 10
+
+
+def test_irregular_records_are_read_alike_from_split_files(spark, tmp_path):
+    # Made-up records with missing and surplus fields, quotes inside plain text and a lone \r.
+    short = ["k1", 'k2,"x, ""y"""', "k3,b,c,d", ',"",', "k4, pad ,z"]
+    quoted = ["k1", 'k5,a "b" c,""', "k6,,z"]
+    schema = T.StructType([T.StructField(c, T.StringType()) for c in ("K", "A", "B")])
+    for name, lines in (("short", short), ("quoted", quoted)):
+        path = str(tmp_path / f"{name}.csv")
+        with open(path, "w") as f:
+            f.write("\n".join(["K,A,B", *lines]) + "\n\n")
+        whole = read_csv_by_header(spark, path, schema).collect()
+        split = read_csv_by_header(spark, path, schema, split_files=True).collect()
+        assert len(whole) == len(lines) and sorted(map(repr, split)) == sorted(map(repr, whole))
+    with open(tmp_path / "cr.csv", "w", newline="") as f:
+        f.write('K,A,B\nk1,"one\rtwo",x\nk2,,""\n')
+    split = read_csv_by_header(spark, str(tmp_path / "cr.csv"), schema, split_files=True).collect()
+    assert sorted(map(tuple, split)) == [("k1", "one\rtwo", "x"), ("k2", None, "")]
+
+
+def test_split_files_are_parsed_without_storing_their_records(spark, tmp_path):
+    # Small enough for one split, so no record is cut.
+    (tmp_path / "a.csv").write_text("K,TEXT\n" + "".join(f'{k},"one\ntwo"\n' for k in range(500)))
+    schema = T.StructType([T.StructField(c, T.StringType()) for c in ("K", "TEXT")])
+    folder = spark.sparkContext.getCheckpointDir().removeprefix("file:")
+    before = sorted(os.listdir(folder))
+    rows = read_csv_by_header(spark, str(tmp_path / "a.csv"), schema, split_files=True)
+    assert rows.where("TEXT = 'one\\ntwo'").count() == 500
+    assert sorted(os.listdir(folder)) == before
