@@ -19,7 +19,7 @@ from blotter import schemas
 from blotter.operators.cleaning import clean_incidents, first_listed_names
 from blotter.plans import reports
 from blotter.plans.inputs import CleanTables, load_clean
-from blotter.plans.quality import EmptyInputError, require_non_empty
+from blotter.plans.quality import EmptyInputError, has_rows, require_non_empty
 from blotter.plans.summary import add_up, by_place, summarize
 from blotter.session import output_dir
 from blotter.sources import tables
@@ -63,7 +63,7 @@ def write_clean_incidents(spark: SparkSession, raw: DataFrame, path: str) -> Dat
     rows to find ranges; within a file rows are sorted by DISTRICT, so Parquet
     statistics let district filters skip row groups.
     """
-    if raw.isEmpty():
+    if not has_rows(raw):
         raise EmptyInputError("incidents has no rows")
     clean = clean_incidents(raw)
     (
@@ -88,7 +88,7 @@ def read_clean_incidents(spark: SparkSession, path: str) -> DataFrame:
 
 def write_offense_names(spark: SparkSession, raw: DataFrame, path: str) -> DataFrame:
     """Reduce the offense code list to first-listed names and replace the table at ``path``."""
-    if raw.isEmpty():
+    if not has_rows(raw):
         raise EmptyInputError("offense_codes has no rows")
     _replace_parquet(first_listed_names(raw), path)
     return spark.read.parquet(path)

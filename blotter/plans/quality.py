@@ -37,10 +37,18 @@ def input_row_counts(inputs: dict[str, DataFrame]) -> DataFrame:
     return counts.withColumn("ok", F.col("row_count") > 0)
 
 
+def has_rows(df: DataFrame) -> bool:
+    """Whether ``df`` has a row; reads one partition, and more only while it finds none.
+
+    ``DataFrame.isEmpty`` starts on all partitions, and parses a CSV export almost whole.
+    """
+    return bool(df.select(F.lit(1)).take(1))
+
+
 def require_non_empty(inputs: dict[str, DataFrame]) -> DataFrame:
     """Raise :class:`EmptyInputError` when any input has no rows; else return the counts."""
     for name, df in inputs.items():
-        if df.isEmpty():
+        if not has_rows(df):
             raise EmptyInputError(f"input {name!r} has no rows")
     return input_row_counts(inputs)
 

@@ -11,7 +11,7 @@ from pyspark.sql import types as T
 from blotter import schemas
 from blotter.plans import jobs, publish, reports
 from blotter.plans.inputs import load_clean
-from blotter.plans.quality import EmptyInputError
+from blotter.plans.quality import EmptyInputError, require_non_empty
 from blotter.plans.reports import COUNTED_BY_PLACE, PUBLISHED_TABLES, build_report
 from blotter.plans.summary import by_place, summarize
 from blotter.sources.csv import read_csv_by_header
@@ -265,3 +265,16 @@ def test_split_files_are_parsed_without_storing_their_records(spark, tmp_path):
     rows = read_csv_by_header(spark, str(tmp_path / "a.csv"), schema, split_files=True)
     assert rows.where("TEXT = 'one\\ntwo'").count() == 500
     assert sorted(os.listdir(folder)) == before
+
+
+def test_a_table_is_checked_for_rows_without_reading_all_of_it(spark, tmp_path):
+    def started(batches):
+        tempfile.mkstemp(dir=tmp_path)
+        yield from batches
+
+    rows = spark.range(0, 800, numPartitions=8).mapInArrow(started, "id long")
+    require_non_empty({"rows": rows})
+    assert len(list(tmp_path.iterdir())) == 1
+    require_non_empty({"rows": rows.where("id = 799")})
+    with pytest.raises(EmptyInputError, match="none"):
+        require_non_empty({"none": rows.where("id < 0")})
