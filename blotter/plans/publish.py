@@ -259,12 +259,13 @@ def refresh_from_csv_exports(
 
 
 def publish_all(spark: SparkSession, t: CleanTables, sink, parallelism: int = 4) -> list[dict]:
-    """Publish and check every report over the clean tables ``t``, most of them from one summary."""
+    """Publish and check every report over the clean tables ``t``, most of them from one summary or few rows."""
     summary = summarize(t.c).checkpoint()
+    few = reports.few_rows(t.c, t.o).checkpoint()
     return publish_frames(
         spark,
         [
-            (table, (lambda n=name: reports.build_report(n, t.c, t.o, t.d, summary)))
+            (table, (lambda n=name: reports.build_report(n, t.c, t.o, t.d, summary, few)))
             for name, table in reports.PUBLISHED_TABLES
         ],
         sink,

@@ -211,13 +211,49 @@ COUNTED_BY_PLACE = (
 )
 
 
+# Reports that need few incident rows, which few_rows finds for all of them at once.
+FROM_FEW_ROWS = (
+    "vandalism_dates_2017",
+    "unverified_district_rows",
+    "offenses_sunday_2130",
+    "shootings_by_reporting_area",
+    "homicides_by_street",
+)
+
+
+def few_rows(c: DataFrame, o: DataFrame) -> DataFrame:
+    """The rows of ``c`` that any report of FROM_FEW_ROWS takes, each once, in the columns they need.
+
+    Those reports come out the same from these rows as from ``c``, which is
+    then read once for all of them.
+    """
+    named = attach_offense_name(c, o.where(F.col("NAME") == "VANDALISM"), "left")
+    return named.where(
+        ((F.col("YEAR") == 2017) & F.col("NAME").isNotNull())
+        | F.col("DISTRICT").isNull()
+        | ((F.col("DAY_OF_WEEK") == "Sunday") & clock_time_is("OCCURRED_ON_DATE", "21:30:00"))
+        | (F.col("SHOOTING") == "Y")
+        | (F.col("OFFENSE_CODE_GROUP") == "Homicide")
+    ).select(
+        "INCIDENT_NUMBER", "OFFENSE_CODE", "OFFENSE_CODE_GROUP", "DISTRICT", "REPORTING_AREA",
+        "SHOOTING", "OCCURRED_ON_DATE", "YEAR", "DAY_OF_WEEK", "STREET",
+    )
+
+
 def build_report(
-    name: str, c: DataFrame, o: DataFrame, d: DataFrame, summary: DataFrame | None = None
+    name: str,
+    c: DataFrame,
+    o: DataFrame,
+    d: DataFrame,
+    summary: DataFrame | None = None,
+    few: DataFrame | None = None,
 ) -> DataFrame:
     """One published report by name, over the clean tables.
 
-    With a summary of ``c``, the reports that it answers don't read ``c``.
+    With a summary of ``c`` or its :func:`few_rows`, the reports that these answer don't read ``c``.
     """
+    if few is not None and name in FROM_FEW_ROWS:
+        c = few
     if summary is not None and name in COUNTED_BY_PLACE:
         c = by_place(summary)
     elif summary is not None and name == "peak_hour_by_weekday":
