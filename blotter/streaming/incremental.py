run_refresh_service: count and list the base extract in three passes

Symptom: When the service starts, it read the whole incident extract once for each of seven saved states, and each batch of new files as often.
Evidence: Over 1.97 million rows, the seven scans read 13.8 million of the 21.9 million rows that the query reads.
Fix: The five states that need few rows share one pass, which keeps those rows in a few partitions while the states are written.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1028 -> 918 s, shuffle 0.90 -> 0.76 GB, spill 0.00 -> 0.00 GB, read 4.49 -> 2.78 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 218 -> 180 MB; at 6 GB of input CPU 3627 -> 3119 s, shuffle 5.43 -> 4.55 GB, spill 0.00 -> 0.00 GB, read 26.92 -> 16.53 GB, longest task 18 -> 20 s, peak JVM execution memory of a task 705 -> 671 MB; with hot keys, at 1 GB of input CPU 1018 -> 1045 s, shuffle 0.90 -> 0.76 GB, spill 0.00 -> 0.00 GB, read 4.48 -> 2.78 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 218 -> 180 MB.

@@ -16,8 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.operators.aggregates import group_count
-from blotter.plans.reports import build_report
+from blotter.plans.reports import FROM_FEW_ROWS, build_report, few_rows
 from blotter.plans.summary import add_up, summarize
+from blotter.streaming.feed import kept
 
 
 def _counts(c: DataFrame, *keys: str) -> DataFrame:
@@ -67,18 +68,22 @@ def advance_states(
     other slot and replaces its own, so a replayed epoch reads the same
     input and storage stays at two copies.  Row states store only this
     epoch's rows.  The states are independent, so a few are written at a time.
+    Those that need few rows take them from one pass over ``rows``.
     """
 
     def advance(name: str) -> tuple[str, DataFrame]:
         path = f"{state_dir}/{name}"
+        source = few if name in FROM_FEW_ROWS else rows
         if name in ROWS:
-            build_report(name, rows, o, None).write.mode("overwrite").parquet(f"{path}/epoch={epoch}")
+            build_report(name, source, o, None).write.mode("overwrite").parquet(f"{path}/epoch={epoch}")
             return name, spark.read.parquet(path).where(F.col("epoch") <= epoch).drop("epoch")
-        counts = COUNTS[name](rows)
+        counts = COUNTS[name](source)
         if previous_epoch is not None:
             counts = add_counts(name, spark.read.parquet(f"{path}/slot={previous_epoch % 2}"), counts)
         counts.write.mode("overwrite").parquet(f"{path}/slot={epoch % 2}")
         return name, spark.read.parquet(f"{path}/slot={epoch % 2}")
 
-    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+    # Arriving files are many and small; so few rows of them don't need a task for each.
+    with kept(few_rows(rows, o).hint("rebalance")) as few, ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        few.count()  # Finds them before several states ask for them at once.
         return dict(pool.map(advance, [*COUNTS, *ROWS]))

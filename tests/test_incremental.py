@@ -90,3 +90,12 @@ def test_a_refresh_reads_the_incidents_three_times(spark, repeated, tmp_path):
     assert len(checks) == 17 and all(row["ok"] for row in checks)
     # For the summary, the few rows, and the offense codes in use.
     assert len(list(reads.iterdir())) == 3
+
+
+def test_states_read_new_rows_three_times(spark, repeated, tmp_path):
+    reads = tmp_path / "reads"
+    reads.mkdir()
+    states = incremental.advance_states(spark, _noting_reads(repeated.c, reads), repeated.o, str(tmp_path / "state"), 0, None)
+    assert len(list(reads.iterdir())) == 3
+    for name in incremental.ROWS:
+        _same(states[name], reports.build_report(name, repeated.c, repeated.o, repeated.d))
