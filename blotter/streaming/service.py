run_refresh_service: look up known incident numbers once per batch

Symptom: For each batch of files the service compared incident numbers with all earlier ones twice, once to save the new ones and once for its log. At the start it also read the extract only to count it.
Evidence: Over 1.97 million rows, the second comparison read 1.7 million saved numbers and joined 2.1 million rows again; the count was one more scan.
Fix: New numbers are saved with the file that brought them, and the log counts those. The number of rows comes from the saved summary.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1028 -> 918 s, shuffle 0.90 -> 0.76 GB, spill 0.00 -> 0.00 GB, read 4.49 -> 2.78 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 218 -> 180 MB; at 6 GB of input CPU 3627 -> 3119 s, shuffle 5.43 -> 4.55 GB, spill 0.00 -> 0.00 GB, read 26.92 -> 16.53 GB, longest task 18 -> 20 s, peak JVM execution memory of a task 705 -> 671 MB; with hot keys, at 1 GB of input CPU 1018 -> 1045 s, shuffle 0.90 -> 0.76 GB, spill 0.00 -> 0.00 GB, read 4.48 -> 2.78 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 218 -> 180 MB.

@@ -9,6 +9,7 @@ from blotter.operators.cleaning import clean_incidents, first_listed_names
 from blotter.plans.publish import INPUTS, publish_verified
 from blotter.plans.quality import require_non_empty
 from blotter.plans.reports import PUBLISHED_TABLES
+from blotter.plans.summary import by_place
 from blotter.sources import tables
 from blotter.sources.releases import Releases
 from blotter.streaming import incremental
@@ -16,26 +17,28 @@ from blotter.streaming.feed import DEFAULT_TRIGGER, feed_incident_columns, kept,
 from blotter.streaming.refresh import _overwrite_partitions, _read_or_none
 
 _LOG = "batch_id long, received_at timestamp, rows long, new_incidents long, known_incidents long, total_rows long"
+#: Every incident number once, with the micro-batch and the file that brought it; the base extract has no file.
+_KNOWN = "INCIDENT_NUMBER string, first_batch_id long, epoch int"
 
 
 class IncompleteProgressError(RuntimeError):
     """The service was stopped and part of what it had saved is gone."""
 
 
-def _log_rows(micro: DataFrame, known: DataFrame, total_before: int) -> DataFrame:
-    """One log row per file of a micro-batch; known has the incident numbers of everything before it."""
-    files = micro.groupBy("batch_id").agg(F.max("received_at").alias("received_at"), F.count(F.lit(1)).alias("rows"))
-    numbers = micro.where("INCIDENT_NUMBER IS NOT NULL").select("batch_id", "INCIDENT_NUMBER").distinct()
-    first = numbers.groupBy("INCIDENT_NUMBER").agg(F.min("batch_id").alias("first"))
-    first = first.join(known, "INCIDENT_NUMBER", "left_anti")
-    seen = numbers.join(first, "INCIDENT_NUMBER", "left").groupBy("batch_id").agg(
-        F.count_if(F.col("first") == F.col("batch_id")).alias("new_incidents"), F.count(F.lit(1)).alias("numbers")
+def _log_rows(micro: DataFrame, new: DataFrame, total_before: int) -> DataFrame:
+    """One log row per file of a micro-batch; new has the incident numbers that nothing before it had."""
+    number = F.when(F.col("batch_id").isNotNull(), F.col("INCIDENT_NUMBER"))
+    files = micro.groupBy("batch_id").agg(
+        F.max("received_at").alias("received_at"), F.count(F.lit(1)).alias("rows"), F.count_distinct(number).alias("numbers")
+    )
+    new = new.where("INCIDENT_NUMBER IS NOT NULL").groupBy(F.col("first_batch_id").alias("batch_id")).agg(
+        F.count(F.lit(1)).alias("new_incidents")
     )
     # A micro-batch holds few files.
     so_far = F.sum("rows").over(Window.orderBy("batch_id").rowsBetween(Window.unboundedPreceding, 0))
-    new, numbers = (F.coalesce(c, F.lit(0)) for c in ("new_incidents", "numbers"))
-    return files.join(seen, "batch_id", "left").select(
-        "batch_id", "received_at", "rows", new.alias("new_incidents"), (numbers - new).alias("known_incidents"),
+    first_seen = F.coalesce("new_incidents", F.lit(0))
+    return files.join(new, "batch_id", "left").select(
+        "batch_id", "received_at", "rows", first_seen.alias("new_incidents"), (F.col("numbers") - first_seen).alias("known_incidents"),
         (so_far + total_before).alias("total_rows"),
     )
 
@@ -68,10 +71,10 @@ def run_refresh_service(
         if _read_or_none(spark, log) is not None:
             raise IncompleteProgressError(f"{started} is missing, but {log} exists")
         require_non_empty(raw)
-        incremental.advance_states(spark, clean_incidents(raw["incidents"]), names, state, -1, None)
+        states = incremental.advance_states(spark, clean_incidents(raw["incidents"]), names, state, -1, None)
         numbers = raw["incidents"].select("INCIDENT_NUMBER").distinct().withColumn("epoch", F.lit(-1))
         _overwrite_partitions(numbers, known, "epoch")
-        raw["incidents"].agg(F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(started)
+        by_place(states["summary"]).agg(F.sum("rows").alias("rows")).write.mode("overwrite").parquet(started)
     base_rows = spark.read.parquet(started).first().rows
 
     def apply(micro: DataFrame, epoch: int) -> None:
@@ -85,10 +88,12 @@ def run_refresh_service(
         total = base_rows
         if epoch > 0:
             total = before.where(F.col("epoch") < epoch).agg(F.max("total_rows")).first()[0]
-        numbers = spark.read.parquet(known).where(F.col("epoch") < epoch).select("INCIDENT_NUMBER")
-        entries = _log_rows(micro, numbers, total)
-        new = micro.select("INCIDENT_NUMBER").distinct().join(numbers, "INCIDENT_NUMBER", "left_anti")
-        _overwrite_partitions(new.withColumn("epoch", F.lit(epoch)), known, "epoch")
+        earlier = spark.read.schema(_KNOWN).parquet(known).where(F.col("epoch") < epoch).select("INCIDENT_NUMBER")
+        numbers = micro.groupBy("INCIDENT_NUMBER").agg(F.min("batch_id").alias("first_batch_id"))
+        numbers = numbers.join(earlier, "INCIDENT_NUMBER", "left_anti")
+        _overwrite_partitions(numbers.withColumn("epoch", F.lit(epoch)), known, "epoch")
+        new = spark.read.schema(_KNOWN).parquet(known).where(F.col("epoch") == epoch)
+        entries = _log_rows(micro, new, total)
 
         states = incremental.advance_states(spark, clean_incidents(feed_incident_columns(micro)), names, state, epoch, epoch - 1)
         items = [
